@@ -3,7 +3,7 @@
 from fareweather.functions.money import customer_category, round_money, stable
 from fareweather.functions.time import (
     day_of_week,
-    epoch_micros,
+    epoch_seconds,
     epoch_seconds_to_timestamp,
     floor_to_unit,
     hour_of_day,
@@ -18,7 +18,7 @@ __all__ = [
     "day_of_week",
     "distance_bucket",
     "distance_km",
-    "epoch_micros",
+    "epoch_seconds",
     "epoch_seconds_to_timestamp",
     "floor_to_unit",
     "hour_of_day",

@@ -1,9 +1,10 @@
 """Time arithmetic on zone-less (``timestamp_ntz``) columns.
 
-Trip and weather times are wall-clock values. Spark's ``date_trunc`` and casts to ``long``
-go through the session time zone, so a daylight-saving change could shift a duration or an
-hour key. Everything here works on microseconds since 1970-01-01 of the wall clock instead,
-which needs no time zone and stays inside whole-stage codegen.
+Trip and weather times are wall-clock values. Spark's ``date_trunc``, ``timestamp_diff``
+and casts to ``long`` go through the session time zone, so a daylight-saving change
+could shift a duration or an hour key. Everything here is built from the calendar date
+(``unix_date``) and the hour, minute and second fields, which need no time zone, are
+plain integer arithmetic and stay inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+SECONDS_PER_HOUR = 3_600
+SECONDS_PER_DAY = 86_400
 
 
 def _epoch() -> Column:
@@ -23,9 +24,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00 wall-clock time to ``ts`` (exact ``long``)."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts))
+def epoch_seconds(ts: Column | str) -> Column:
+    """Whole seconds from 1970-01-01 00:00 wall-clock time to ``ts`` (fractions cut off)."""
+    ts = _col(ts)
+    days = F.unix_date(ts.cast("date")).cast("long")
+    return days * SECONDS_PER_DAY + F.hour(ts) * SECONDS_PER_HOUR + F.minute(ts) * 60 + F.second(ts)
 
 
 def _floor_div(x: Column, unit: int) -> Column:
@@ -33,15 +36,15 @@ def _floor_div(x: Column, unit: int) -> Column:
     return ((x - F.pmod(x, F.lit(unit))) / F.lit(unit)).cast("long")
 
 
-def floor_to_unit(ts: Column | str, unit_micros: int) -> Column:
-    """Index of the ``unit_micros``-wide bucket holding ``ts`` (floor, also before 1970)."""
-    return _floor_div(epoch_micros(ts), unit_micros)
+def floor_to_unit(ts: Column | str, unit_seconds: int) -> Column:
+    """Index of the ``unit_seconds``-wide bucket holding ``ts`` (floor, also before 1970)."""
+    return _floor_div(epoch_seconds(ts), unit_seconds)
 
 
 def hour_start(ts: Column | str) -> Column:
     """``ts`` cut down to the whole hour, as ``timestamp_ntz``."""
-    hours = floor_to_unit(ts, MICROS_PER_HOUR)
-    return F.timestamp_add("HOUR", hours, _epoch())
+    ts = _col(ts)
+    return F.timestamp_add("HOUR", F.hour(ts), ts.cast("date").cast("timestamp_ntz"))
 
 
 def trip_duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column:
@@ -49,7 +52,7 @@ def trip_duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column
 
     00:00:00.9 -> 00:00:01.1 counts as one second (1/60 minute), not 0.2 s.
     """
-    seconds = floor_to_unit(dropoff, MICROS_PER_SECOND) - floor_to_unit(pickup, MICROS_PER_SECOND)
+    seconds = epoch_seconds(dropoff) - epoch_seconds(pickup)
     return seconds.cast("double") / F.lit(60.0)
 
 

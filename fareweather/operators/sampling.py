@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareweather.functions import floor_to_unit
-from fareweather.functions.time import MICROS_PER_SECOND
 
 # Sides of a join whose row count is bounded below this are broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -93,7 +92,7 @@ def earliest_per_stratum(
     so it is broadcast when ``max_bins`` proves it small.
     """
     time_col = order[0]
-    binned = trips.withColumn("_bin", floor_to_unit(time_col, bin_seconds * MICROS_PER_SECOND))
+    binned = trips.withColumn("_bin", floor_to_unit(time_col, bin_seconds))
     keys = [*strata, "_bin"]
 
     per_stratum = Window.partitionBy(*strata)

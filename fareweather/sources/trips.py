@@ -6,7 +6,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fareweather.schemas import RAW_TRIP_SCHEMA
 
@@ -23,14 +22,17 @@ PAYMENT_TYPES = [
 TRIP_FILE_PATTERN = "yellow_tripdata_{year:04d}-{month:02d}.parquet"
 
 
-def read_trips(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def read_trips(spark: SparkSession, paths: str | Iterable[str], file_name_as_source: bool = False) -> DataFrame:
     """Read trip files with the one declared raw schema.
 
-    ``source_file`` is taken from the data when present, else from the file name.
+    ``source_file`` comes from the data; with ``file_name_as_source`` it is filled from
+    the name of the file each row was read from (for files that do not carry it).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = spark.read.schema(RAW_TRIP_SCHEMA).parquet(*paths)
-    return df.withColumn("source_file", F.coalesce(F.col("source_file"), F.col("_metadata.file_name")))
+    if file_name_as_source:
+        df = df.withColumn("source_file", F.coalesce(F.col("source_file"), F.col("_metadata.file_name")))
+    return df
 
 
 def scan_trip_months(
@@ -42,15 +44,14 @@ def scan_trip_months(
 ) -> DataFrame:
     """Read the monthly trip files of ``year`` (January-March by default) under ``base_uri``."""
     paths = [f"{base_uri.rstrip('/')}/{pattern.format(year=year, month=m)}" for m in months]
-    return read_trips(spark, paths)
+    return read_trips(spark, paths, file_name_as_source=True)
 
 
 def payment_lookup(spark: SparkSession, view_name: str | None = "payment_types") -> DataFrame:
     """The six payment labels as a table, also published as a temporary view."""
-    schema = StructType(
-        [StructField("payment_type_id", LongType(), False), StructField("payment_type_desc", StringType(), False)]
-    )
-    df = spark.createDataFrame(PAYMENT_TYPES, schema)
+    # A VALUES relation lives in the JVM: no Python worker is started to read it.
+    rows = ", ".join(f"({code}L, '{label}')" for code, label in PAYMENT_TYPES)
+    df = spark.sql(f"SELECT * FROM VALUES {rows} AS payment_types(payment_type_id, payment_type_desc)")
     if view_name:
         df.createOrReplaceTempView(view_name)
     return df

@@ -41,10 +41,10 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    path = os.path.join(os.path.dirname(data_root()), "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no odd-rows tables next to the test data")
-    return path
+    for path in (f"{data_root()}/odd", os.path.join(os.path.dirname(data_root()), "odd")):
+        if os.path.isdir(path):
+            return path
+    pytest.skip("no odd-rows tables with the test data")
 
 
 @pytest.fixture()

@@ -32,3 +32,14 @@ def test_quarantined_rows_match_sql(spark, sf001, con):
     result = quarantine_landing(q.weather_landing(spark, sf001))
     n = assert_matches(result, con, (SQL_DIR / "quarantined_landing_rows.sql").read_text())
     assert n > 0
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+    result = getattr(q, name)(spark, odd_dir)
+    assert_matches(result, odd_con, (SQL_DIR / f"{name}.sql").read_text(), ordered=name in ORDERED)
