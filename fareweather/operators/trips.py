@@ -97,12 +97,16 @@ def valid_trip_condition(
     km: str = "distance_km",
     fare: str = "fare_amount",
 ) -> Column:
-    """True for a valid trip; a NULL measure makes it NULL, which a filter drops."""
+    """True for a valid trip; a NULL measure makes it NULL, which a filter drops.
+
+    The cheap fare and distance tests come first so the duration arithmetic is skipped
+    for rows they already reject.
+    """
     return (
-        _in_open(F.col(minutes), rules.min_minutes, rules.max_minutes)
-        & _in_open(F.col(km), rules.min_km, rules.max_km)
-        & (F.col(fare) >= rules.min_fare)
+        (F.col(fare) >= rules.min_fare)
         & (F.col(fare) < rules.max_fare)
+        & _in_open(F.col(km), rules.min_km, rules.max_km)
+        & _in_open(F.col(minutes), rules.min_minutes, rules.max_minutes)
     )
 
 

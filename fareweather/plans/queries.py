@@ -58,8 +58,20 @@ def dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.dim_weather_from_docs(weather_docs(spark, tables_dir), WeatherRules())
 
 
+def windowed_fact(spark: SparkSession, tables_dir: str, rules: SampleRules = SampleRules()) -> DataFrame:
+    """Fact rows with pickup in the sample window.
+
+    The window is applied to the raw pickup time, ahead of the derivations, so the cheap
+    time test rejects rows before any duration arithmetic runs on them.
+    """
+    raw = sampling.pickup_date_window(
+        raw_trips(spark, tables_dir), rules.window_start, rules.window_end, column="tpep_pickup_datetime"
+    )
+    return fact_trips(raw, TripRules())
+
+
 def enriched(spark: SparkSession, tables_dir: str, rules: SampleRules = SampleRules()) -> DataFrame:
-    return marts.trip_enriched(fact(spark, tables_dir), loaded_weather(spark, tables_dir), rules)
+    return marts.trip_enriched(windowed_fact(spark, tables_dir, rules), loaded_weather(spark, tables_dir), rules)
 
 
 # ---------------------------------------------------------------------- loads & marts
@@ -118,7 +130,7 @@ def customer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the views, the enriched table and both marts; list the stored tables' sizes."""
     out = work_dir(spark, "warehouse")
-    built = jobs.build_warehouse(fact(spark, tables_dir), loaded_weather(spark, tables_dir), out)
+    built = jobs.build_warehouse(windowed_fact(spark, tables_dir), loaded_weather(spark, tables_dir), out)
     return quality.table_row_counts(built)
 
 
@@ -271,6 +283,5 @@ def top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = SampleRules()
-    f = fact(spark, tables_dir)
-    windowed = sampling.pickup_date_window(f, rules.window_start, rules.window_end)
-    return analyses.enrichment_coverage(windowed, marts.trip_enriched(f, loaded_weather(spark, tables_dir), rules))
+    windowed = windowed_fact(spark, tables_dir, rules)
+    return analyses.enrichment_coverage(windowed, marts.trip_enriched(windowed, loaded_weather(spark, tables_dir), rules))
