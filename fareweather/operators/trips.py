@@ -67,9 +67,13 @@ def join_payment_labels(df: DataFrame, lookup: DataFrame | None = None) -> DataF
     )
 
 
-def fact_projection(df: DataFrame) -> DataFrame:
-    """Select and rename to the 14 fact columns; the payment label replaces the code."""
+def fact_projection(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Select and rename to the 14 fact columns; the payment label replaces the code.
+
+    ``keep`` names extra input columns to carry along in front (a row key, say).
+    """
     return df.select(
+        *(keep or []),
         F.col(PICKUP).alias("pickup_datetime"),
         F.col(DROPOFF).alias("dropoff_datetime"),
         "trip_duration_minutes",
@@ -134,13 +138,19 @@ def invalid_reason(rules: TripRules = TripRules()) -> Column:
     )
 
 
-def fact_trips(raw: DataFrame, rules: TripRules = TripRules(), lookup: DataFrame | None = None) -> DataFrame:
-    """Raw trip records -> validated fact rows (14 columns); repeated rows stay repeated."""
+def fact_trips(
+    raw: DataFrame, rules: TripRules = TripRules(), lookup: DataFrame | None = None, keep: list[str] | None = None
+) -> DataFrame:
+    """Raw trip records -> validated fact rows (14 columns); repeated rows stay repeated.
+
+    ``keep`` names raw columns to carry in front of the fact columns.
+    """
+    keep = keep or []
     return (
         raw.transform(drop_null_timestamps)
         .transform(derive_trip_fields)
         .transform(lambda df: join_payment_labels(df, lookup))
-        .transform(fact_projection)
+        .transform(lambda df: fact_projection(df, keep))
         .transform(lambda df: valid_trip_filter(df, rules))
-        .select(*FACT_COLUMNS)
+        .select(*keep, *FACT_COLUMNS)
     )

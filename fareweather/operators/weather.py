@@ -94,15 +94,20 @@ def flatten_flat_docs(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Flat exports ``timestamp, temp, humidity, wind_speed, weather_main, weather_description``.
 
     Produces a ``timestamp`` column (no ``dt``) parsed from the 'YYYY-MM-DD HH:MM:SS' text.
+    Fields a file does not have are NULL.
     """
+
+    def opt(name: str, dtype: str) -> Column:
+        return F.col(name).cast(dtype) if name in docs.columns else F.lit(None).cast(dtype)
+
     return docs.select(
         *keep,
-        F.col("timestamp").cast("string").try_cast("timestamp_ntz").alias("timestamp"),
-        F.col("temp").cast("double").alias("temperature"),
-        F.col("humidity").cast("int").alias("humidity"),
-        F.col("wind_speed").cast("double").alias("wind_speed"),
-        F.col("weather_main").alias("weather_condition"),
-        F.col("weather_description").alias("weather_description"),
+        opt("timestamp", "string").try_cast("timestamp_ntz").alias("timestamp"),
+        opt("temp", "double").alias("temperature"),
+        opt("humidity", "int").alias("humidity"),
+        opt("wind_speed", "double").alias("wind_speed"),
+        opt("weather_main", "string").alias("weather_condition"),
+        opt("weather_description", "string").alias("weather_description"),
         F.lit(None).cast("boolean").alias("simulated"),
         F.lit(None).cast("string").alias("supplied_category"),
     )
@@ -360,3 +365,43 @@ def normalise_inferred(df: DataFrame, rules: WeatherRules = WeatherRules(), use_
     ).filter(F.col("timestamp").isNotNull())
     one = keep_first(flat, "timestamp", order)
     return to_dimension(categorise(one, rules))
+
+
+# ------------------------------------------------------------- several shapes at once
+
+
+def union_weather_batches(*frames: DataFrame) -> DataFrame:
+    """Union separately normalised inputs by column name; duplicates are kept.
+
+    Each input is one shape already flattened (``flatten_docs``, ``flatten_object_docs``
+    or ``flatten_flat_docs``), so the union happens once per shape, not once per file.
+    Columns missing from a shape are NULL.
+    """
+    if not frames:
+        raise ValueError("no inputs to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def weather_from_shapes(
+    list_docs: DataFrame | None = None,
+    object_docs: DataFrame | None = None,
+    flat_docs: DataFrame | None = None,
+    rules: WeatherRules = WeatherRules(),
+    order: Sequence[str] = ("landed_at", "source_file"),
+) -> DataFrame:
+    """Documents of the three shapes -> one categorised row per observation time."""
+    parts = []
+    for docs, flatten in ((list_docs, flatten_docs), (object_docs, flatten_object_docs)):
+        if docs is not None:
+            keep = [c for c in order if c in docs.columns]
+            flat = flatten(docs.filter(F.col("dt").isNotNull()), keep=keep)
+            parts.append(flat.withColumn("timestamp", epoch_seconds_to_timestamp("dt", rules.local_tz)).drop("dt"))
+    if flat_docs is not None:
+        keep = [c for c in order if c in flat_docs.columns]
+        parts.append(flatten_flat_docs(flat_docs, keep=keep).filter(F.col("timestamp").isNotNull()))
+    merged = union_weather_batches(*parts)
+    keys = [c for c in order if c in merged.columns]
+    return to_dimension(categorise(keep_first(merged, "timestamp", keys), rules))

@@ -15,10 +15,15 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 
-def conform(df: DataFrame, schema: StructType, comments: dict[str, str] | None = None) -> DataFrame:
-    """Select, order and cast columns to ``schema``, attaching column comments."""
+def conform(
+    df: DataFrame, schema: StructType, comments: dict[str, str] | None = None, extra: list[str] | None = None
+) -> DataFrame:
+    """Select, order and cast columns to ``schema``, attaching column comments.
+
+    ``extra`` columns (a key, say) are kept unchanged in front.
+    """
     comments = comments or {}
-    cols = []
+    cols = [F.col(c) for c in extra or []]
     for field in schema.fields:
         meta = {"comment": comments[field.name]} if field.name in comments else None
         cols.append(F.col(field.name).cast(field.dataType).alias(field.name, metadata=meta))

@@ -22,14 +22,22 @@ PAYMENT_TYPES = [
 TRIP_FILE_PATTERN = "yellow_tripdata_{year:04d}-{month:02d}.parquet"
 
 
-def read_trips(spark: SparkSession, paths: str | Iterable[str], file_name_as_source: bool = False) -> DataFrame:
+def read_trips(
+    spark: SparkSession, paths: str | Iterable[str], file_name_as_source: bool = False, row_key: bool = False
+) -> DataFrame:
     """Read trip files with the one declared raw schema.
 
     ``source_file`` comes from the data; with ``file_name_as_source`` it is filled from
-    the name of the file each row was read from (for files that do not carry it).
+    the name of the file each row was read from (for files that do not carry it). With
+    ``row_key`` a ``source_row_id`` of file path and row position is added: unique and
+    the same on every run over the same files.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = spark.read.schema(RAW_TRIP_SCHEMA).parquet(*paths)
+    if row_key:
+        df = df.withColumn(
+            "source_row_id", F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string"))
+        )
     if file_name_as_source:
         df = df.withColumn("source_file", F.coalesce(F.col("source_file"), F.col("_metadata.file_name")))
     return df

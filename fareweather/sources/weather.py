@@ -53,7 +53,7 @@ def read_landing_files(spark: SparkSession, path: str, glob: str = "*.json") ->
     one ``body``; the loaders then parse or quarantine them. ``landed_at`` is the file's
     modification time and ``object_key`` its path.
     """
-    df = spark.read.option("wholetext", True).option("pathGlobFilter", glob).text(path)
+    df = spark.read.option("pathGlobFilter", glob).text(path, wholetext=True)
     return df.select(
         F.col("_metadata.file_path").alias("object_key"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),

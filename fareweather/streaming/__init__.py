@@ -12,6 +12,7 @@ from fareweather.streaming.weather import (
     read_sink_appended,
     run_weather_ingest,
     run_weather_sink,
+    start_weather_dedup_watermarked,
     start_weather_ingest,
     start_weather_sink,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "run_trip_stream",
     "run_weather_ingest",
     "run_weather_sink",
+    "start_weather_dedup_watermarked",
     "start_trip_stream",
     "start_weather_ingest",
     "start_weather_sink",

@@ -181,3 +181,37 @@ def run_weather_sink(spark: SparkSession, source: str, dimension: DataFrame, app
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+def start_weather_dedup_watermarked(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    watermark: str = "2 days",
+    rules: WeatherRules = WeatherRules(),
+    source_format: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Opt-in alternative for live feeds: de-duplicate in stream state within a watermark.
+
+    The first reading of each observation time that arrives is kept; repeats arriving
+    within ``watermark`` of the latest event time seen are dropped from state, and
+    readings older than the watermark are dropped entirely. Back-filled history would
+    be lost that way, which is why ``start_weather_ingest`` is the default. Unloadable
+    files are simply skipped here.
+    """
+    stream = _landing_stream(spark, source, source_format, max_files_per_trigger)
+    good = parse_landing(stream, rules).filter(F.col("_loadable"))
+    dim = to_dimension(categorise(good, rules))
+    # Watermarks need a zoned event-time column; the NTZ value is only used for ordering.
+    deduped = (
+        dim.withColumn("_event_time", F.col("timestamp").cast("timestamp"))
+        .withWatermark("_event_time", watermark)
+        .dropDuplicatesWithinWatermark(["timestamp"])
+        .drop("_event_time")
+    )
+    writer = deduped.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(target)
