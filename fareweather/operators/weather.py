@@ -15,6 +15,7 @@ map-side combinable ``min`` over a struct that leads with the order keys.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -206,6 +207,10 @@ def parse_landing(landing: DataFrame, rules: WeatherRules = WeatherRules()) -> D
     ``weather_condition`` and ``weather_description``. Absent fields take the defaults.
     ``_loadable`` is false for bodies that are not one JSON object or have no time, and
     ``reason`` says why.
+
+    The result is observed (rows parsed and rows loadable, under a ``weather_parse_*``
+    metric name). The observation point also keeps later filters from being pushed
+    beneath the parse, so each body is parsed exactly once.
     """
     parsed = landing.withColumn("_v", F.try_parse_json(F.col("body")))
     is_object = _v().isNotNull() & F.regexp_like(F.col("body"), F.lit(r"^\s*\{"))
@@ -243,7 +248,12 @@ def parse_landing(landing: DataFrame, rules: WeatherRules = WeatherRules()) -> D
         .when(~F.col("_is_object"), REASON_NOT_OBJECT)
         .when(F.col("timestamp").isNull(), REASON_NO_TIME)
     )
-    return out.withColumn("reason", reason).withColumn("_loadable", F.col("reason").isNull()).drop("_v", "_is_object")
+    verdict = out.withColumn("reason", reason).withColumn("_loadable", F.col("reason").isNull()).drop("_v", "_is_object")
+    return verdict.observe(
+        f"weather_parse_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_loadable")).alias("loadable"),
+    )
 
 
 LANDING_ORDER = ("landed_at", "object_key", "body")
