@@ -8,6 +8,8 @@ fact load is a single map stage over the input files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -144,13 +146,20 @@ def fact_trips(
     """Raw trip records -> validated fact rows (14 columns); repeated rows stay repeated.
 
     ``keep`` names raw columns to carry in front of the fact columns.
+
+    The derived rows are observed (``rows_with_times`` under a ``fact_trips_*`` metric
+    name) before validation. The observation point also keeps the validation filter
+    above the derivations, so each row's duration is computed once instead of once per
+    reference. Filters applied to the result cannot reach the file scan; apply date
+    windows to the raw pickup time instead (``pickup_date_window(raw, ...,
+    column="tpep_pickup_datetime")``), where they prune files and row groups.
     """
     keep = keep or []
-    return (
+    derived = (
         raw.transform(drop_null_timestamps)
         .transform(derive_trip_fields)
         .transform(lambda df: join_payment_labels(df, lookup))
         .transform(lambda df: fact_projection(df, keep))
-        .transform(lambda df: valid_trip_filter(df, rules))
-        .select(*keep, *FACT_COLUMNS)
+        .observe(f"fact_trips_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows_with_times"))
     )
+    return valid_trip_filter(derived, rules).select(*keep, *FACT_COLUMNS)
