@@ -43,3 +43,16 @@ def odd_con(odd_dir):
 def test_query_matches_sql_on_odd_rows(spark, odd_dir, odd_con, name):
     result = getattr(q, name)(spark, odd_dir)
     assert_matches(result, odd_con, (SQL_DIR / f"{name}.sql").read_text(), ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize(
+    "name", ["fact_taxi_trips", "dim_weather", "trip_weather_observed", "late_trip_records", "weather_drift_load", "trip_enriched"]
+)
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, con, name):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        result = getattr(q, name)(spark, sf001)
+        assert_matches(result, con, (SQL_DIR / f"{name}.sql").read_text(), ordered=name in ORDERED)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
