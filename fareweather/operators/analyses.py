@@ -295,3 +295,27 @@ def enrichment_coverage(windowed: DataFrame, enriched: DataFrame) -> DataFrame:
         "matched_trips",
         _share(F.col("matched_trips"), F.col("kept_trips")).alias("matched_share"),
     )
+
+
+def trips_by_month(fact: DataFrame) -> DataFrame:
+    """Trips, fare and tip totals, mean tip % and tipped share per pickup month ('YYYY-MM')."""
+    month = F.format_string("%04d-%02d", F.year("pickup_datetime"), F.month("pickup_datetime"))
+    return (
+        fact.groupBy(month.alias("pickup_month"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("fare_amount").alias("fare_amount_sum"),
+            F.sum("tip_amount").alias("tip_amount_sum"),
+            F.avg("tip_percentage").alias("avg_tip_percentage"),
+            F.count_if(F.col("tip_percentage") > 0).alias("_tipped"),
+        )
+        .select(
+            "pickup_month",
+            "trips",
+            "fare_amount_sum",
+            "tip_amount_sum",
+            "avg_tip_percentage",
+            _share(F.col("_tipped"), F.col("trips")).alias("tipped_share"),
+        )
+        .orderBy("pickup_month")
+    )

@@ -415,3 +415,13 @@ def weather_from_shapes(
     merged = union_weather_batches(*parts)
     keys = [c for c in order if c in merged.columns]
     return to_dimension(categorise(keep_first(merged, "timestamp", keys), rules))
+
+
+def quarantine_reasons(landing: DataFrame, rules: WeatherRules = WeatherRules()) -> DataFrame:
+    """Set-aside landed deliveries per reason: deliveries and distinct file names."""
+    return (
+        quarantine_landing(landing, rules)
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).alias("deliveries"), F.count_distinct("object_key").alias("files"))
+        .orderBy("reason")
+    )

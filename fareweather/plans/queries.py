@@ -147,6 +147,11 @@ def weather_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.quarantine_landing(weather_landing(spark, tables_dir))
 
 
+def weather_quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set-aside landed weather deliveries per failure reason."""
+    return weather.quarantine_reasons(weather_landing(spark, tables_dir))
+
+
 def source_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file name: deliveries, loaded and set-aside counts."""
     return weather.source_file_inventory(weather_landing(spark, tables_dir))
@@ -228,6 +233,11 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------- analyses
 
 
+def trips_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trip volume, fare and tip totals of the fact rows."""
+    return analyses.trips_by_month(fact(spark, tables_dir))
+
+
 def duration_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.duration_distribution(fact(spark, tables_dir))
 
