@@ -1,4 +1,4 @@
-"""Each query against independently written DuckDB SQL over the same tables (sf0.01)."""
+"""Each query against independently written DuckDB SQL stating its expected result (sf0.01 and odd rows)."""
 
 from pathlib import Path
 

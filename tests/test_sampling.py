@@ -12,7 +12,7 @@ from fareweather.schemas import FACT_SCHEMA
 from tests.builders import trips
 
 
-def _ntile_reference(df, tiles, keep):
+def _ntile_direct(df, tiles, keep):
     w = Window.partitionBy("pickup_hour", "pickup_day_of_week").orderBy(*[F.col(c).asc_nulls_first() for c in SAMPLE_ORDER])
     return df.withColumn("_g", F.ntile(tiles).over(w)).filter(F.col("_g") <= keep).drop("_g")
 
@@ -54,7 +54,7 @@ def test_matches_ntile_on_ties_and_nulls(spark):
     df = _fact_rows(spark, [40, 7, 1, 90])
     for tiles, keep, bins in [(10, 3, 60), (1000, 3, 60), (7, 2, 1), (4, 4, 3600)]:
         got = earliest_per_stratum(df, tiles=tiles, keep=keep, bin_seconds=bins)
-        assert _multiset(got) == _multiset(_ntile_reference(df, tiles, keep)), (tiles, keep, bins)
+        assert _multiset(got) == _multiset(_ntile_direct(df, tiles, keep)), (tiles, keep, bins)
 
 
 def test_kept_counts_per_stratum_size(spark):
