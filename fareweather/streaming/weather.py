@@ -86,8 +86,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str,
     spark = batch.sparkSession
     cand, bad = candidates(batch, rules)
     bad.write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
+    # Only the times this batch carries are looked up, so a batch costs its own size
+    # plus one scan of the stored keys, not an aggregate over the whole history.
     held = (
         _stored(spark, target, INGEST_SCHEMA, batch_id)
+        .join(cand.select("timestamp"), "timestamp", "left_semi")
         .groupBy("timestamp")
         .agg(F.min(_order_key()).alias("_held"))
     )
