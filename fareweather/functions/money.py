@@ -21,12 +21,16 @@ def stable(x: Column | str) -> Column:
     last bits. Fixing them at 8 decimals first makes threshold tests and the final
     2-decimal rounding repeatable.
     """
-    return _col(x).cast(DecimalType(38, 8))
+    return _col(x).try_cast(DecimalType(38, 8))
 
 
 def round_money(x: Column | str, precision: int = 10) -> Column:
-    """Double -> DECIMAL(precision, 2), halves away from zero (1.005 -> 1.01)."""
-    return stable(x).cast(DecimalType(precision, 2))
+    """Double -> DECIMAL(precision, 2), halves away from zero (1.005 -> 1.01).
+
+    A value too large for ``precision`` digits becomes NULL instead of failing the job;
+    raise ``precision`` for full-volume sums.
+    """
+    return stable(x).try_cast(DecimalType(precision, 2))
 
 
 def customer_category(

@@ -189,3 +189,9 @@ def test_null_zone_is_its_own_group(spark):
     b = _enriched_rows(spark, [(40.0, 6.0)] * 2, zone=3)
     rows = high_value_customers(a.unionByName(b), CustomerRules()).collect()
     assert sorted([r["pickup_location_id"] for r in rows], key=lambda z: (z is not None, z)) == [None, 3]
+
+
+def test_money_rounding_does_not_fail_on_overflow(spark):
+    df = spark.createDataFrame([(123456789.0,), (12.345,)], "x double")
+    assert [r[0] for r in df.select(round_money("x")).collect()] == [None, Decimal("12.35")]
+    assert df.select(round_money("x", 12)).first()[0] == Decimal("123456789.00")
