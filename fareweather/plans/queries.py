@@ -25,6 +25,9 @@ from fareweather.streaming import (
     run_weather_sink,
 )
 
+# Readers of the inputs and shared intermediate frames; not queries in their own right.
+INPUT_READERS = ("raw_trips", "weather_docs", "weather_landing", "loaded_weather", "fact", "dim", "windowed_fact", "enriched")
+
 TRIPS = "yellow_trips"
 DOCS = "weather_docs"
 LANDING = "weather_landing"
