@@ -298,10 +298,12 @@ def enrichment_coverage(windowed: DataFrame, enriched: DataFrame) -> DataFrame:
 
 
 def trips_by_month(fact: DataFrame) -> DataFrame:
-    """Trips, fare and tip totals, mean tip % and tipped share per pickup month ('YYYY-MM')."""
-    month = F.format_string("%04d-%02d", F.year("pickup_datetime"), F.month("pickup_datetime"))
+    """Trips, fare and tip totals, mean tip % and tipped share per pickup month ('YYYY-MM').
+
+    Grouping is on integer year and month; the label is formatted on the aggregated rows.
+    """
     return (
-        fact.groupBy(month.alias("pickup_month"))
+        fact.groupBy(F.year("pickup_datetime").alias("_y"), F.month("pickup_datetime").alias("_m"))
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.sum("fare_amount").alias("fare_amount_sum"),
@@ -310,7 +312,7 @@ def trips_by_month(fact: DataFrame) -> DataFrame:
             F.count_if(F.col("tip_percentage") > 0).alias("_tipped"),
         )
         .select(
-            "pickup_month",
+            F.format_string("%04d-%02d", F.col("_y"), F.col("_m")).alias("pickup_month"),
             "trips",
             "fare_amount_sum",
             "tip_amount_sum",

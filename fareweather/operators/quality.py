@@ -78,24 +78,33 @@ FILE_MONTH_PATTERN = r"(\d{4}-\d{2})\.parquet$"
 
 
 def late_trip_records(raw: DataFrame, pattern: str = FILE_MONTH_PATTERN) -> DataFrame:
-    """Per monthly file: records whose pickup falls before, in or after the file's month."""
+    """Per monthly file: records whose pickup falls before, in or after the file's month.
+
+    Records are first counted per (file, pickup year-month) as integers, so the file
+    name is parsed and months compared only on those few aggregated rows.
+    """
+    p = F.col(PICKUP)
+    per_month = raw.groupBy(
+        "source_file", (F.year(p) * 100 + F.month(p)).alias("_ym")
+    ).agg(F.count(F.lit(1)).alias("_n"), F.min(p).alias("_min"), F.max(p).alias("_max"))
     file_month = F.regexp_extract(F.col("source_file"), pattern, 1)
-    start = F.concat(file_month, F.lit("-01 00:00:00")).try_cast("timestamp_ntz")
-    rows = raw.select("source_file", file_month.alias("file_month"), F.col(PICKUP).alias("pickup")).withColumn(
-        "_start", start
-    )
-    rows = rows.withColumn("_next", F.timestamp_add("MONTH", F.lit(1), F.col("_start")))
-    p = F.col("pickup")
+    file_ym = F.substring(file_month, 1, 4).try_cast("int") * 100 + F.substring(file_month, 6, 2).try_cast("int")
+    rows = per_month.withColumn("file_month", file_month).withColumn("_file_ym", file_ym)
+    ym, n = F.col("_ym"), F.col("_n")
+
+    def total(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("long")
+
     return (
         rows.groupBy("source_file", "file_month")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if((p >= F.col("_start")) & (p < F.col("_next"))).alias("in_month"),
-            F.count_if(p < F.col("_start")).alias("earlier"),
-            F.count_if(p >= F.col("_next")).alias("later"),
-            F.count_if(p.isNull()).alias("null_pickup"),
-            F.min(p).alias("min_pickup"),
-            F.max(p).alias("max_pickup"),
+            F.sum(n).cast("long").alias("rows"),
+            total(ym == F.col("_file_ym")).alias("in_month"),
+            total(ym < F.col("_file_ym")).alias("earlier"),
+            total(ym > F.col("_file_ym")).alias("later"),
+            total(ym.isNull()).alias("null_pickup"),
+            F.min("_min").alias("min_pickup"),
+            F.max("_max").alias("max_pickup"),
         )
         .orderBy("source_file")
     )
