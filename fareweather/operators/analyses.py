@@ -121,9 +121,25 @@ def distance_tip_correlation(fact: DataFrame) -> DataFrame:
     )
 
 
+def _hour_keys(ts: str) -> list[Column]:
+    # Calendar day and hour: integer-like keys of a clock hour, cheaper per row than
+    # building the hour's timestamp.
+    return [F.col(ts).cast("date").alias("_day"), F.hour(ts).alias("_hour")]
+
+
+def _hour_start_of(day: str = "_day", hour: str = "_hour") -> Column:
+    return F.timestamp_add("HOUR", F.col(hour), F.col(day).cast("timestamp_ntz"))
+
+
 def observed_weather_hours(dim_weather: DataFrame) -> DataFrame:
-    """Weather rows keyed by ``hour_start`` (= their timestamp), one per timestamp."""
-    return dim_weather.select(F.col("timestamp").alias("hour_start"), *WEATHER_FIELDS)
+    """Weather rows that fall exactly on a clock hour, keyed by (day, hour).
+
+    One row per timestamp. Readings taken off the hour can never be a pickup's hour.
+    """
+    on_hour = F.col("timestamp") == hour_start("timestamp")
+    return dim_weather.filter(on_hour).select(
+        *_hour_keys("timestamp"), F.col("timestamp").alias("hour_start"), *WEATHER_FIELDS
+    )
 
 
 def trip_weather_observed(fact: DataFrame, dim_weather: DataFrame) -> DataFrame:
@@ -133,18 +149,18 @@ def trip_weather_observed(fact: DataFrame, dim_weather: DataFrame) -> DataFrame:
     is left to adaptive execution: the weather side is tiny and gets broadcast at run
     time, with a sort-merge join (and skew splitting) if it were not.
     """
-    trips = fact.withColumn("_hour_start", hour_start("pickup_datetime"))
-    w = observed_weather_hours(dim_weather).withColumnRenamed("hour_start", "_hour_start")
-    return trips.join(w, "_hour_start", "left").select(*FACT_COLUMNS, *WEATHER_FIELDS)
+    trips = fact.select("*", *_hour_keys("pickup_datetime"))
+    w = observed_weather_hours(dim_weather).drop("hour_start")
+    return trips.join(w, ["_day", "_hour"], "left").select(*FACT_COLUMNS, *WEATHER_FIELDS)
 
 
 def hourly_trip_totals(fact: DataFrame) -> DataFrame:
-    """Partial sums of trips per pickup clock hour: the input of the weather analyses."""
+    """Partial sums of trips per pickup clock hour (keyed by day and hour)."""
 
     def summed(c: str) -> list[Column]:
         return [F.sum(c).alias(f"sum_{c}"), F.count(c).alias(f"n_{c}")]
 
-    return fact.groupBy(hour_start("pickup_datetime").alias("hour_start")).agg(
+    return fact.groupBy(*_hour_keys("pickup_datetime")).agg(
         F.count(F.lit(1)).alias("trips"),
         *summed("distance_km"),
         *summed("trip_duration_minutes"),
@@ -160,19 +176,19 @@ def _mean(c: str) -> Column:
 
 def temperature_at_peaks(fact: DataFrame, dim_weather: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest pickup clock hours and the weather observed in each."""
-    totals = fact.groupBy(hour_start("pickup_datetime").alias("hour_start")).agg(F.count(F.lit(1)).alias("trips"))
-    top = totals.orderBy(F.col("trips").desc(), F.col("hour_start").asc()).limit(k)
-    w = observed_weather_hours(dim_weather).select("hour_start", "temperature", "weather_condition")
+    totals = fact.groupBy(*_hour_keys("pickup_datetime")).agg(F.count(F.lit(1)).alias("trips"))
+    top = totals.withColumn("hour_start", _hour_start_of()).orderBy(F.col("trips").desc(), F.col("hour_start").asc()).limit(k)
+    w = observed_weather_hours(dim_weather).select("_day", "_hour", "temperature", "weather_condition")
     return (
-        top.join(w, "hour_start", "left")
+        top.join(w, ["_day", "_hour"], "left")
         .select("hour_start", "trips", "temperature", "weather_condition")
         .orderBy(F.col("trips").desc(), F.col("hour_start").asc())
     )
 
 
 def _category_of_hour(totals: DataFrame, dim_weather: DataFrame) -> DataFrame:
-    w = observed_weather_hours(dim_weather).select("hour_start", "weather_category")
-    return totals.join(w, "hour_start", "left").withColumn(
+    w = observed_weather_hours(dim_weather).select("_day", "_hour", "weather_category")
+    return totals.join(w, ["_day", "_hour"], "left").withColumn(
         "weather_category", F.coalesce(F.col("weather_category"), F.lit(UNKNOWN_CATEGORY))
     )
 
@@ -216,13 +232,16 @@ def wind_rain_impact(fact: DataFrame, dim_weather: DataFrame) -> DataFrame:
 
     Every weather hour counts, with zero trips when none started in it.
     """
-    totals = hourly_trip_totals(fact).select("hour_start", "trips", "sum_trip_duration_minutes", "n_trip_duration_minutes")
+    totals = hourly_trip_totals(fact).select("_day", "_hour", "trips", "sum_trip_duration_minutes", "n_trip_duration_minutes")
+    on_hour = F.col("timestamp") == hour_start("timestamp")
     hours = dim_weather.select(
-        F.col("timestamp").alias("hour_start"),
+        # Off-hour readings get no keys, so no trips.
+        F.when(on_hour, F.col("timestamp").cast("date")).alias("_day"),
+        F.when(on_hour, F.hour("timestamp")).alias("_hour"),
         wind_band(F.col("wind_speed")).alias("wind_band"),
         F.coalesce(F.col("weather_category") == "Rainy", F.lit(False)).alias("rainy"),
     )
-    rows = hours.join(totals, "hour_start", "left")
+    rows = hours.join(totals, ["_day", "_hour"], "left")
     return (
         rows.groupBy("wind_band", "rainy")
         .agg(
