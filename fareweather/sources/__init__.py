@@ -1,6 +1,7 @@
 """Readers for the raw inputs and warehouse tables, and the writers that publish tables."""
 
 from fareweather.sources.sinks import (
+    append_new_keys,
     append_table,
     conform,
     materialize_table,
@@ -19,6 +20,7 @@ from fareweather.sources.weather import (
 )
 
 __all__ = [
+    "append_new_keys",
     "append_table",
     "conform",
     "materialize_table",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,6 +65,20 @@ def replace_table(
     return True
 
 
+def append_new_keys(df: DataFrame, path: str, key: list[str], fmt: str = "parquet") -> bool:
+    """Append only rows whose ``key`` the table at ``path`` does not hold yet.
+
+    A rerun, or a reload of the same input, appends nothing. The existing keys are read
+    in the same job (a left anti-join), so no key set passes through the driver.
+    """
+    try:
+        existing = df.sparkSession.read.format(fmt).load(path).select(*key)
+    except AnalysisException:
+        existing = None
+    new = df if existing is None else df.join(existing, key, "left_anti")
+    return append_table(new, path, fmt)
+
+
 def write_jdbc(
     df: DataFrame, url: str, table: str, mode: str = "append", properties: dict[str, str] | None = None
 ) -> bool:

@@ -78,3 +78,24 @@ def test_weather_analyses_aggregate_before_joining(spark, sf001):
 def test_no_query_uses_python_udfs(spark, sf001):
     for name in ("trip_summary_per_hour", "high_value_customers", "weather_drift_load", "dim_weather", "bernoulli_sample"):
         assert "Python" not in _plan(getattr(q, name)(spark, sf001)), name
+
+
+def test_weather_dimension_load_is_rerunnable(spark, sf0001, scratch):
+    dim = f"{scratch}/dim"
+    first = jobs.load_dim_weather(spark, f"{sf0001}/weather_docs.parquet", dim)
+    assert first["written"] and first["coverage"]["expected_hours"] == 17520
+    n = spark.read.parquet(dim).count()
+    assert n == q.dim_weather(spark, sf0001).count()
+    jobs.load_dim_weather(spark, f"{sf0001}/weather_docs.parquet", dim)
+    assert spark.read.parquet(dim).count() == n
+    assert spark.read.parquet(dim).schema["temperature"].metadata.get("comment")
+
+
+def test_landing_load_writes_dimension_and_quarantine(spark, sf001, scratch):
+    landing = q.weather_landing(spark, sf001)
+    out = jobs.load_weather_landing(landing, f"{scratch}/dim", f"{scratch}/bad")
+    assert out == {"written": True, "quarantined": True}
+    assert spark.read.parquet(f"{scratch}/dim").count() == q.weather_drift_load(spark, sf001).count()
+    assert spark.read.parquet(f"{scratch}/bad").count() == q.weather_file_quarantine(spark, sf001).count()
+    jobs.load_weather_landing(landing, f"{scratch}/dim", f"{scratch}/bad2")
+    assert spark.read.parquet(f"{scratch}/dim").count() == q.weather_drift_load(spark, sf001).count()
