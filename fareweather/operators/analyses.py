@@ -340,3 +340,38 @@ def trips_by_month(fact: DataFrame) -> DataFrame:
         )
         .orderBy("pickup_month")
     )
+
+
+def payment_type_mix(fact: DataFrame) -> DataFrame:
+    """Trips, share, mean fare, mean tip % and tipped share per payment method.
+
+    Card tips are recorded by the meter and cash tips mostly are not, so tip figures
+    are best read per method. Trips without a known method form their own (NULL) group.
+    """
+    agg = fact.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("fare_amount").alias("avg_fare_amount"),
+        F.avg("tip_percentage").alias("avg_tip_percentage"),
+        F.count_if(F.col("tip_percentage") > 0).alias("_tipped"),
+    )
+    return (
+        _with_share_of_total(agg, "trips")
+        .select(
+            "payment_type",
+            "trips",
+            "share",
+            "avg_fare_amount",
+            "avg_tip_percentage",
+            _share(F.col("_tipped"), F.col("trips")).alias("tipped_share"),
+        )
+        .orderBy(F.col("trips").desc(), F.col("payment_type").asc_nulls_last())
+    )
+
+
+def slot_volume(fact: DataFrame) -> DataFrame:
+    """Trips and mean duration per weekly slot (weekday 1 = Sunday, hour 0-23)."""
+    return (
+        fact.groupBy("pickup_day_of_week", "pickup_hour")
+        .agg(F.count(F.lit(1)).alias("trips"), F.avg("trip_duration_minutes").alias("avg_duration"))
+        .orderBy("pickup_day_of_week", "pickup_hour")
+    )

@@ -241,6 +241,16 @@ def trips_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.trips_by_month(fact(spark, tables_dir))
 
 
+def payment_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and tipping per payment method of the fact rows."""
+    return analyses.payment_type_mix(fact(spark, tables_dir))
+
+
+def slot_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean duration per weekly (weekday, hour) slot of the fact rows."""
+    return analyses.slot_volume(fact(spark, tables_dir))
+
+
 def duration_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.duration_distribution(fact(spark, tables_dir))
 
