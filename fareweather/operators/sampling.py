@@ -109,15 +109,26 @@ def earliest_per_stratum(
     if max_bins is not None and max_bins <= BROADCAST_ROW_LIMIT:
         hist = F.broadcast(hist)
 
+    # NULL times and strata are rows like any other (ranked first, as in ntile), so the
+    # keys are matched NULL-safely.
+    h = hist.select(*[F.col(k).alias(f"_h{i}") for i, k in enumerate(keys)], "_before", "_quota")
+    on = [binned[k].eqNullSafe(h[f"_h{i}"]) for i, k in enumerate(keys)]
+    joined = binned.join(h, on[0] if len(on) == 1 else _all(on), "inner")
     rank_in_bin = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return (
-        binned.join(hist, keys, "inner")
-        .withColumn("_rn", F.row_number().over(rank_in_bin))
+        joined.withColumn("_rn", F.row_number().over(rank_in_bin))
         .filter(F.col("_before") + F.col("_rn") <= F.col("_quota"))
         .select(*trips.columns)
     )
 
 
+def _all(conds):
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
+
+
 def window_bin_bound(start: str | None, end: str | None, bin_seconds: int) -> int | None:
     """Upper bound on the histogram size of ``earliest_per_stratum`` for a closed window."""
     if start is None or end is None:
