@@ -21,16 +21,21 @@ def scan_json_declared(spark: SparkSession, path: str, schema: StructType = WEAT
     return _with_file_metadata(df)
 
 
-def scan_json_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def scan_json_inferred(
+    spark: SparkSession, path: str, multi_line: bool = False, sampling_ratio: float = 1.0
+) -> DataFrame:
     """Read JSON files and let Spark infer the schema across all of them.
 
-    Inference costs an extra pass over the input; prefer ``scan_json_declared`` when the
+    Inference costs an extra pass over the input; on very large landing zones lower
+    ``sampling_ratio`` so inference reads only a fraction of the records (fields seen
+    in no sampled record are then missing), or prefer ``scan_json_declared`` when the
     shape is known. Lines that do not parse land in ``_corrupt_record``.
     """
     df = (
         spark.read.option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .option("multiLine", multi_line)
+        .option("samplingRatio", sampling_ratio)
         .json(path)
     )
     return _with_file_metadata(df)
