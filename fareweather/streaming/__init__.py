@@ -9,6 +9,7 @@ repeated batch adds nothing.
 from fareweather.streaming.trips import run_trip_stream, start_trip_stream
 from fareweather.streaming.weather import (
     read_ingested,
+    read_quarantine,
     read_sink_appended,
     run_weather_ingest,
     run_weather_sink,
@@ -19,6 +20,7 @@ from fareweather.streaming.weather import (
 
 __all__ = [
     "read_ingested",
+    "read_quarantine",
     "read_sink_appended",
     "run_trip_stream",
     "run_weather_ingest",

@@ -12,6 +12,7 @@ only observation times it does not hold yet, each with a new unique id.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,15 +56,17 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_COL}={batch_id}"
 
 
-def _seed(spark: SparkSession, root: str, schema: StructType) -> None:
-    # An empty first partition so the table can be read before any batch has landed.
-    fields = [f for f in schema.fields if f.name != BATCH_COL]
-    spark.createDataFrame([], StructType(fields)).write.mode("ignore").parquet(_batch_path(root, -1))
+def _read(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    # Before the first batch has landed the table does not exist yet: it is empty.
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def _stored(spark: SparkSession, root: str, schema: StructType, batch_id: int) -> DataFrame:
     # Everything earlier batches wrote; a replayed batch ignores its own earlier output.
-    return spark.read.schema(schema).parquet(root).filter(F.col(BATCH_COL) != batch_id)
+    return _read(spark, root, schema).filter(F.col(BATCH_COL) != batch_id)
 
 
 def candidates(batch: DataFrame, rules: WeatherRules = WeatherRules()) -> tuple[DataFrame, DataFrame]:
@@ -110,8 +113,6 @@ def start_weather_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start ingesting landed weather files (rows of object_key, landed_at, run_id, body)."""
-    _seed(spark, target, INGEST_SCHEMA)
-    _seed(spark, quarantine, QUARANTINE_SCHEMA)
     stream = _landing_stream(spark, source, source_format, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: ingest_batch(df, bid, target, quarantine, rules)
@@ -122,7 +123,7 @@ def start_weather_ingest(
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The ingested weather: one row per observation time, the first landed reading."""
-    stored = spark.read.schema(INGEST_SCHEMA).parquet(target).drop(BATCH_COL)
+    stored = _read(spark, target, INGEST_SCHEMA).drop(BATCH_COL)
     return keep_first(stored, "timestamp", list(LANDING_ORDER)).select(*WEATHER_COLUMNS)
 
 
@@ -163,7 +164,6 @@ def start_weather_sink(
     ``dimension`` (id plus the nine weather columns) is read, never modified. Rows are
     taken in landing order, so the first landed reading of a time is the one appended.
     """
-    _seed(spark, appended, APPENDED_SCHEMA)
     stream = _landing_stream(spark, source, source_format, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: sink_batch(df, bid, dimension, appended, rules)
@@ -172,9 +172,14 @@ def start_weather_sink(
     return writer.start()
 
 
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Landed files the ingest stream set aside, with their reason."""
+    return _read(spark, quarantine, QUARANTINE_SCHEMA).drop(BATCH_COL)
+
+
 def read_sink_appended(spark: SparkSession, appended: str, with_id: bool = False) -> DataFrame:
     """Rows the sink appended to the dimension."""
-    df = spark.read.schema(APPENDED_SCHEMA).parquet(appended).drop(BATCH_COL)
+    df = _read(spark, appended, APPENDED_SCHEMA).drop(BATCH_COL)
     return df if with_id else df.select(*WEATHER_COLUMNS)
 
 

@@ -8,6 +8,7 @@ from fareweather.operators.weather import weather_from_landing
 from fareweather.plans import queries as q
 from fareweather.streaming import (
     read_ingested,
+    read_quarantine,
     read_sink_appended,
     run_trip_stream,
     run_weather_ingest,
@@ -65,7 +66,7 @@ def test_weather_ingest_keeps_first_landed_across_runs(spark, scratch):
     assert _rows(got) == _rows(weather_from_landing(landing(spark, rows)))
     conditions = {r["timestamp"]: r["weather_condition"] for r in got.collect()}
     assert conditions[datetime(2023, 2, 3, 17)] == "Rain"
-    bad = spark.read.parquet(quarantine).collect()
+    bad = read_quarantine(spark, quarantine).collect()
     assert [r["object_key"] for r in bad] == ["k3"]
 
 
@@ -81,6 +82,12 @@ def test_weather_ingest_resolves_out_of_order_batches(spark, scratch):
     assert [r["weather_condition"] for r in read_ingested(spark, target).collect()] == ["Rain"]
 
 
+def test_readers_before_any_batch_are_empty(spark, scratch):
+    assert read_ingested(spark, f"{scratch}/none").count() == 0
+    assert read_quarantine(spark, f"{scratch}/none").count() == 0
+    assert read_sink_appended(spark, f"{scratch}/none").count() == 0
+
+
 def test_weather_sink_appends_only_new_times(spark, scratch):
     dim = spark.createDataFrame(
         [(7, datetime(2023, 2, 3, 17), 9.0, 10, 1.0, "Clear", "clear", "Clear", 17, 6)],
