@@ -99,3 +99,16 @@ def test_landing_load_writes_dimension_and_quarantine(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/bad").count() == q.weather_file_quarantine(spark, sf001).count()
     jobs.load_weather_landing(landing, f"{scratch}/dim", f"{scratch}/bad2")
     assert spark.read.parquet(f"{scratch}/dim").count() == q.weather_drift_load(spark, sf001).count()
+
+
+def test_refresh_builds_marts_from_stored_tables(spark, sf0001, scratch):
+    built = jobs.refresh_warehouse(
+        spark, f"{sf0001}/yellow_trips.parquet", f"{sf0001}/weather_docs.parquet", f"{scratch}/wh"
+    )
+    assert set(built) == {"trip_enriched", "trip_summary_per_hour", "high_value_customers"}
+    stored = spark.read.parquet(f"{scratch}/wh/fact_taxi_trips")
+    assert stored.count() == q.fact_taxi_trips(spark, sf0001).count()
+    # Marts read only the months the sample window covers.
+    plan = _plan(spark.read.parquet(f"{scratch}/wh/fact_taxi_trips").filter(F.col("pickup_month") <= "2022-04"))
+    assert "PartitionFilters" in plan
+    assert built["trip_enriched"].count() > 0
