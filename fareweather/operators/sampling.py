@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,14 +105,13 @@ def earliest_per_stratum(
         .withColumn("_before", F.sum("_cnt").over(running) - F.col("_cnt"))
         .withColumn("_quota", stratum_quota(F.col("_n"), tiles, keep))
         .filter(F.col("_before") < F.col("_quota"))
-        .select(*keys, "_before", "_quota")
     )
+    h = hist.select(*[F.col(k).alias(f"_h{i}") for i, k in enumerate(keys)], "_before", "_quota")
     if max_bins is not None and max_bins <= BROADCAST_ROW_LIMIT:
-        hist = F.broadcast(hist)
+        h = F.broadcast(h)
 
     # NULL times and strata are rows like any other (ranked first, as in ntile), so the
     # keys are matched NULL-safely.
-    h = hist.select(*[F.col(k).alias(f"_h{i}") for i, k in enumerate(keys)], "_before", "_quota")
     on = [binned[k].eqNullSafe(h[f"_h{i}"]) for i, k in enumerate(keys)]
     joined = binned.join(h, on[0] if len(on) == 1 else _all(on), "inner")
     rank_in_bin = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
@@ -133,8 +133,6 @@ def window_bin_bound(start: str | None, end: str | None, bin_seconds: int) -> in
     """Upper bound on the histogram size of ``earliest_per_stratum`` for a closed window."""
     if start is None or end is None:
         return None
-    from datetime import datetime
-
     span = datetime.fromisoformat(end) - datetime.fromisoformat(start)
     # A bin that straddles an hour boundary can fall in two strata.
     return 2 * (int(span.total_seconds() // bin_seconds) + 2)
