@@ -112,3 +112,18 @@ def test_refresh_builds_marts_from_stored_tables(spark, sf0001, scratch):
     plan = _plan(spark.read.parquet(f"{scratch}/wh/fact_taxi_trips").filter(F.col("pickup_month") <= "2022-04"))
     assert "PartitionFilters" in plan
     assert built["trip_enriched"].count() > 0
+
+
+def test_bounded_sides_broadcast_by_hint_only(spark, sf001):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        enriched = _plan(q.trip_enriched(spark, sf001))
+        # Payment lookup (twice: histogram and rows), histogram and slot profile.
+        assert enriched.count("BroadcastHashJoin") >= 4 and "SortMergeJoin" not in enriched
+        observed = _plan(q.trip_weather_observed(spark, sf001))
+        # The weather dimension has no proven bound: without size-based broadcasting it is
+        # a sort-merge join.
+        assert "SortMergeJoin" in observed
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
