@@ -375,3 +375,21 @@ def slot_volume(fact: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("trips"), F.avg("trip_duration_minutes").alias("avg_duration"))
         .orderBy("pickup_day_of_week", "pickup_hour")
     )
+
+
+def zone_pair_flows(fact: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` busiest (pickup zone, drop-off zone) pairs: trips, spend and mean duration.
+
+    Spend is fare plus tip (a NULL tip counts as 0). Ties are broken by the zone ids. A
+    busy zone's trips are combined map-side per pair before the shuffle.
+    """
+    agg = fact.groupBy("pickup_location_id", "dropoff_location_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.col("fare_amount") + F.coalesce(F.col("tip_amount"), F.lit(0.0))).alias("total_spent"),
+        F.avg("trip_duration_minutes").alias("avg_duration"),
+    )
+    return agg.orderBy(
+        F.col("trips").desc(),
+        F.col("pickup_location_id").asc_nulls_last(),
+        F.col("dropoff_location_id").asc_nulls_last(),
+    ).limit(k)

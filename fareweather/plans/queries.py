@@ -251,6 +251,11 @@ def slot_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.slot_volume(fact(spark, tables_dir))
 
 
+def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 busiest pickup/drop-off zone pairs of the fact rows."""
+    return analyses.zone_pair_flows(fact(spark, tables_dir), 20)
+
+
 def duration_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.duration_distribution(fact(spark, tables_dir))
 

@@ -11,7 +11,7 @@ from tests.compare import assert_matches, duck
 SQL_DIR = Path(q.__file__).parent / "sql"
 
 # Queries whose row order is part of the result.
-ORDERED = {"trip_summary_per_hour", "high_value_customers", "high_value_customers_full_thresholds", "payment_type_mix",
+ORDERED = {"trip_summary_per_hour", "high_value_customers", "high_value_customers_full_thresholds", "payment_type_mix", "zone_pair_flows",
            "temperature_at_peaks", "top_pickup_zones", "preview_rows"}
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(q, p.stem))
