@@ -109,7 +109,7 @@ def test_refresh_builds_marts_from_stored_tables(spark, sf0001, scratch):
     stored = spark.read.parquet(f"{scratch}/wh/fact_taxi_trips")
     assert stored.count() == q.fact_taxi_trips(spark, sf0001).count()
     # Marts read only the months the sample window covers.
-    plan = _plan(spark.read.parquet(f"{scratch}/wh/fact_taxi_trips").filter(F.col("pickup_month") <= "2022-04"))
+    plan = _plan(spark.read.parquet(f"{scratch}/wh/fact_taxi_trips").filter(F.col("pickup_month") <= 202204))
     assert "PartitionFilters" in plan
     assert built["trip_enriched"].count() > 0
 
