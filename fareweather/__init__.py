@@ -14,6 +14,9 @@ Layout:
   aggregates, quality checks, analyses).
 * ``plans``     - end-to-end jobs and named queries over a folder of input tables.
 * ``streaming`` - incremental loads with Structured Streaming.
+* ``session``   - a SparkSession with the settings these jobs want at scale.
+
+``python -m fareweather QUERY TABLES_DIR`` runs a named query from the command line.
 """
 
 __version__ = "0.1.0"
