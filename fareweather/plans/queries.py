@@ -200,34 +200,42 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact trips, trips with a tip and mean duration, as one row."""
     return quality.trip_quality_summary(fact(spark, tables_dir))
 
 
 def invalid_trip_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trips per first failing validation rule, plus the valid ones, with shares."""
     return quality.invalid_trip_reasons(raw_trips(spark, tables_dir))
 
 
 def duplicate_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly repeated raw records per monthly file."""
     return quality.duplicate_trip_rows(raw_trips(spark, tables_dir))
 
 
 def late_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monthly file: records with pickups before, in or after the file's month."""
     return quality.late_trip_records(raw_trips(spark, tables_dir))
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows surviving each stage of the trip and weather loads, with the share kept."""
     return quality.stage_row_counts(raw_trips(spark, tables_dir), weather_docs(spark, tables_dir))
 
 
 def weather_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly weather coverage of 2022-2023: expected, present, missing and repeated hours."""
     return quality.weather_completeness(weather_docs(spark, tables_dir))
 
 
 def weather_dimension_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Double loads, default fills, odd categories and slot mismatches in the loaded dimension."""
     return quality.weather_dimension_audit(loaded_weather(spark, tables_dir))
 
 
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each input table."""
     return quality.table_row_counts(
         {name: spark.read.parquet(table_path(tables_dir, name)) for name in (TRIPS, DOCS, LANDING, LOADED)}
     )
@@ -257,59 +265,73 @@ def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duration_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and share per 5-minute duration bin."""
     return analyses.duration_distribution(fact(spark, tables_dir))
 
 
 def duration_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 duration per pickup hour."""
     return analyses.duration_quantiles_approx(fact(spark, tables_dir))
 
 
 def tips_by_distance_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, mean tip and mean tip % per distance bucket."""
     return analyses.tips_by_distance_bucket(fact(spark, tables_dir))
 
 
 def peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup hours ranked by trip volume and by mean tip %."""
     return analyses.peak_hours(fact(spark, tables_dir))
 
 
 def rush_hour_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Morning (7-9) against evening (17-19) rush: volume, fares and tips."""
     return analyses.rush_hour_comparison(fact(spark, tables_dir))
 
 
 def distance_tip_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of distance with tip amount and with tip %."""
     return analyses.distance_tip_correlation(fact(spark, tables_dir))
 
 
 def trip_weather_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid trip with the weather observed in its pickup clock hour."""
     return analyses.trip_weather_observed(fact(spark, tables_dir), dim(spark, tables_dir))
 
 
 def temperature_at_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest pickup clock hours and their observed temperature."""
     return analyses.temperature_at_peaks(fact(spark, tables_dir), dim(spark, tables_dir))
 
 
 def wind_rain_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per observed weather hour and mean duration, by wind band and rain."""
     return analyses.wind_rain_impact(fact(spark, tables_dir), dim(spark, tables_dir))
 
 
 def behaviour_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, distance, duration and fare per observed weather category."""
     return analyses.behaviour_by_weather(fact(spark, tables_dir), dim(spark, tables_dir))
 
 
 def tips_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean tip % and tipped share per observed weather category."""
     return analyses.tips_by_weather(fact(spark, tables_dir), dim(spark, tables_dir))
 
 
 def premium_customer_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly trips, spend and active groups of the high-value customer groups."""
     e = enriched(spark, tables_dir)
     return analyses.premium_customer_hours(e, marts.high_value_customers(e, CustomerRules()))
 
 
 def top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten pickup zones with the most spend among retained customer groups."""
     return analyses.top_pickup_zones(marts.high_value_customers(enriched(spark, tables_dir), CustomerRules()))
 
 
 def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of windowed trips the sample keeps, and share of kept trips with weather."""
     rules = SampleRules()
     windowed = windowed_fact(spark, tables_dir, rules)
     return analyses.enrichment_coverage(windowed, marts.trip_enriched(windowed, loaded_weather(spark, tables_dir), rules))
