@@ -38,26 +38,32 @@ LOADED = "loaded_weather"
 
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw trip records, read with the declared schema."""
     return read_trips(spark, table_path(tables_dir, TRIPS))
 
 
 def weather_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched weather documents with their delivery metadata."""
     return read_weather_docs(spark, table_path(tables_dir, DOCS))
 
 
 def weather_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed weather files as (object_key, landed_at, run_id, body) rows."""
     return read_landing_table(spark, table_path(tables_dir, LANDING))
 
 
 def loaded_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weather dimension rows loaded in the past."""
     return read_table(spark, tables_dir, LOADED, LOADED_WEATHER_SCHEMA)
 
 
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated fact rows from all raw trip records."""
     return fact_trips(raw_trips(spark, tables_dir), TripRules())
 
 
 def dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weather dimension built from the fetched documents."""
     return weather.dim_weather_from_docs(weather_docs(spark, tables_dir), WeatherRules())
 
 
@@ -74,6 +80,7 @@ def windowed_fact(spark: SparkSession, tables_dir: str, rules: SampleRules = Sam
 
 
 def enriched(spark: SparkSession, tables_dir: str, rules: SampleRules = SampleRules()) -> DataFrame:
+    """Sampled (or, with the sample disabled, all) windowed trips with slot weather."""
     return marts.trip_enriched(windowed_fact(spark, tables_dir, rules), loaded_weather(spark, tables_dir), rules)
 
 
