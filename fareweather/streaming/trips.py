@@ -16,14 +16,15 @@ def start_trip_stream(
     fact_path: str,
     checkpoint: str,
     rules: TripRules = TripRules(),
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 12,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the stream: new Parquet trip files under ``source`` -> rows appended to ``fact_path``.
 
     The transform is row-local (the payment lookup is a broadcast of six rows), so the
-    stream holds no state. The Parquet sink commits each batch in its own log, which
+    stream holds no state. A backlog is taken at most ``max_files_per_trigger`` monthly
+    files per micro-batch (a year by default). The Parquet sink commits each batch in its own log, which
     together with the checkpoint makes the output exactly-once across restarts.
     """
     reader = spark.readStream.schema(RAW_TRIP_SCHEMA)

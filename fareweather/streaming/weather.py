@@ -31,6 +31,9 @@ from fareweather.schemas import DIM_WEATHER_SCHEMA, LANDING_SCHEMA, WEATHER_COLU
 
 BATCH_COL = "batch_id"
 
+# Landed weather files are small; a backlog is taken in batches of at most this many.
+DEFAULT_FILES_PER_TRIGGER = 10_000
+
 _ORDER_FIELDS = [f for f in LANDING_SCHEMA.fields if f.name in LANDING_ORDER]
 INGEST_SCHEMA = StructType(
     sorted(_ORDER_FIELDS, key=lambda f: LANDING_ORDER.index(f.name))
@@ -109,7 +112,7 @@ def start_weather_ingest(
     checkpoint: str,
     rules: WeatherRules = WeatherRules(),
     source_format: str = "parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start ingesting landed weather files (rows of object_key, landed_at, run_id, body)."""
@@ -156,7 +159,7 @@ def start_weather_sink(
     checkpoint: str,
     rules: WeatherRules = WeatherRules(),
     source_format: str = "parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start merging landed weather into ``dimension``; new rows go to ``appended``.
@@ -199,7 +202,7 @@ def start_weather_dedup_watermarked(
     watermark: str = "2 days",
     rules: WeatherRules = WeatherRules(),
     source_format: str = "parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Opt-in alternative for live feeds: de-duplicate in stream state within a watermark.
