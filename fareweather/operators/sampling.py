@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareweather.functions import floor_to_unit
@@ -63,7 +63,7 @@ def pickup_date_window(fact: DataFrame, start: str | None, end: str | None, colu
     return fact.filter(cond)
 
 
-def stratum_quota(n, tiles: int, keep: int):
+def stratum_quota(n: Column, tiles: int, keep: int) -> Column:
     """Rows in the first ``keep`` of ``tiles`` tiles of a stratum of ``n`` rows.
 
     Tiles differ in size by at most one and the larger ones come first, so the first
@@ -122,7 +122,7 @@ def earliest_per_stratum(
     )
 
 
-def _all(conds):
+def _all(conds: list[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:
         out = out & c
