@@ -98,15 +98,13 @@ def earliest_per_stratum(
 
     per_stratum = Window.partitionBy(*strata)
     running = per_stratum.orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = (
-        binned.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-        .withColumn("_n", F.sum("_cnt").over(per_stratum))
-        .withColumn("_before", F.sum("_cnt").over(running) - F.col("_cnt"))
-        .withColumn("_quota", stratum_quota(F.col("_n"), tiles, keep))
-        .filter(F.col("_before") < F.col("_quota"))
+    counts = binned.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    hist = counts.select(
+        *[F.col(k).alias(f"_h{i}") for i, k in enumerate(keys)],
+        (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_before"),
+        stratum_quota(F.sum("_cnt").over(per_stratum), tiles, keep).alias("_quota"),
     )
-    h = hist.select(*[F.col(k).alias(f"_h{i}") for i, k in enumerate(keys)], "_before", "_quota")
+    h = hist.filter(F.col("_before") < F.col("_quota"))
     if max_bins is not None and max_bins <= BROADCAST_ROW_LIMIT:
         h = F.broadcast(h)
 

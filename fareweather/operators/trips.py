@@ -22,7 +22,6 @@ from fareweather.functions import (
     tip_percentage,
     trip_duration_minutes,
 )
-from fareweather.schemas import FACT_COLUMNS
 from fareweather.sources.trips import payment_lookup
 
 PICKUP = "tpep_pickup_datetime"
@@ -43,14 +42,12 @@ def drop_null_timestamps(raw: DataFrame) -> DataFrame:
 
 def derive_trip_fields(raw: DataFrame) -> DataFrame:
     """Add duration, distance in km, distance bucket, tip percentage, hour and weekday."""
+    km = distance_km("trip_distance")
     return raw.withColumns(
         {
             "trip_duration_minutes": trip_duration_minutes(PICKUP, DROPOFF),
-            "distance_km": distance_km("trip_distance"),
-        }
-    ).withColumns(
-        {
-            "distance_bucket": distance_bucket("distance_km"),
+            "distance_km": km,
+            "distance_bucket": distance_bucket(km),
             "tip_percentage": tip_percentage("tip_amount", "fare_amount"),
             "pickup_hour": hour_of_day(PICKUP),
             "pickup_day_of_week": day_of_week(PICKUP),
@@ -162,4 +159,5 @@ def fact_trips(
         .transform(lambda df: fact_projection(df, keep))
         .observe(f"fact_trips_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows_with_times"))
     )
-    return valid_trip_filter(derived, rules).select(*keep, *FACT_COLUMNS)
+    # The projection already yields exactly the kept columns and the fact columns.
+    return valid_trip_filter(derived, rules)
