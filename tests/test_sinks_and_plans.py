@@ -127,3 +127,13 @@ def test_bounded_sides_broadcast_by_hint_only(spark, sf001):
         assert "SortMergeJoin" in observed
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_fact_load_can_sample_raw_records(spark, sf001, scratch):
+    src = f"{sf001}/yellow_trips.parquet"
+    assert jobs.load_fact_taxi_trips(spark, src, f"{scratch}/a", sample_fraction=0.1)
+    assert jobs.load_fact_taxi_trips(spark, src, f"{scratch}/b", sample_fraction=0.1)
+    a, b = spark.read.parquet(f"{scratch}/a"), spark.read.parquet(f"{scratch}/b")
+    full = q.fact_taxi_trips(spark, sf001).count()
+    assert 0.07 * full < a.count() < 0.13 * full
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
