@@ -232,8 +232,13 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly weather coverage of 2022-2023: expected, present, missing and repeated hours."""
-    return quality.weather_completeness(weather_docs(spark, tables_dir))
+    """Hourly weather coverage of 2022-2023: expected, present, missing and repeated hours.
+
+    The one-row check runs at once and logs a warning when hours are missing.
+    """
+    result = quality.weather_completeness(weather_docs(spark, tables_dir))
+    quality.warn_on_missing_hours(result)
+    return result
 
 
 def weather_dimension_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
