@@ -82,7 +82,10 @@ def test_no_query_uses_python_udfs(spark, sf001):
 
 def test_weather_dimension_load_is_rerunnable(spark, sf0001, scratch):
     dim = f"{scratch}/dim"
-    first = jobs.load_dim_weather(spark, f"{sf0001}/weather_docs.parquet", dim)
+    first = jobs.load_dim_weather(spark, f"{sf0001}/weather_docs.parquet", dim, rejects_path=f"{scratch}/no_dt")
+    without_dt = q.weather_docs(spark, sf0001).filter(F.col("dt").isNull()).count()
+    if without_dt:
+        assert spark.read.parquet(f"{scratch}/no_dt").count() == without_dt
     assert first["written"] and first["coverage"]["expected_hours"] == 17520
     n = spark.read.parquet(dim).count()
     assert n == q.dim_weather(spark, sf0001).count()
@@ -93,11 +96,11 @@ def test_weather_dimension_load_is_rerunnable(spark, sf0001, scratch):
 
 def test_landing_load_writes_dimension_and_quarantine(spark, sf001, scratch):
     landing = q.weather_landing(spark, sf001)
-    out = jobs.load_weather_landing(landing, f"{scratch}/dim", f"{scratch}/bad")
+    out = jobs.load_weather_landing(landing, f"{scratch}/dim", f"{scratch}/bad", staging_path=f"{scratch}/staging")
     assert out == {"written": True, "quarantined": True}
     assert spark.read.parquet(f"{scratch}/dim").count() == q.weather_drift_load(spark, sf001).count()
     assert spark.read.parquet(f"{scratch}/bad").count() == q.weather_file_quarantine(spark, sf001).count()
-    jobs.load_weather_landing(landing, f"{scratch}/dim", f"{scratch}/bad2")
+    jobs.load_weather_landing(landing, f"{scratch}/dim", f"{scratch}/bad2", staging_path=f"{scratch}/staging2")
     assert spark.read.parquet(f"{scratch}/dim").count() == q.weather_drift_load(spark, sf001).count()
 
 
