@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fareweather.config import WeatherRules
@@ -74,7 +75,10 @@ def _stored(spark: SparkSession, root: str, schema: StructType, batch_id: int) -
 
 def candidates(batch: DataFrame, rules: WeatherRules = WeatherRules()) -> tuple[DataFrame, DataFrame]:
     """Parse one batch: (one candidate row per timestamp with its order keys, quarantined rows)."""
-    parsed = parse_landing(batch, rules)
+    return _split(parse_landing(batch, rules), rules)
+
+
+def _split(parsed: DataFrame, rules: WeatherRules) -> tuple[DataFrame, DataFrame]:
     bad = parsed.filter(~F.col("_loadable")).select("object_key", "landed_at", "run_id", "body", "reason")
     good = parsed.filter(F.col("_loadable")).select(*LANDING_ORDER, "timestamp", *FLAT_FIELDS)
     first = keep_first(good, "timestamp", list(LANDING_ORDER))
@@ -90,7 +94,19 @@ def _order_key(prefix: str = "") -> F.Column:
 def ingest_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str, rules: WeatherRules) -> None:
     """Store the batch's readings that beat what earlier batches stored for their time."""
     spark = batch.sparkSession
-    cand, bad = candidates(batch, rules)
+    # Two outputs read the batch: parse it once and keep it for both (a micro-batch is
+    # bounded by the files-per-trigger cap).
+    parsed = parse_landing(batch, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _ingest_parsed(spark, parsed, batch_id, target, quarantine, rules)
+    finally:
+        parsed.unpersist()
+
+
+def _ingest_parsed(
+    spark: SparkSession, parsed: DataFrame, batch_id: int, target: str, quarantine: str, rules: WeatherRules
+) -> None:
+    cand, bad = _split(parsed, rules)
     bad.write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
     # Only the times this batch carries are looked up, so a batch costs its own size
     # plus one scan of the stored keys, not an aggregate over the whole history.
