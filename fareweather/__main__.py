@@ -1,9 +1,10 @@
 """Run a named query from the command line.
 
-    python -m fareweather QUERY TABLES_DIR [--out PATH] [--show N] [--master URL]
+    python -m fareweather QUERY TABLES_DIR [--out PATH] [--show N] [--explain] [--master URL]
 
 ``TABLES_DIR`` holds the input tables as ``<name>.parquet``. With ``--out`` the result
-is written there as Parquet (replacing it); otherwise the first rows are printed.
+is written there as Parquet (replacing it); with ``--explain`` the formatted physical
+plan is printed instead of running the query; otherwise the first rows are printed.
 """
 
 from __future__ import annotations
@@ -33,12 +34,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--explain", action="store_true")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
 
     spark = build_session(f"fareweather-{args.query}", master=args.master)
     df = names[args.query](spark, args.tables_dir)
-    if args.out:
+    if args.explain:
+        df.explain("formatted")
+    elif args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
         df.show(args.show, truncate=False)

@@ -140,3 +140,12 @@ def test_fact_load_can_sample_raw_records(spark, sf001, scratch):
     full = q.fact_taxi_trips(spark, sf001).count()
     assert 0.07 * full < a.count() < 0.13 * full
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_jdbc_writer_rejects_unknown_mode(spark):
+    import pytest
+
+    from fareweather.sources import write_jdbc
+
+    with pytest.raises(ValueError):
+        write_jdbc(spark.range(1), "jdbc:none", "t", mode="upsert")
