@@ -33,3 +33,25 @@ def test_epoch_seconds_to_local_wall_clock(spark):
         epoch_seconds_to_timestamp("dt").alias("utc"), epoch_seconds_to_timestamp(F.col("dt"), "America/New_York").alias("ny")
     ).first()
     assert row["utc"] == datetime(2023, 2, 3, 17) and row["ny"] == datetime(2023, 2, 3, 12)
+
+
+def test_work_dir_needs_a_shared_checkpoint_folder(spark):
+    import pytest
+
+    from fareweather.sources import work_dir
+
+    class NoCheckpoint:
+        class sparkContext:
+            @staticmethod
+            def getCheckpointDir():
+                return None
+
+        class conf:
+            @staticmethod
+            def get(key, default=None):
+                return default
+
+    with pytest.raises(RuntimeError):
+        work_dir(NoCheckpoint(), "stream")
+    a, b = work_dir(spark, "stream"), work_dir(spark, "stream")
+    assert a != b and "/fareweather/stream-" in a
