@@ -242,9 +242,10 @@ def parse_landing(landing: DataFrame, rules: WeatherRules = WeatherRules()) -> D
             "_is_object": is_object,
         }
     )
+    # Only bodies that failed to parse are checked for being blank.
+    blank = F.trim(F.col("body"), F.lit(" \t\r\n")) == ""
     reason = (
-        F.when(F.trim(F.col("body"), F.lit(" \t\r\n")) == "", REASON_EMPTY)
-        .when(_v().isNull(), REASON_NOT_JSON)
+        F.when(_v().isNull(), F.when(blank, REASON_EMPTY).otherwise(REASON_NOT_JSON))
         .when(~F.col("_is_object"), REASON_NOT_OBJECT)
         .when(F.col("timestamp").isNull(), REASON_NO_TIME)
     )
