@@ -54,13 +54,24 @@ def invalid_trip_reasons(raw: DataFrame, rules: TripRules = TripRules()) -> Data
     return agg.withColumn("share", _share(F.col("trips"), total)).orderBy("reason")
 
 
-def duplicate_trip_rows(raw: DataFrame) -> DataFrame:
+def duplicate_trip_rows(raw: DataFrame, exact: bool = True) -> DataFrame:
     """Exactly repeated raw records per source file (all columns equal, NULLs equal).
 
     Copies are first collapsed by a map-side partial count, so a record repeated
-    millions of times costs one row per task before the shuffle.
+    millions of times costs one row per task before the shuffle. With ``exact=False``
+    records are grouped by a 128-bit fingerprint (two independent 64-bit hashes of all
+    columns) instead of all their values, which shrinks the shuffle for wide records;
+    two different records of one file then merge only on a fingerprint collision, with
+    probability about n^2 / 2^129 for n records.
     """
-    copies = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    if exact:
+        keys = [F.col(c) for c in raw.columns]
+    else:
+        # Hashes skip NULL values, so each column's NULL flag is hashed too: otherwise
+        # (NULL, x) and (x, NULL) in two columns of one type would fingerprint alike.
+        cols = [F.col(c) for c in raw.columns] + [F.col(c).isNull() for c in raw.columns]
+        keys = [F.col("source_file"), F.xxhash64(F.lit(1), *cols).alias("_h1"), F.xxhash64(F.lit(2), *cols).alias("_h2")]
+    copies = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         copies.groupBy("source_file")
         .agg(

@@ -51,3 +51,19 @@ def test_partitioning_does_not_change_results(spark, sf001):
     for k in t1:
         assert t1[k]["trips"] == t2[k]["trips"]
         assert abs(t1[k]["avg_tip_percentage"] - t2[k]["avg_tip_percentage"]) < 1e-9
+
+
+def test_fingerprint_duplicate_counts_match_exact_ones(spark, odd_dir):
+    from fareweather.operators.quality import duplicate_trip_rows
+
+    raw = q.raw_trips(spark, odd_dir)
+    assert _rows(duplicate_trip_rows(raw, exact=False)) == _rows(duplicate_trip_rows(raw))
+
+
+def test_fingerprint_tells_apart_nulls_in_different_columns(spark):
+    from fareweather.operators.quality import duplicate_trip_rows
+    from tests.builders import trips
+
+    raw = trips(spark, [{"congestion_surcharge": 2.5, "airport_fee": None}, {"congestion_surcharge": None, "airport_fee": 2.5}])
+    row = duplicate_trip_rows(raw, exact=False).first()
+    assert (row["rows"], row["distinct_rows"], row["repeat_groups"]) == (2, 2, 0)
