@@ -45,7 +45,9 @@ def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42, meth
         return df.filter(F.rand(seed) < fraction)
     if method != "hash":
         raise ValueError("method must be 'hash' or 'rand'")
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    # Hashes skip NULL values, so each column's NULL flag is hashed too; otherwise rows
+    # differing only in where a NULL sits would always be decided together.
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
     u = h.bitwiseAND(F.lit(_MASK_53)).cast("double") / F.lit(float(1 << 53))
     return df.filter(u < F.lit(fraction))
 

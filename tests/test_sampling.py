@@ -108,3 +108,20 @@ def test_bernoulli_sample_never_adds_rows(spark):
     # Exact repeats are decided alike: all fifty or none.
     same = sum(1 for r in got if r["fare_amount"] == 20.0)
     assert same in (0, 50)
+
+
+def test_bernoulli_sample_decides_rows_with_moved_nulls_separately(spark):
+    rows = []
+    for i in range(400):
+        rows.append({"fare_amount": float(i), "congestion_surcharge": 2.5, "airport_fee": None})
+        rows.append({"fare_amount": float(i), "congestion_surcharge": None, "airport_fee": 2.5})
+    raw = trips(spark, rows)
+    kept = bernoulli_sample(raw, 0.5, seed=5).collect()
+    by_fare = {}
+    for r in kept:
+        by_fare.setdefault(r["fare_amount"], 0)
+        by_fare[r["fare_amount"]] += 1
+    # Decided independently, about half of the pairs keep exactly one of the two rows;
+    # decided together, none would.
+    singles = sum(1 for v in by_fare.values() if v == 1)
+    assert 60 < singles < 340
