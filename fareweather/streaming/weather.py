@@ -8,6 +8,9 @@ with what earlier batches stored (a keyed anti-join), so the stream keeps no sta
 
 ``start_weather_sink`` merges the readings into an existing weather dimension, appending
 only observation times it does not hold yet, each with a new unique id.
+
+``start_weather_dedup_watermarked`` is the opt-in alternative for live feeds, which keeps
+de-duplication state within a watermark and drops readings older than it.
 """
 
 from __future__ import annotations
@@ -16,8 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.storagelevel import StorageLevel
 from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.storagelevel import StorageLevel
 
 from fareweather.config import WeatherRules
 from fareweather.operators.weather import (
