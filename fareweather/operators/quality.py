@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareweather.config import TripRules, WeatherRules
-from fareweather.functions import day_of_week, hour_of_day
+from fareweather.functions import day_of_week, epoch_seconds_to_timestamp, hour_of_day
 from fareweather.functions.weather import STANDARD_CATEGORIES
 from fareweather.operators.trips import DROPOFF, PICKUP, derive_trip_fields, invalid_reason, valid_trip_condition
 from fareweather.schemas import FACT_COLUMNS
@@ -254,3 +254,34 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def weather_backfill_churn(weather_docs: DataFrame, rules: WeatherRules = WeatherRules()) -> DataFrame:
+    """Per observation time: how many deliveries and runs reported it, and how they differ.
+
+    Back-filling runs redraw values for hours they cover, so one hour can carry several
+    readings. Only times reported more than once are listed. Temperatures, conditions and
+    runs are compared as delivered (NULLs left out of the spread and distinct counts).
+    """
+    docs = weather_docs.filter(F.col("dt").isNotNull())
+    condition = F.get(F.col("weather"), 0)["main"]
+    return (
+        docs.groupBy("dt")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_distinct("run_id").alias("runs"),
+            F.count_distinct(condition).alias("distinct_conditions"),
+            F.min("main.temp").alias("min_temperature"),
+            F.max("main.temp").alias("max_temperature"),
+        )
+        .filter(F.col("deliveries") > 1)
+        .select(
+            epoch_seconds_to_timestamp("dt", rules.local_tz).alias("timestamp"),
+            "deliveries",
+            "runs",
+            "distinct_conditions",
+            "min_temperature",
+            "max_temperature",
+        )
+        .orderBy("timestamp")
+    )

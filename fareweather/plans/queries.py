@@ -241,6 +241,11 @@ def weather_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def weather_backfill_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation times reported more than once, with their runs and value spread."""
+    return quality.weather_backfill_churn(weather_docs(spark, tables_dir))
+
+
 def weather_dimension_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Double loads, default fills, odd categories and slot mismatches in the loaded dimension."""
     return quality.weather_dimension_audit(loaded_weather(spark, tables_dir))
