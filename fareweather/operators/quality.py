@@ -285,3 +285,46 @@ def weather_backfill_churn(weather_docs: DataFrame, rules: WeatherRules = Weathe
         )
         .orderBy("timestamp")
     )
+
+
+# Charges that make up the meter's total; a missing charge counts as 0.
+TOTAL_COMPONENTS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+)
+
+
+def _cents(c: Column) -> Column:
+    return F.round(c * F.lit(100.0)).cast("long")
+
+
+def fare_total_mismatches(raw: DataFrame) -> DataFrame:
+    """Per monthly file: totals that equal the sum of their charges, are a cent off, or more.
+
+    Amounts are compared in whole cents, so floating-point noise never counts as a
+    difference. Records without a total are counted but not checked.
+    """
+    parts = [F.coalesce(_cents(F.col(c)), F.lit(0)) for c in TOTAL_COMPONENTS]
+    summed = parts[0]
+    for p in parts[1:]:
+        summed = summed + p
+    diff = F.abs(_cents(F.col("total_amount")) - summed)
+    return (
+        raw.select("source_file", diff.alias("_diff"))
+        .groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("_diff").alias("with_total"),
+            F.count_if(F.col("_diff") == 0).alias("exact"),
+            F.count_if(F.col("_diff") == 1).alias("off_by_one_cent"),
+            F.count_if(F.col("_diff") > 1).alias("larger_mismatch"),
+            F.max("_diff").alias("max_diff_cents"),
+        )
+        .orderBy("source_file")
+    )

@@ -221,6 +221,11 @@ def duplicate_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_trip_rows(raw_trips(spark, tables_dir))
 
 
+def fare_total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monthly file: meter totals equal to, a cent off, or further from their charges."""
+    return quality.fare_total_mismatches(raw_trips(spark, tables_dir))
+
+
 def late_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per monthly file: records with pickups before, in or after the file's month."""
     return quality.late_trip_records(raw_trips(spark, tables_dir))
