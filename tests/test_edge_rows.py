@@ -195,3 +195,21 @@ def test_money_rounding_does_not_fail_on_overflow(spark):
     df = spark.createDataFrame([(123456789.0,), (12.345,)], "x double")
     assert [r[0] for r in df.select(round_money("x")).collect()] == [None, Decimal("12.35")]
     assert df.select(round_money("x", 12)).first()[0] == Decimal("123456789.00")
+
+
+def test_meter_total_reconciliation(spark):
+    from fareweather.operators.quality import fare_total_mismatches
+
+    base = {"fare_amount": 10.0, "extra": 0.5, "mta_tax": 0.5, "tip_amount": 2.0, "tolls_amount": 0.0,
+            "improvement_surcharge": 0.3, "congestion_surcharge": 2.5, "airport_fee": 0.0}
+    raw = trips(spark, [
+        {**base, "total_amount": 15.8},  # exact
+        {**base, "total_amount": 15.81},  # one cent off
+        {**base, "total_amount": 18.3},  # further off
+        {**base, "congestion_surcharge": None, "airport_fee": None, "total_amount": 13.3},  # missing charges are 0
+        {**base, "total_amount": None},  # not checked
+    ])
+    r = fare_total_mismatches(raw).first()
+    assert (r["rows"], r["with_total"], r["exact"], r["off_by_one_cent"], r["larger_mismatch"], r["max_diff_cents"]) == (
+        5, 4, 2, 1, 1, 250,
+    )
