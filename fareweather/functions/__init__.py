@@ -1,6 +1,7 @@
 """Column expressions shared by the batch and streaming jobs."""
 
 from fareweather.functions.money import customer_category, round_money, stable
+from fareweather.functions.ratios import share
 from fareweather.functions.time import (
     day_of_week,
     epoch_seconds,
@@ -24,6 +25,7 @@ __all__ = [
     "hour_of_day",
     "hour_start",
     "round_money",
+    "share",
     "stable",
     "tip_percentage",
     "trip_duration_minutes",

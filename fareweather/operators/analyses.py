@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareweather.functions import hour_start
+from fareweather.functions import hour_start, share
 from fareweather.functions.money import HIGH_VALUE
 from fareweather.operators.marts import UNKNOWN_CATEGORY, customer_trips
 from fareweather.schemas import FACT_COLUMNS
@@ -19,14 +19,10 @@ from fareweather.schemas import FACT_COLUMNS
 WEATHER_FIELDS = ("temperature", "humidity", "wind_speed", "weather_condition", "weather_category")
 
 
-def _share(part: Column, whole: Column) -> Column:
-    return F.try_divide(part.cast("double"), whole.cast("double"))
-
-
 def _with_share_of_total(df: DataFrame, count_col: str, share_col: str = "share") -> DataFrame:
     # Runs over an already aggregated result of a handful of rows.
     total = F.sum(count_col).over(Window.partitionBy(F.lit(0)))
-    return df.withColumn(share_col, _share(F.col(count_col), total))
+    return df.withColumn(share_col, share(F.col(count_col), total))
 
 
 def duration_distribution(fact: DataFrame, bin_minutes: int = 5) -> DataFrame:
@@ -96,7 +92,7 @@ def rush_hour_comparison(
             F.avg("tip_percentage").alias("avg_tip_percentage"),
             F.count_if(F.col("tip_percentage") > 0).alias("_tipped"),
         )
-        .select("period", "trips", "avg_fare_amount", "avg_tip_percentage", _share(F.col("_tipped"), F.col("trips")).alias("tipped_share"))
+        .select("period", "trips", "avg_fare_amount", "avg_tip_percentage", share(F.col("_tipped"), F.col("trips")).alias("tipped_share"))
         .orderBy(F.col("period").desc())
     )
 
@@ -216,7 +212,7 @@ def tips_by_weather(fact: DataFrame, dim_weather: DataFrame) -> DataFrame:
         .agg(
             F.sum("trips").alias("trips"),
             _mean("tip_percentage").alias("avg_tip_percentage"),
-            _share(F.sum("tipped"), F.sum("trips")).alias("tipped_share"),
+            share(F.sum("tipped"), F.sum("trips")).alias("tipped_share"),
         )
         .orderBy("weather_category")
     )
@@ -249,7 +245,7 @@ def wind_rain_impact(fact: DataFrame, dim_weather: DataFrame) -> DataFrame:
             F.coalesce(F.sum("trips"), F.lit(0)).cast("long").alias("trips"),
             _mean("trip_duration_minutes").alias("avg_duration"),
         )
-        .withColumn("trips_per_hour", _share(F.col("trips"), F.col("hours")))
+        .withColumn("trips_per_hour", share(F.col("trips"), F.col("hours")))
         .select("wind_band", "rainy", "hours", "trips", "trips_per_hour", "avg_duration")
         .orderBy("wind_band", "rainy")
     )
@@ -310,9 +306,9 @@ def enrichment_coverage(windowed: DataFrame, enriched: DataFrame) -> DataFrame:
     return both.select(
         "windowed_trips",
         "kept_trips",
-        _share(F.col("kept_trips"), F.col("windowed_trips")).alias("kept_share"),
+        share(F.col("kept_trips"), F.col("windowed_trips")).alias("kept_share"),
         "matched_trips",
-        _share(F.col("matched_trips"), F.col("kept_trips")).alias("matched_share"),
+        share(F.col("matched_trips"), F.col("kept_trips")).alias("matched_share"),
     )
 
 
@@ -336,7 +332,7 @@ def trips_by_month(fact: DataFrame) -> DataFrame:
             "fare_amount_sum",
             "tip_amount_sum",
             "avg_tip_percentage",
-            _share(F.col("_tipped"), F.col("trips")).alias("tipped_share"),
+            share(F.col("_tipped"), F.col("trips")).alias("tipped_share"),
         )
         .orderBy("pickup_month")
     )
@@ -362,7 +358,7 @@ def payment_type_mix(fact: DataFrame) -> DataFrame:
             "share",
             "avg_fare_amount",
             "avg_tip_percentage",
-            _share(F.col("_tipped"), F.col("trips")).alias("tipped_share"),
+            share(F.col("_tipped"), F.col("trips")).alias("tipped_share"),
         )
         .orderBy(F.col("trips").desc(), F.col("payment_type").asc_nulls_last())
     )

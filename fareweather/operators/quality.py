@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareweather.config import TripRules, WeatherRules
-from fareweather.functions import day_of_week, epoch_seconds_to_timestamp, hour_of_day
+from fareweather.functions import day_of_week, epoch_seconds_to_timestamp, hour_of_day, share
 from fareweather.functions.weather import STANDARD_CATEGORIES
 from fareweather.operators.trips import DROPOFF, PICKUP, derive_trip_fields, invalid_reason, valid_trip_condition
 from fareweather.schemas import FACT_COLUMNS
@@ -33,10 +33,6 @@ TRIP_SORT = (
 )
 
 
-def _share(part: Column, whole: Column) -> Column:
-    return F.try_divide(part.cast("double"), whole.cast("double"))
-
-
 def trip_quality_summary(fact: DataFrame) -> DataFrame:
     """Fact trips, trips with a tip, and mean duration, as one row."""
     return fact.agg(
@@ -51,7 +47,7 @@ def invalid_trip_reasons(raw: DataFrame, rules: TripRules = TripRules()) -> Data
     reasons = derive_trip_fields(raw).select(invalid_reason(rules).alias("reason"))
     agg = reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("trips"))
     total = F.sum("trips").over(Window.partitionBy(F.lit(0)))
-    return agg.withColumn("share", _share(F.col("trips"), total)).orderBy("reason")
+    return agg.withColumn("share", share(F.col("trips"), total)).orderBy("reason")
 
 
 def duplicate_trip_rows(raw: DataFrame, exact: bool = True) -> DataFrame:
@@ -157,7 +153,7 @@ def stage_row_counts(raw_trips: DataFrame, weather_docs: DataFrame, rules: TripR
     both = t.unionByName(w)
     first_rows = F.max(F.when(F.col("stage") == F.col("_first"), F.col("rows"))).over(Window.partitionBy("_first"))
     return (
-        both.withColumn("retained_share", _share(F.col("rows"), first_rows))
+        both.withColumn("retained_share", share(F.col("rows"), first_rows))
         .orderBy("_first", "_order")
         .select("stage", F.col("rows").cast("long").alias("rows"), "retained_share")
     )
