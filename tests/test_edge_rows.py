@@ -213,3 +213,10 @@ def test_meter_total_reconciliation(spark):
     assert (r["rows"], r["with_total"], r["exact"], r["off_by_one_cent"], r["larger_mismatch"], r["max_diff_cents"]) == (
         5, 4, 2, 1, 1, 250,
     )
+
+
+def test_share_is_null_for_a_zero_or_missing_whole(spark):
+    from fareweather.functions import share
+
+    df = spark.createDataFrame([(1, 4), (3, 0), (2, None)], "part long, whole long")
+    assert [r[0] for r in df.select(share(F.col("part"), F.col("whole"))).collect()] == [0.25, None, None]
