@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import embeddings, language, licenses, packing, repetition, simhash, toxicity, url_filter
+from . import (
+    embeddings,
+    language,
+    language_model,
+    licenses,
+    packing,
+    repetition,
+    sentencepieces,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from .text import fold
 
 URL_RULES = [
@@ -102,3 +115,31 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts = pages.select(F.regexp_replace("html", "<[^>]*>", " ").alias("text"))
     judged = url_filter.judge(pages, URL_RULES, url_filter.learn_words(texts, "text"))
     return judged.withColumnRenamed("id", "page_id")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document as ids of a SentencePiece vocabulary, and whether decoding gives its text back.
+
+    ``model_file`` is by default ``piece_bpe_32k.model`` in the folder named by TOKENIZER_DIR.
+    """
+    pieces = sentencepieces.Pieces.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    documents = _table(spark, tables_dir, "documents")
+    texts = documents.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"), "text")
+    encoded = sentencepieces.encode(texts, pieces, "key")
+    restored = F.xxhash64(sentencepieces.decode("ids", pieces)) == F.col("id.hash")
+    return encoded.select("id.doc_id", F.size("ids").alias("n_ids"), "ids", restored.alias("restored"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from nine tenths of them."""
+    held_out = fold("doc_id", 10) == 0
+    found = language_model.score(_table(spark, tables_dir, "documents"), ~held_out)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        fold("id", 10).eqNullSafe(0).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
