@@ -202,6 +202,7 @@ class Network:
             grad["class"], grad["class_bias"] = h.T @ logits, logits.sum(0)
             grad["h"] = logits @ self.p["class"].T
             grad["word"], grad["word_bias"] = np.zeros_like(self.p["word"]), np.zeros_like(self.p["word_bias"])
+        group = group.astype(np.int16)
         order = np.argsort(group, kind="stable")
         edges = np.searchsorted(group[order], np.arange(self.rules.classes + 1))
         for k in range(self.rules.classes):
