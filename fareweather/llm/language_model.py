@@ -71,19 +71,26 @@ class Lookup(dict):
         super().__init__()
         self.vocabulary, self.rules, self.room = vocabulary, rules, room
         self.new: list[bytes] = []
-        self.rows = np.empty((3, 0), np.int64)
+        self._empty()
+
+    def _empty(self) -> None:
+        self.clear()
+        self.hashes, self.at, self.output = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
 
     def __missing__(self, word: bytes) -> int:
         self.new.append(word)
         value = self[word] = len(self)
         return value
 
-    def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
         """Length of each text, and for all their words and ends the hash, place among the known words and output."""
         if len(self) > self.room:
-            self.clear()
-            self.rows = np.empty((3, 0), np.int64)
-        numbers = [np.fromiter(map(self.__getitem__, [*t.lower().split(), b""]), np.int64) for t in texts]
+            self._empty()
+        numbers = []
+        for text in texts:
+            words = text.lower().split()
+            words.append(b"")
+            numbers.append(np.fromiter(map(self.__getitem__, words), np.int32, len(words)))
         if self.new:
             v, total = self.vocabulary, self.rules.classes * self.rules.class_words
             hashes = np.fromiter((word_hash(w) if w else END for w in self.new), np.uint64, len(self.new))
@@ -91,9 +98,12 @@ class Lookup(dict):
             at = np.where(v.words[at] == hashes, at, -1) if len(v.words) else np.full(len(hashes), -1)
             place = np.where(at >= 0, np.append(v.places, -1)[at], -1)
             output = np.where(place >= 0, place, total + (hashes % np.uint64(ENDINGS)).astype(np.int64))
-            self.rows = np.hstack([self.rows, [hashes.view(np.int64), at, output]])
+            self.hashes = np.append(self.hashes, hashes.view(np.int64))
+            self.at = np.append(self.at, at.astype(np.int32))
+            self.output = np.append(self.output, output.astype(np.int32))
             self.new = []
-        return np.array([len(n) for n in numbers]), self.rows[:, np.concatenate(numbers)]
+        joined = np.concatenate(numbers)
+        return np.array([len(n) for n in numbers]), self.hashes[joined], self.at[joined], self.output[joined]
 
 
 def count_words(documents: DataFrame, text_col: str, rules: ModelRules) -> tuple[DataFrame, Vocabulary]:
@@ -124,7 +134,11 @@ def count_words(documents: DataFrame, text_col: str, rules: ModelRules) -> tuple
     sums = np.zeros((2, ENDINGS + 1), np.int64)
     for row in by_ending.collect():
         sums[:, row["e"]] = row["n"], row["v"]
-    top = counts.orderBy(of_end.desc(), F.desc("n"), "word").limit(rules.known_words).toPandas()
+    # The count that about ``known_words`` words exceed; the words themselves are few enough to collect.
+    share = max(0.0, 1 - rules.known_words / max(int(sums[1].sum()), 1))
+    least = counts.agg(F.percentile_approx("n", share, 100_000)).first()[0] if share else 0
+    top = counts.filter(of_end | (F.col("n") > F.lit(least))).toPandas()
+    top = top.assign(end=top["word"] == int(END.astype(np.int64))).sort_values(["end", "n", "word"], ascending=[False, False, True])
     words, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     places = np.where(np.arange(len(words)) < rules.classes * rules.class_words, np.arange(len(words)), -1)
     rest = sums[:, :ENDINGS].copy()
@@ -188,10 +202,11 @@ class Network:
         rows = np.arange(len(y))
 
         def softmax(logits: np.ndarray, target: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            logits -= logits.max(1, keepdims=True)
+            if logits.max() > 60 or logits.min() < -60:  # else float32 holds the exponentials as they are
+                logits -= logits.max(1, keepdims=True)
             own = logits[at, target]
             np.exp(logits, out=logits)
-            total = logits.sum(1)
+            total = logits @ np.ones(logits.shape[1], np.float32)
             return own - np.log(total), total
 
         logits = h @ self.p["class"] + self.p["class_bias"]
@@ -260,19 +275,22 @@ def streams(lengths: np.ndarray, most: int) -> list[list[int]]:
 
 def _lay_out(texts: list[bytes], lookup: Lookup, rules: ModelRules):
     """(hashes, known places, outputs, lengths, outputs by step and stream, inputs, starts, word positions)."""
-    lengths, (hashes, at, y) = lookup.of(texts)
+    lengths, hashes, at, y = lookup.of(texts)
     total = rules.classes * rules.class_words
     starts = np.cumsum(np.append(0, lengths[:-1]))
     dealt = streams(lengths, rules.streams)
     steps = max(int(lengths[s].sum()) for s in dealt)
-    position = np.full((steps, len(dealt)), -1)
-    fresh = np.zeros(position.shape, bool)
+    position = np.full((len(dealt), steps), -1, np.int32)
+    fresh = np.zeros((steps, len(dealt)), bool)
     for i, docs in enumerate(dealt):
-        line = np.concatenate([np.arange(starts[d], starts[d] + lengths[d]) for d in docs])
-        position[: len(line), i] = line
-        fresh[np.cumsum(np.append(0, lengths[docs][:-1])), i] = True
-    shown = np.where(position >= 0, y[position], -1)
-    x = np.vstack([np.zeros((1, len(dealt)), np.int64), np.maximum(shown[:-1], 0)])
+        at_step = 0
+        for d in docs:
+            position[i, at_step : at_step + lengths[d]] = np.arange(starts[d], starts[d] + lengths[d], dtype=np.int32)
+            fresh[at_step, i] = True
+            at_step += lengths[d]
+    position = np.ascontiguousarray(position.T)
+    shown = np.append(y, np.int32(-1))[position]
+    x = np.vstack([np.zeros((1, len(dealt)), np.int32), np.maximum(shown[:-1], 0)])
     x[fresh] = total + ENDINGS
     return hashes, at, y, lengths, shown, x, fresh, position
 

@@ -81,12 +81,11 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     with a NULL id or label teach nothing. Without any example every score is 0.5.
     """
     order = F.xxhash64(F.lit(1), F.col("id"))
-    chosen = (
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-        .filter("id IS NOT NULL AND label IN (0, 1)")
-        .orderBy(order, "label")
-        .limit(rules.max_rows)
-    )
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    known = known.filter("id IS NOT NULL AND label IN (0, 1)")
+    # Hashes up to this bound hold the smallest ``max_rows`` with room to spare, so that few rows are sorted.
+    bound = int(min(1.0, (1.2 * rules.max_rows + 1000) / max(known.count(), 1)) * (2**64 - 1)) - 2**63
+    chosen = known.filter(order <= bound).orderBy(order, "label").limit(rules.max_rows)
     texts = documents.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
 
     def distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

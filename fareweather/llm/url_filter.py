@@ -88,6 +88,7 @@ def learn_words(texts: DataFrame, text_col: str, rules: UrlRules = UrlRules()) -
         .agg(F.count("*").alias("n"))
         .orderBy(F.desc("n"), "word")
         .limit(rules.vocabulary)
+        .checkpoint()  # so that the driver gets the final list, not one from every partition
         .toPandas()
     )
     total = max(float(counted["n"].sum()), 1.0)
