@@ -4,6 +4,7 @@ from fareweather.functions.money import customer_category, round_money, stable
 from fareweather.functions.ratios import share
 from fareweather.functions.time import (
     day_of_week,
+    epoch_micros,
     epoch_seconds,
     epoch_seconds_to_timestamp,
     floor_to_unit,
@@ -19,6 +20,7 @@ __all__ = [
     "day_of_week",
     "distance_bucket",
     "distance_km",
+    "epoch_micros",
     "epoch_seconds",
     "epoch_seconds_to_timestamp",
     "floor_to_unit",

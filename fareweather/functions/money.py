@@ -27,10 +27,15 @@ def stable(x: Column | str) -> Column:
 def round_money(x: Column | str, precision: int = 10) -> Column:
     """Double -> DECIMAL(precision, 2), halves away from zero (1.005 -> 1.01).
 
-    A value too large for ``precision`` digits becomes NULL instead of failing the job;
-    raise ``precision`` for full-volume sums.
+    A value too large for ``precision`` digits stops the job with an error that says so.
     """
-    return stable(x).try_cast(DecimalType(precision, 2))
+    kind = DecimalType(precision, 2)
+    exact = stable(x)
+    rounded = exact.try_cast(kind)
+    too_large = F.raise_error(
+        F.concat(F.lit(f"amount does not fit {precision} digits, set a larger money_precision: "), exact.cast("string"))
+    )
+    return F.when(exact.isNotNull() & rounded.isNull(), too_large.cast(kind)).otherwise(rounded)
 
 
 def customer_category(

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+# 0001-01-02 00:00:00 and 9999-12-30 23:59:59, a day inside the range for any time zone.
+FIRST_SECOND = -62_135_510_400
+LAST_SECOND = 253_402_214_399
+
 
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
@@ -41,6 +45,13 @@ def floor_to_unit(ts: Column | str, unit_seconds: int) -> Column:
     return _floor_div(epoch_seconds(ts), unit_seconds)
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 wall-clock time to ``ts``."""
+    ts = _col(ts)
+    within_minute = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return (epoch_seconds(ts) - F.second(ts)) * 1_000_000 + within_minute
+
+
 def hour_start(ts: Column | str) -> Column:
     """``ts`` cut down to the whole hour, as ``timestamp_ntz``."""
     ts = _col(ts)
@@ -57,8 +68,13 @@ def trip_duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column
 
 
 def epoch_seconds_to_timestamp(seconds: Column | str, local_tz: str = "UTC") -> Column:
-    """Epoch seconds -> wall-clock ``timestamp_ntz`` in ``local_tz`` (UTC by default)."""
-    utc = F.timestamp_add("SECOND", _col(seconds).cast("long"), _epoch())
+    """Epoch seconds -> wall-clock ``timestamp_ntz`` in ``local_tz`` (UTC by default).
+
+    Seconds outside the years 1 to 9999 give NULL.
+    """
+    seconds = _col(seconds).cast("long")
+    known = F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
+    utc = F.timestamp_add("SECOND", known, _epoch())
     if local_tz.upper() == "UTC":
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(local_tz), utc)

@@ -226,14 +226,15 @@ def wind_band(speed: Column) -> Column:
 def wind_rain_impact(fact: DataFrame, dim_weather: DataFrame) -> DataFrame:
     """Trips per observed weather hour and mean duration, by wind band and rain.
 
-    Every weather hour counts, with zero trips when none started in it.
+    Every observed clock hour counts once, by its earliest reading, with zero trips when none
+    started in it.
     """
     totals = hourly_trip_totals(fact).select("_day", "_hour", "trips", "sum_trip_duration_minutes", "n_trip_duration_minutes")
-    on_hour = F.col("timestamp") == hour_start("timestamp")
-    hours = dim_weather.select(
-        # Off-hour readings get no keys, so no trips.
-        F.when(on_hour, F.col("timestamp").cast("date")).alias("_day"),
-        F.when(on_hour, F.hour("timestamp")).alias("_hour"),
+    first = F.min(F.struct("timestamp", "wind_speed", "weather_category")).alias("first")
+    observed = dim_weather.groupBy(hour_start("timestamp").alias("hour")).agg(first).select("first.*")
+    hours = observed.select(
+        F.col("timestamp").cast("date").alias("_day"),
+        F.hour("timestamp").alias("_hour"),
         wind_band(F.col("wind_speed")).alias("wind_band"),
         F.coalesce(F.col("weather_category") == "Rainy", F.lit(False)).alias("rainy"),
     )
@@ -282,7 +283,7 @@ def top_pickup_zones(customers: DataFrame, k: int = 10) -> DataFrame:
     agg = customers.groupBy("pickup_location_id").agg(
         F.count(F.lit(1)).alias("groups"),
         F.sum("num_trips").alias("trips"),
-        F.sum("total_spent").alias("total_spent"),
+        F.sum("total_spent").cast("decimal(20,2)").alias("total_spent"),
         F.count_if(F.col("customer_category") == HIGH_VALUE).alias("high_value_groups"),
     )
     return agg.orderBy(F.col("total_spent").desc(), F.col("pickup_location_id").asc_nulls_last()).limit(k)

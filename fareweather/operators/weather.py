@@ -18,13 +18,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from fareweather.config import WeatherRules
 from fareweather.functions import (
     day_of_week,
+    epoch_micros,
     epoch_seconds_to_timestamp,
     hour_of_day,
     weather_category,
@@ -135,11 +136,22 @@ def categorise(df: DataFrame, rules: WeatherRules = WeatherRules()) -> DataFrame
     return df.withColumn("weather_category", derived)
 
 
-def to_dimension(df: DataFrame) -> DataFrame:
-    """Project to the nine weather-dimension columns, recomputing hour and weekday."""
+def weather_id(timestamp: Column | str = "timestamp") -> Column:
+    """Id of a dimension row loaded for a new observation time.
+
+    It depends on the time alone. The dimension holds each loaded time once, so ids are
+    unique whichever run or micro-batch gives them, stay the same on a replay, and lie far
+    above any numbered from 1.
+    """
+    return F.lit(10**18) + epoch_micros(timestamp)
+
+
+def to_dimension(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Project to the nine weather-dimension columns, after those in ``keep``, recomputing hour and weekday."""
     return df.withColumns(
         {"hour_of_day": hour_of_day("timestamp"), "day_of_week": day_of_week("timestamp")}
     ).select(
+        *keep,
         F.col("timestamp"),
         F.col("temperature").cast("double"),
         F.col("humidity").cast("int"),
@@ -149,7 +161,7 @@ def to_dimension(df: DataFrame) -> DataFrame:
         F.col("weather_category").cast("string"),
         F.col("hour_of_day").cast("int"),
         F.col("day_of_week").cast("int"),
-    ).select(*WEATHER_COLUMNS)
+    ).select(*keep, *WEATHER_COLUMNS)
 
 
 DOC_ORDER = ("landed_at", "run_id", "source_file")
@@ -164,18 +176,21 @@ def dim_weather_from_docs(docs: DataFrame, rules: WeatherRules = WeatherRules())
     keep = [c for c in DOC_ORDER if c in docs.columns]
     flat = flatten_docs(docs.filter(F.col("dt").isNotNull()), keep=keep)
     one = keep_first(flat, "dt", keep)
-    with_ts = one.withColumn("timestamp", epoch_seconds_to_timestamp("dt", rules.local_tz))
+    with_ts = one.withColumn("timestamp", epoch_seconds_to_timestamp("dt", rules.local_tz)).filter("timestamp IS NOT NULL")
     return to_dimension(categorise(with_ts, rules))
 
 
 def docs_without_dt(docs: DataFrame) -> DataFrame:
-    """The side output of documents that carry no observation time."""
-    return docs.filter(F.col("dt").isNull())
+    """The side output of documents that carry no observation time, or one outside the calendar."""
+    return docs.filter(epoch_seconds_to_timestamp("dt").isNull())
 
 
 # ---------------------------------------------------------------- landed files (VARIANT)
 
 
+END_OF_BODY = "end_of_landed_body"
+
+
 def _v() -> Column:
     return F.col("_v")
 
@@ -212,7 +227,12 @@ def parse_landing(landing: DataFrame, rules: WeatherRules = WeatherRules()) -> D
     metric name). The observation point also keeps later filters from being pushed
     beneath the parse, so each body is parsed exactly once.
     """
-    parsed = landing.withColumn("_v", F.try_parse_json(F.col("body")))
+    # The parser ignores whatever follows the first value. Inside an object of its own, with a
+    # field after it, a body with trailing text breaks that object or hides the field.
+    wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(f',"{END_OF_BODY}":1}}')))
+    whole = F.try_variant_get("_w", f"$.{END_OF_BODY}", "int") == 1
+    parsed = landing.withColumn("_w", wrapped)
+    parsed = parsed.withColumn("_v", F.when(whole, F.try_variant_get("_w", "$.body", "variant"))).drop("_w")
     is_object = _v().isNotNull() & F.regexp_like(F.col("body"), F.lit(r"^\s*\{"))
 
     dt = _get("$.dt", "bigint")
@@ -313,17 +333,16 @@ def _field_type(schema: StructType, path: Sequence[str]):
 
 
 def _resolve(df: DataFrame, candidates: Sequence[str], dtype: str, default) -> Column:
+    # The default stands in for fields that no document has; a NULL in a field stays NULL.
     present = [F.col(c).cast(dtype) for c in candidates if _field_type(df.schema, c.split(".")) is not None]
-    if default is not None:
-        present.append(F.lit(default).cast(dtype))
     if not present:
-        return F.lit(None).cast(dtype)
+        return F.lit(default).cast(dtype)
     return present[0] if len(present) == 1 else F.coalesce(*present)
 
 
 def _weather_part(df: DataFrame, part: str) -> list[Column]:
     dtype = _field_type(df.schema, ["weather"])
-    if dtype is None:
+    if dtype is None or not isinstance(dtype, StringType) and _field_type(df.schema, ["weather", part]) is None:
         return []
     if isinstance(dtype, ArrayType):
         return [F.get(F.col("weather"), 0)[part]]
@@ -339,8 +358,8 @@ def _weather_part(df: DataFrame, part: str) -> list[Column]:
 def normalise_inferred(df: DataFrame, rules: WeatherRules = WeatherRules(), use_defaults: bool = True) -> DataFrame:
     """Normalise documents read with an inferred schema, using whichever fields it offers.
 
-    Each output coalesces its candidate fields that exist in ``df.schema`` (then the
-    default, unless ``use_defaults`` is off). Rows with no time are left out; the
+    Each output takes the first candidate field in ``df.schema`` that is not NULL. Only if
+    the schema has none of them does it take the default (unless ``use_defaults`` is off). Rows with no time are left out; the
     result is deduplicated per timestamp and categorised like the other loaders.
     """
     times = []
@@ -360,9 +379,9 @@ def normalise_inferred(df: DataFrame, rules: WeatherRules = WeatherRules(), use_
         F.col(c).cast("string") for c in ("weather_description",) if _field_type(df.schema, [c])
     ]
     if use_defaults:
-        cond.append(F.lit(DEFAULT_CONDITION))
-        desc.append(F.lit(DEFAULT_DESCRIPTION))
-    order = [c for c in ("landed_at", "source_file") if c in df.columns]
+        cond = cond or [F.lit(DEFAULT_CONDITION)]
+        desc = desc or [F.lit(DEFAULT_DESCRIPTION)]
+    order = [c for c in ("landed_at", "object_key", "source_file") if c in df.columns]
     flat = df.select(
         *order,
         time.alias("timestamp"),
@@ -426,3 +445,38 @@ def quarantine_reasons(landing: DataFrame, rules: WeatherRules = WeatherRules())
         .agg(F.count(F.lit(1)).alias("deliveries"), F.count_distinct("object_key").alias("files"))
         .orderBy("reason")
     )
+
+
+# --------------------------------------------------------------- upkeep of the dimension
+
+
+def repair_dimension(weather: DataFrame) -> DataFrame:
+    """One row per observation time, with the standard category mapping and without default-filled rows.
+
+    Default-filled rows have the condition 'Unknown' and the temperature 0. Of the rest the
+    row with the smallest id stays, its values unchanged; category, hour and weekday are set anew.
+    """
+    filled = F.coalesce((F.col("weather_condition") == DEFAULT_CONDITION) & (F.col("temperature") == 0), F.lit(False))
+    one = keep_first(weather.filter(~filled), "timestamp", ["id"])
+    return to_dimension(one.withColumn("weather_category", weather_category("weather_condition")), keep=["id"])
+
+
+def weather_versions(landing: DataFrame, rules: WeatherRules = WeatherRules()) -> DataFrame:
+    """Every version of each observation time's weather, with the span in which it was current.
+
+    A reading starts a version if any value differs from the reading landed before it. Of
+    readings landed at the same moment the first by file name, then text, counts.
+    """
+    values = ["temperature", "humidity", "wind_speed", "weather_condition", "weather_description", "weather_category"]
+    good = parse_landing(landing, rules).filter("_loadable").select(*LANDING_ORDER, "timestamp", *FLAT_FIELDS)
+    rest = ["object_key", "body", *FLAT_FIELDS]
+    moments = good.groupBy("timestamp", "landed_at").agg(F.min(F.struct(*rest)).alias("first"))
+    readings = to_dimension(categorise(moments.select("timestamp", "landed_at", "first.*"), rules), keep=["landed_at"])
+    by_landing = Window.partitionBy("timestamp").orderBy("landed_at")
+    now = F.struct(*values)
+    changed = readings.withColumn("before", F.lag(now).over(by_landing)).filter(
+        F.col("before").isNull() | ~now.eqNullSafe(F.col("before"))
+    )
+    until = F.lead("landed_at").over(by_landing)
+    spans = changed.withColumn("valid_from", F.col("landed_at")).withColumn("valid_to", until)
+    return spans.select("timestamp", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *values)

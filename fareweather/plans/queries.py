@@ -16,8 +16,9 @@ from fareweather.operators import analyses, marts, quality, sampling, weather
 from fareweather.operators.trips import fact_trips
 from fareweather.plans import jobs
 from fareweather.schemas import LOADED_WEATHER_SCHEMA
-from fareweather.sources import read_landing_table, read_table, read_trips, read_weather_docs, table_path, work_dir
+from fareweather.sources import materialize_table, read_landing_table, read_table, read_trips, read_weather_docs, table_path, work_dir
 from fareweather.streaming import (
+    grown_dimension,
     read_ingested,
     read_sink_appended,
     run_trip_stream,
@@ -170,17 +171,22 @@ def source_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------- streaming
 
 
+def _stream_source(tables_dir: str, name: str) -> str:
+    # A file stream takes a folder or a pattern; this pattern fits the one table only.
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def stream_trip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip files as a stream into the fact table; returns the stored fact rows."""
     out = work_dir(spark, "stream-trips")
-    run_trip_stream(spark, f"{tables_dir.rstrip('/')}/{TRIPS}*.parquet", f"{out}/fact", f"{out}/checkpoint")
+    run_trip_stream(spark, _stream_source(tables_dir, TRIPS), f"{out}/fact", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/fact")
 
 
 def stream_weather_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed weather files as a stream; returns the ingested dimension rows."""
     out = work_dir(spark, "stream-weather")
-    source = f"{tables_dir.rstrip('/')}/{LANDING}*.parquet"
+    source = _stream_source(tables_dir, LANDING)
     run_weather_ingest(spark, source, f"{out}/weather", f"{out}/quarantine", f"{out}/checkpoint")
     return read_ingested(spark, f"{out}/weather")
 
@@ -188,11 +194,40 @@ def stream_weather_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_weather_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed readings merged into the loaded dimension; returns the appended rows."""
     out = work_dir(spark, "stream-sink")
-    source = f"{tables_dir.rstrip('/')}/{LANDING}*.parquet"
+    source = _stream_source(tables_dir, LANDING)
     run_weather_sink(spark, source, loaded_weather(spark, tables_dir), f"{out}/appended", f"{out}/checkpoint")
     return read_sink_appended(spark, f"{out}/appended")
 
 
+def _grown_dimension(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    loaded = loaded_weather(spark, tables_dir)
+    run_weather_sink(spark, _stream_source(tables_dir, LANDING), loaded, f"{out}/appended", f"{out}/checkpoint")
+    return grown_dimension(spark, loaded, f"{out}/appended")
+
+
+def dim_weather_appended_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole weather dimension after the streamed merge, ids included."""
+    return _grown_dimension(spark, tables_dir, work_dir(spark, "stream-sink"))
+
+
+def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newly landed weather merged into the dimension, then the enriched table and marts rebuilt from it."""
+    out = work_dir(spark, "refresh")
+    weather_now = _grown_dimension(spark, tables_dir, out)
+    return jobs.build_warehouse(fact(spark, tables_dir), weather_now, out)["trip_enriched"]
+
+
+def weather_dimension_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The doubly loaded dimension, stored anew with one row per observation time."""
+    stored = f"{work_dir(spark, 'repair')}/dim_weather"
+    return materialize_table(weather.repair_dimension(loaded_weather(spark, tables_dir)), stored)
+
+
+def weather_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of each observation time's weather as files were rewritten."""
+    return weather.weather_versions(weather_landing(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ samples & quality
 
 
@@ -349,7 +384,7 @@ def premium_customer_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten pickup zones with the most spend among retained customer groups."""
-    return analyses.top_pickup_zones(marts.high_value_customers(enriched(spark, tables_dir), CustomerRules()))
+    return analyses.top_pickup_zones(marts.high_value_customers(enriched(spark, tables_dir), CustomerRules(money_precision=18)))
 
 
 def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from fareweather.sources.sinks import (
     conform,
     materialize_table,
     materialize_view,
+    read_if_exists,
     replace_table,
     write_jdbc,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "materialize_table",
     "materialize_view",
     "payment_lookup",
+    "read_if_exists",
     "read_landing_files",
     "read_landing_table",
     "read_table",

@@ -1,15 +1,16 @@
 """Publishing tables: append, replace, named views and rebuilt tables.
 
-Writers skip empty inputs so an empty run never wipes a table, replace whole tables
-instead of appending after a failed truncate, and raise on error.
+An empty run never wipes a table, a failed one leaves the old table in place, and errors
+are raised.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,14 +39,20 @@ def _write(df: DataFrame, path: str, mode: str, fmt: str, partition_by: list[str
     writer.save(path)
 
 
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    rows = Observation()
+    return df.observe(rows, F.count(F.lit(1)).alias("rows")), rows
+
+
 def append_table(
-    df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None, skip_empty: bool = True
+    df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None
 ) -> bool:
-    """Append rows to the table at ``path``; returns False when skipped because empty."""
-    if skip_empty and df.isEmpty():
-        log.warning("no rows to append to %s; table left unchanged", path)
-        return False
+    """Append rows to the table at ``path``; returns False if there were none."""
+    df, rows = _counted(df)
     _write(df, path, "append", fmt, partition_by)
+    if not rows.get["rows"]:
+        log.warning("no rows to append to %s", path)
+        return False
     return True
 
 
@@ -54,28 +61,51 @@ def replace_table(
 ) -> bool:
     """Replace the table at ``path`` in full; a rerun leaves the same table.
 
-    With no rows the write is skipped and the target survives. Output files are committed
-    only when the whole job succeeds, so a failed run raises instead of leaving a partial
-    load.
+    The new rows are written to a folder beside the table, which takes the table's place
+    only after the whole write has succeeded. So a failed run leaves the old table as it is,
+    and ``df`` may read the table that it replaces. The old table is kept beside the new one
+    as ``<path>.replaced-<id>``, for its owner to delete. With no rows the table stays.
     """
-    if skip_empty and df.isEmpty():
-        log.warning("no rows to load into %s; table left unchanged", path)
-        return False
-    _write(df, path, "overwrite", fmt, partition_by)
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    new, old = f"{path.rstrip('/')}.new-{run}", f"{path.rstrip('/')}.replaced-{run}"
+    df, rows = _counted(df)
+    to_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        _write(df, new, "errorifexists", fmt, partition_by)
+        if skip_empty and not rows.get["rows"]:
+            log.warning("no rows to load into %s; table left unchanged", path)
+            return False
+        if files.exists(to_path(path)) and not files.rename(to_path(path), to_path(old)):
+            raise OSError(f"cannot move the old table at {path}")
+        if not files.rename(to_path(new), to_path(path)):
+            files.rename(to_path(old), to_path(path))
+            raise OSError(f"cannot move the new table to {path}")
+    finally:
+        files.delete(to_path(new), True)  # this run's own folder; gone already after success
+    spark.catalog.refreshByPath(path)
     return True
 
 
+def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if there is nothing yet. Any other problem is raised."""
+    reader = spark.read.format(fmt)
+    try:
+        return (reader.schema(schema) if schema is not None else reader).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def append_new_keys(df: DataFrame, path: str, key: list[str], fmt: str = "parquet") -> bool:
     """Append only rows whose ``key`` the table at ``path`` does not hold yet.
 
     A rerun, or a reload of the same input, appends nothing. The existing keys are read
     in the same job (a left anti-join), so no key set passes through the driver.
     """
-    try:
-        existing = df.sparkSession.read.format(fmt).load(path).select(*key)
-    except AnalysisException:
-        existing = None
-    new = df if existing is None else df.join(existing, key, "left_anti")
+    existing = read_if_exists(df.sparkSession, path, fmt)
+    new = df if existing is None else df.join(existing.select(*key), key, "left_anti")
     return append_table(new, path, fmt)
 
 
@@ -104,5 +134,5 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 
 def materialize_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Rebuild a table in full from a query and return a reader over the stored rows."""
-    _write(df, path, "overwrite", fmt, None)
+    replace_table(df, path, fmt, skip_empty=False)
     return df.sparkSession.read.format(fmt).load(path)

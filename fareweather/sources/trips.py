@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,23 @@ PAYMENT_TYPES = [
 TRIP_FILE_PATTERN = "yellow_tripdata_{year:04d}-{month:02d}.parquet"
 
 
+def _as_declared(df: DataFrame, extra: list[str]) -> DataFrame:
+    """The declared raw columns, cast where the file stores another type and NULL where it has none."""
+    cols = []
+    for field in RAW_TRIP_SCHEMA.fields:
+        if field.name not in df.columns:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif df.schema[field.name].dataType != field.dataType:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.col(field.name))
+    return df.select(*cols, *extra)
+
+
 def read_trips(
     spark: SparkSession, paths: str | Iterable[str], file_name_as_source: bool = False, row_key: bool = False
 ) -> DataFrame:
-    """Read trip files with the one declared raw schema.
+    """Read trip files, each with the types it stores, into the one declared raw schema.
 
     ``source_file`` comes from the data; with ``file_name_as_source`` it is filled from
     the name of the file each row was read from (for files that do not carry it). With
@@ -33,14 +47,19 @@ def read_trips(
     the same on every run over the same files.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.schema(RAW_TRIP_SCHEMA).parquet(*paths)
-    if row_key:
-        df = df.withColumn(
-            "source_row_id", F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string"))
-        )
-    if file_name_as_source:
-        df = df.withColumn("source_file", F.coalesce(F.col("source_file"), F.col("_metadata.file_name")))
-    return df
+    frames = []
+    for path in paths:
+        df = spark.read.parquet(path)
+        if row_key:
+            df = df.withColumn(
+                "source_row_id",
+                F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string")),
+            )
+        if file_name_as_source:
+            name = F.col("_metadata.file_name")
+            df = df.withColumn("source_file", F.coalesce("source_file", name) if "source_file" in df.columns else name)
+        frames.append(_as_declared(df, ["source_row_id"] if row_key else []))
+    return reduce(DataFrame.unionAll, frames)
 
 
 def scan_trip_months(

@@ -8,6 +8,7 @@ repeated batch adds nothing.
 
 from fareweather.streaming.trips import run_trip_stream, start_trip_stream
 from fareweather.streaming.weather import (
+    grown_dimension,
     read_ingested,
     read_quarantine,
     read_sink_appended,
@@ -19,6 +20,7 @@ from fareweather.streaming.weather import (
 )
 
 __all__ = [
+    "grown_dimension",
     "read_ingested",
     "read_quarantine",
     "read_sink_appended",

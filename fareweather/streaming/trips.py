@@ -27,7 +27,8 @@ def start_trip_stream(
     files per micro-batch (a year by default). The Parquet sink commits each batch in its own log, which
     together with the checkpoint makes the output exactly-once across restarts.
     """
-    reader = spark.readStream.schema(RAW_TRIP_SCHEMA)
+    # Files may arrive long after newer ones; none is too old to be read.
+    reader = spark.readStream.schema(RAW_TRIP_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     fact = fact_trips(reader.parquet(source), rules)

@@ -15,7 +15,6 @@ de-duplication state within a watermark and drops readings older than it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,8 +29,10 @@ from fareweather.operators.weather import (
     keep_first,
     parse_landing,
     to_dimension,
+    weather_id,
 )
 from fareweather.schemas import DIM_WEATHER_SCHEMA, LANDING_SCHEMA, WEATHER_COLUMNS
+from fareweather.sources import read_if_exists
 
 BATCH_COL = "batch_id"
 
@@ -44,16 +45,15 @@ INGEST_SCHEMA = StructType(
     + DIM_WEATHER_SCHEMA.fields
     + [StructField(BATCH_COL, LongType(), True)]
 )
-APPENDED_SCHEMA = StructType(
-    [StructField("id", LongType(), True)] + DIM_WEATHER_SCHEMA.fields + [StructField(BATCH_COL, LongType(), True)]
-)
+APPENDED_SCHEMA = StructType([StructField("id", LongType(), True)] + INGEST_SCHEMA.fields)
 QUARANTINE_SCHEMA = StructType(
     LANDING_SCHEMA.fields + [StructField("reason", StringType(), True), StructField(BATCH_COL, LongType(), True)]
 )
 
 
 def _landing_stream(spark: SparkSession, source: str, fmt: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(LANDING_SCHEMA).format(fmt)
+    # Files may arrive long after newer ones; none is too old to be read.
+    reader = spark.readStream.schema(LANDING_SCHEMA).format(fmt).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source)
@@ -65,10 +65,8 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 def _read(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     # Before the first batch has landed the table does not exist yet: it is empty.
-    try:
-        return spark.read.schema(schema).parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    stored = read_if_exists(spark, root, schema=schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def _stored(spark: SparkSession, root: str, schema: StructType, batch_id: int) -> DataFrame:
@@ -85,15 +83,25 @@ def _split(parsed: DataFrame, rules: WeatherRules) -> tuple[DataFrame, DataFrame
     bad = parsed.filter(~F.col("_loadable")).select("object_key", "landed_at", "run_id", "body", "reason")
     good = parsed.filter(F.col("_loadable")).select(*LANDING_ORDER, "timestamp", *FLAT_FIELDS)
     first = keep_first(good, "timestamp", list(LANDING_ORDER))
-    dim = to_dimension(categorise(first, rules))
-    keyed = first.select("timestamp", *LANDING_ORDER).join(dim, "timestamp")
-    return keyed.select(*LANDING_ORDER, *WEATHER_COLUMNS), bad
+    return to_dimension(categorise(first, rules), keep=LANDING_ORDER), bad
 
 
 def _order_key(prefix: str = "") -> F.Column:
     return F.struct(*[F.col(f"{prefix}{c}") for c in LANDING_ORDER])
 
 
+def _landed_before(cand: DataFrame, stored: DataFrame) -> DataFrame:
+    """Candidates whose observation time is not stored yet, or only by a reading that landed later."""
+    # Only the times this batch carries are looked up, so a batch costs its own size
+    # plus one scan of the stored keys, not an aggregate over the whole history.
+    held = (
+        stored.join(cand.select("timestamp"), "timestamp", "left_semi")
+        .groupBy("timestamp")
+        .agg(F.min(_order_key()).alias("_held"))
+    )
+    return cand.join(held, "timestamp", "left").filter(F.col("_held").isNull() | (_order_key() < F.col("_held")))
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str, rules: WeatherRules) -> None:
     """Store the batch's readings that beat what earlier batches stored for their time."""
     spark = batch.sparkSession
@@ -111,15 +119,7 @@ def _ingest_parsed(
 ) -> None:
     cand, bad = _split(parsed, rules)
     bad.write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
-    # Only the times this batch carries are looked up, so a batch costs its own size
-    # plus one scan of the stored keys, not an aggregate over the whole history.
-    held = (
-        _stored(spark, target, INGEST_SCHEMA, batch_id)
-        .join(cand.select("timestamp"), "timestamp", "left_semi")
-        .groupBy("timestamp")
-        .agg(F.min(_order_key()).alias("_held"))
-    )
-    winners = cand.join(held, "timestamp", "left").filter(F.col("_held").isNull() | (_order_key() < F.col("_held")))
+    winners = _landed_before(cand, _stored(spark, target, INGEST_SCHEMA, batch_id))
     winners.select(*LANDING_ORDER, *WEATHER_COLUMNS).write.mode("overwrite").parquet(_batch_path(target, batch_id))
 
 
@@ -158,16 +158,15 @@ def run_weather_ingest(spark: SparkSession, source: str, target: str, quarantine
 
 
 def sink_batch(batch: DataFrame, batch_id: int, dimension: DataFrame, appended: str, rules: WeatherRules) -> None:
-    """Append the batch's readings for observation times the dimension does not hold."""
+    """Append the batch's readings for observation times the dimension does not hold.
+
+    Of several readings of a time the first landed one counts, whichever batches brought them.
+    """
     spark = batch.sparkSession
     cand, _ = candidates(batch, rules)
-    earlier = _stored(spark, appended, APPENDED_SCHEMA, batch_id)
-    known = dimension.select("timestamp", "id").unionByName(earlier.select("timestamp", "id"))
-    new = cand.join(known.select("timestamp"), "timestamp", "left_anti")
-    top = known.agg(F.max("id").alias("m")).first()["m"]
-    base = int(top) if top is not None else 0
-    ids = F.lit(base + 1) + F.monotonically_increasing_id()
-    new.select(ids.alias("id"), *WEATHER_COLUMNS).write.mode("overwrite").parquet(_batch_path(appended, batch_id))
+    new = cand.join(dimension.select("timestamp"), "timestamp", "left_anti")
+    new = _landed_before(new, _stored(spark, appended, APPENDED_SCHEMA, batch_id))
+    new.select(weather_id().alias("id"), *LANDING_ORDER, *WEATHER_COLUMNS).write.mode("overwrite").parquet(_batch_path(appended, batch_id))
 
 
 def start_weather_sink(
@@ -201,8 +200,13 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
 
 def read_sink_appended(spark: SparkSession, appended: str, with_id: bool = False) -> DataFrame:
     """Rows the sink appended to the dimension."""
-    df = _read(spark, appended, APPENDED_SCHEMA).drop(BATCH_COL)
-    return df if with_id else df.select(*WEATHER_COLUMNS)
+    first = keep_first(_read(spark, appended, APPENDED_SCHEMA).drop(BATCH_COL), "timestamp", list(LANDING_ORDER))
+    return first.select("id", *WEATHER_COLUMNS) if with_id else first.select(*WEATHER_COLUMNS)
+
+
+def grown_dimension(spark: SparkSession, dimension: DataFrame, appended: str) -> DataFrame:
+    """``dimension`` with the rows that the sink appended to it, ids included; marts are built from this."""
+    return dimension.select("id", *WEATHER_COLUMNS).unionByName(read_sink_appended(spark, appended, with_id=True))
 
 
 def run_weather_sink(spark: SparkSession, source: str, dimension: DataFrame, appended: str, checkpoint: str, **kwargs) -> None:

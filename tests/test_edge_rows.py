@@ -191,9 +191,10 @@ def test_null_zone_is_its_own_group(spark):
     assert sorted([r["pickup_location_id"] for r in rows], key=lambda z: (z is not None, z)) == [None, 3]
 
 
-def test_money_rounding_does_not_fail_on_overflow(spark):
-    df = spark.createDataFrame([(123456789.0,), (12.345,)], "x double")
-    assert [r[0] for r in df.select(round_money("x")).collect()] == [None, Decimal("12.35")]
+def test_money_too_large_for_its_precision_is_an_error_that_names_the_setting(spark):
+    df = spark.createDataFrame([(123456789.0,)], "x double")
+    with pytest.raises(Exception, match="money_precision"):
+        df.select(round_money("x")).collect()
     assert df.select(round_money("x", 12)).first()[0] == Decimal("123456789.00")
 
 

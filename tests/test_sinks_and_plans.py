@@ -100,7 +100,8 @@ def test_landing_load_writes_dimension_and_quarantine(spark, sf001, scratch):
     assert out == {"written": True, "quarantined": True}
     assert spark.read.parquet(f"{scratch}/dim").count() == q.weather_drift_load(spark, sf001).count()
     assert spark.read.parquet(f"{scratch}/bad").count() == q.weather_file_quarantine(spark, sf001).count()
-    jobs.load_weather_landing(landing, f"{scratch}/dim", f"{scratch}/bad2", staging_path=f"{scratch}/staging2")
+    jobs.load_weather_landing(landing, f"{scratch}/dim", f"{scratch}/bad", staging_path=f"{scratch}/staging2")
+    assert spark.read.parquet(f"{scratch}/bad").count() == q.weather_file_quarantine(spark, sf001).count()
     assert spark.read.parquet(f"{scratch}/dim").count() == q.weather_drift_load(spark, sf001).count()
 
 
