@@ -84,7 +84,8 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     known = known.filter("id IS NOT NULL AND label IN (0, 1)")
     # Hashes up to this bound hold the smallest ``max_rows`` with room to spare, so that few rows are sorted.
-    bound = int(min(1.0, (1.2 * rules.max_rows + 1000) / max(known.count(), 1)) * (2**64 - 1)) - 2**63
+    share = (1.2 * rules.max_rows + 1000) / max(known.count(), 1)
+    bound = min(int(share * 2**64) - 2**63, 2**63 - 1)
     chosen = known.filter(order <= bound).orderBy(order, "label").limit(rules.max_rows)
     texts = documents.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
 
