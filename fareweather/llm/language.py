@@ -74,10 +74,15 @@ def learn_profiles(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     Of a language with more than ``rules.texts_per_language`` texts, those with the smallest
     id hash are used. Rows with a NULL id or language teach nothing.
     """
-    first = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(1), F.col("id")))
+    order = F.xxhash64(F.lit(1), F.col("id"))
+    first = Window.partitionBy("lang").orderBy(order)
+    known = documents.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"))
+    known = known.filter("id IS NOT NULL AND lang IS NOT NULL")
+    # A share of each language, by hash, that holds its chosen texts with room to spare: few rows are ranked.
+    share = (1.2 * rules.texts_per_language + 300) / F.count("*")
     chosen = (
-        documents.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"))
-        .filter("id IS NOT NULL AND lang IS NOT NULL")
+        known.join(known.groupBy("lang").agg(share.alias("share")), "lang")
+        .filter(order / F.lit(2.0**64) + 0.5 <= F.col("share"))
         .withColumn("n", F.row_number().over(first))
         .filter(F.col("n") <= rules.texts_per_language)
         .select("id", "lang")
