@@ -67,7 +67,7 @@ class Vocabulary:
 class Lookup(dict):
     """Numbers words as they come and looks each new one up in the vocabulary once."""
 
-    def __init__(self, vocabulary: Vocabulary, rules: ModelRules, room: int = 500_000):
+    def __init__(self, vocabulary: Vocabulary, rules: ModelRules, room: int = 400_000):
         super().__init__()
         self.vocabulary, self.rules, self.room = vocabulary, rules, room
         self.new: list[bytes] = []
@@ -122,7 +122,7 @@ def count_words(documents: DataFrame, text_col: str, rules: ModelRules) -> tuple
             for text in batch.column("text"):
                 found.update(text.as_py().lower().split())
                 found[b""] += 1
-                if len(found) > 700_000:
+                if len(found) > 400_000:
                     yield flush()
         yield flush()
 
@@ -305,7 +305,7 @@ def train(documents: DataFrame, text_col: str, vocabulary: Vocabulary, rules: Mo
             net, lookup, seen = Network(rules, vocabulary), Lookup(vocabulary, rules), 0
             net.p = {k: v.copy() for k, v in given.items()}
             for batch in batches:
-                for part in slices(batch.column("text"), 10_000_000):
+                for part in slices(batch.column("text"), 8_000_000):
                     *_, y, x, fresh, _ = _lay_out(part, lookup, rules)
                     h = np.zeros((x.shape[1], rules.hidden), np.float32)
                     for i, start in enumerate(range(0, len(x), rules.window)):
@@ -356,7 +356,7 @@ def score(documents: DataFrame, training: Column, id_col: str = "doc_id", text_c
         known_log = np.log10(np.append(vocabulary.counts, 1) + smooth)
         for batch in batches:
             done = 0
-            for part in slices(batch.column("text"), 10_000_000):
+            for part in slices(batch.column("text"), 8_000_000):
                 joined, at, output, lengths, y, x, fresh, position = _lay_out(part, lookup, rules)
                 log_share, h = np.zeros(len(joined)), np.zeros((x.shape[1], rules.hidden), np.float32)
                 for start in range(0, len(x), 64):
