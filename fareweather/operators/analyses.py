@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareweather.config import CustomerRules, SampleRules
 from fareweather.functions import hour_start, share
 from fareweather.functions.money import HIGH_VALUE
-from fareweather.operators.marts import UNKNOWN_CATEGORY, customer_trips
+from fareweather.operators.marts import UNKNOWN_CATEGORY, customer_trips, label_customers
+from fareweather.operators.sampling import STRATA, stratum_quota
 from fareweather.schemas import FACT_COLUMNS
 
 WEATHER_FIELDS = ("temperature", "humidity", "wind_speed", "weather_condition", "weather_category")
@@ -252,28 +254,34 @@ def wind_rain_impact(fact: DataFrame, dim_weather: DataFrame) -> DataFrame:
     )
 
 
-def _group_key() -> list[Column]:
-    return [F.col("passenger_count"), F.col("pickup_location_id")]
-
-
-def premium_customer_hours(enriched: DataFrame, customers: DataFrame) -> DataFrame:
+def premium_customer_hours(enriched: DataFrame, rules: CustomerRules = CustomerRules()) -> DataFrame:
     """Hourly trips, spend and active groups of the customer groups labelled high value.
 
-    A NULL pickup zone is a group of its own, so the semi-join compares keys NULL-safely.
+    Trips are summed once per (group, pickup hour); a group's own totals, which decide its
+    label, are sums over its few hours. A NULL pickup zone is a group of its own.
     """
-    groups = customers.filter(F.col("customer_category") == HIGH_VALUE).select(
-        F.col("passenger_count").alias("_pc"), F.col("pickup_location_id").alias("_zone")
-    )
-    trips = customer_trips(enriched)
-    cond = trips["passenger_count"].eqNullSafe(groups["_pc"]) & trips["pickup_location_id"].eqNullSafe(groups["_zone"])
-    members = trips.join(groups, cond, "left_semi")
-    return (
-        members.groupBy("pickup_hour")
+    hourly = (
+        customer_trips(enriched)
+        .groupBy("passenger_count", "pickup_location_id", "pickup_hour")
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.sum(F.col("fare_amount") + F.col("tip_amount")).alias("total_spent"),
-            F.count_distinct(F.struct(*_group_key())).alias("groups"),
+            F.sum(F.col("fare_amount") + F.col("tip_amount")).alias("spent"),
+            F.sum(F.coalesce(F.col("tip_percentage"), F.lit(0.0))).alias("tip_percentages"),
         )
+    )
+    group = Window.partitionBy("passenger_count", "pickup_location_id")
+    stats = hourly.withColumns(
+        {
+            "num_trips": F.sum("trips").over(group),
+            "total_spent": F.sum("spent").over(group),
+            "avg_tip_percentage": F.sum("tip_percentages").over(group) / F.sum("trips").over(group),
+        }
+    )
+    return (
+        label_customers(stats, rules)
+        .filter(F.col("customer_category") == HIGH_VALUE)
+        .groupBy("pickup_hour")
+        .agg(F.sum("trips").alias("trips"), F.sum("spent").alias("total_spent"), F.count(F.lit(1)).alias("groups"))
         .orderBy("pickup_hour")
     )
 
@@ -289,27 +297,34 @@ def top_pickup_zones(customers: DataFrame, k: int = 10) -> DataFrame:
     return agg.orderBy(F.col("total_spent").desc(), F.col("pickup_location_id").asc_nulls_last()).limit(k)
 
 
-def enrichment_coverage(windowed: DataFrame, enriched: DataFrame) -> DataFrame:
+def enrichment_coverage(windowed: DataFrame, profile: DataFrame, rules: SampleRules = SampleRules()) -> DataFrame:
     """Share of windowed trips kept by the sample, and share of kept trips with weather.
 
-    A trip is matched when its slot has a profile row; profile rows always carry a mean
-    temperature, so a non-NULL temperature marks a match.
+    The sample keeps an exact number of trips per weekly slot, which follows from the slot's
+    trip count, so one pass that counts trips is enough. A slot's kept trips are matched when
+    the weather ``profile`` has a row for it.
     """
-    a = windowed.agg(F.count(F.lit(1)).alias("windowed_trips"))
-    b = enriched.agg(
-        F.count(F.lit(1)).alias("kept_trips"), F.count_if(F.col("temperature").isNotNull()).alias("matched_trips")
+    n = F.count(F.lit(1))
+    slots = windowed.groupBy(*STRATA).agg(
+        n.alias("windowed"), (stratum_quota(n, rules.tiles, rules.keep) if rules.enabled else n).alias("kept")
     )
-    both = a.unionByName(b, allowMissingColumns=True).agg(
-        F.sum("windowed_trips").cast("long").alias("windowed_trips"),
-        F.sum("kept_trips").cast("long").alias("kept_trips"),
-        F.sum("matched_trips").cast("long").alias("matched_trips"),
+    known = profile.select(
+        F.col("hour_of_day").alias(STRATA[0]), F.col("day_of_week").alias(STRATA[1]), F.lit(True).alias("matched")
     )
-    return both.select(
-        "windowed_trips",
-        "kept_trips",
-        share(F.col("kept_trips"), F.col("windowed_trips")).alias("kept_share"),
-        "matched_trips",
-        share(F.col("matched_trips"), F.col("kept_trips")).alias("matched_share"),
+    return (
+        slots.join(known, list(STRATA), "left")
+        .agg(
+            F.coalesce(F.sum("windowed"), F.lit(0)).alias("windowed_trips"),
+            F.coalesce(F.sum("kept"), F.lit(0)).alias("kept_trips"),
+            F.coalesce(F.sum(F.when(F.col("matched"), F.col("kept"))), F.lit(0)).alias("matched_trips"),
+        )
+        .select(
+            "windowed_trips",
+            "kept_trips",
+            share(F.col("kept_trips"), F.col("windowed_trips")).alias("kept_share"),
+            "matched_trips",
+            share(F.col("matched_trips"), F.col("kept_trips")).alias("matched_share"),
+        )
     )
 
 

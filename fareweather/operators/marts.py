@@ -133,20 +133,17 @@ def customer_stats(enriched: DataFrame) -> DataFrame:
     )
 
 
-def high_value_customers(enriched: DataFrame, rules: CustomerRules = CustomerRules()) -> DataFrame:
-    """Customer mart: groups above the keep thresholds, labelled, then rounded and sorted.
+def label_customers(stats: DataFrame, rules: CustomerRules = CustomerRules()) -> DataFrame:
+    """Rows of ``stats`` above the keep thresholds, with their ``customer_category``.
 
-    Thresholds and labels compare unrounded values (fixed at 8 decimals for
-    repeatability); only then are spend and tip share rounded to 2 decimals, and rows are
-    sorted by rounded spend, descending.
+    Thresholds compare unrounded values, fixed at 8 decimals for repeatability.
     """
-    stats = customer_stats(enriched)
     kept = stats.filter(
         (F.col("num_trips") >= rules.keep_min_trips)
         & (stable("total_spent") >= F.lit(rules.keep_min_spent))
         & (stable("avg_tip_percentage") >= F.lit(rules.keep_min_tip_percentage))
     )
-    labelled = kept.withColumn(
+    return kept.withColumn(
         "customer_category",
         customer_category(
             "num_trips",
@@ -157,6 +154,15 @@ def high_value_customers(enriched: DataFrame, rules: CustomerRules = CustomerRul
             rules.high_min_tip_percentage,
         ),
     )
+
+
+def high_value_customers(enriched: DataFrame, rules: CustomerRules = CustomerRules()) -> DataFrame:
+    """Customer mart: groups above the keep thresholds, labelled, then rounded and sorted.
+
+    Spend and tip share are rounded to 2 decimals after labelling, and rows are sorted by
+    rounded spend, descending.
+    """
+    labelled = label_customers(customer_stats(enriched), rules)
     return (
         labelled.withColumns(
             {

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareweather.config import FULL_DATA_CUSTOMER_RULES, CustomerRules, SampleRules, TripRules, WeatherRules
-from fareweather.operators import analyses, marts, quality, sampling, weather
+from fareweather.operators import analyses, forecast, marts, quality, sampling, weather
 from fareweather.operators.trips import fact_trips
 from fareweather.plans import jobs
 from fareweather.schemas import LOADED_WEATHER_SCHEMA
@@ -277,8 +277,7 @@ def weather_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     The one-row check runs at once and logs a warning when hours are missing.
     """
     result = quality.weather_completeness(weather_docs(spark, tables_dir))
-    quality.warn_on_missing_hours(result)
-    return result
+    return spark.createDataFrame([quality.warn_on_missing_hours(result)], result.schema)
 
 
 def weather_backfill_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,8 +377,7 @@ def tips_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def premium_customer_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly trips, spend and active groups of the high-value customer groups."""
-    e = enriched(spark, tables_dir)
-    return analyses.premium_customer_hours(e, marts.high_value_customers(e, CustomerRules()))
+    return analyses.premium_customer_hours(enriched(spark, tables_dir), CustomerRules())
 
 
 def top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,5 +388,10 @@ def top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of windowed trips the sample keeps, and share of kept trips with weather."""
     rules = SampleRules()
-    windowed = windowed_fact(spark, tables_dir, rules)
-    return analyses.enrichment_coverage(windowed, marts.trip_enriched(windowed, loaded_weather(spark, tables_dir), rules))
+    profile = marts.weather_slot_profile(loaded_weather(spark, tables_dir))
+    return analyses.enrichment_coverage(windowed_fact(spark, tables_dir, rules), profile, rules)
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly trips per pickup zone in the last quarter of 2023, forecast from the months before."""
+    return forecast.zone_demand_forecast(fact(spark, tables_dir), dim(spark, tables_dir))

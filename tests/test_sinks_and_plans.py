@@ -150,3 +150,12 @@ def test_jdbc_writer_rejects_unknown_mode(spark):
 
     with pytest.raises(ValueError):
         write_jdbc(spark.range(1), "jdbc:none", "t", mode="upsert")
+
+
+def _trip_scans(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [VendorID")
+
+
+def test_marts_analyses_read_the_trips_no_more_often_than_needed(spark, sf0001):
+    assert _trip_scans(q.enrichment_coverage(spark, sf0001)) == 1
+    assert _trip_scans(q.premium_customer_hours(spark, sf0001)) == 2
