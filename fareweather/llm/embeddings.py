@@ -5,6 +5,12 @@ the nearest point of the E8 lattice. Near vectors mostly fall to the same pair o
 catch those on either side of a boundary, every vector also probes the nearest neighbouring
 points. Vectors that meet in a table are compared in full, in double precision.
 
+A large group of near-equal vectors would give pairs in the square of its size. So vectors of
+one fine cell that lie within half the linking angle of its first vector form a ball: by the
+triangle inequality they all link with each other. Two balls are compared by their centres and
+radii, which settles all their pairs at once unless the linking angle runs between them; only
+then are their vectors compared one by one.
+
 At the default settings a pair at cosine 0.9, the hardest, meets in some table with a
 probability of about 0.97, and a pair at 0.95 with more than 0.999.
 """
@@ -12,7 +18,7 @@ probability of about 0.97, and a pair at 0.95 with more than 0.999.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations, product
 
 import numpy as np
@@ -24,6 +30,8 @@ from .graph import connected_components
 
 HALF = 8  # dimensions of the lattice
 SKETCH_BITS = 128
+HOME_TABLES = 2  # tables whose cells together hold only near vectors
+SLACK = 1e-6  # radians, far above rounding errors of angles
 
 
 @dataclass(frozen=True)
@@ -128,61 +136,123 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     marked = marked.withColumn("node", F.when(F.col("unit").isNotNull(), F.xxhash64("unit"))).checkpoint()
     distinct = marked.filter("node IS NOT NULL").groupBy("node").agg(
         F.count("*").alias("copies"), F.min("id").alias("lowest"), F.any_value("unit").alias("unit")
+    )
+
+    def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes = np.random.default_rng(rules.seed + 1).normal(size=(dimensions, SKETCH_BITS))
+        for batch in batches:
+            units = batch.column("unit").flatten().to_numpy().reshape(-1, dimensions)
+            own = cell_keys(units, replace(rules, tables=HOME_TABLES, probes=1))[:, :, 0].view(np.uint64)
+            home = (own * np.arange(1, 2 * HOME_TABLES, 2, dtype=np.uint64)).sum(1, dtype=np.uint64).view(np.int64)
+            sketch = np.packbits(units @ planes > 0, axis=1).view(np.int64)
+            added = [pa.array(c) for c in (home, sketch[:, 0], sketch[:, 1])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "home", "s1", "s2"])
+
+    def cosine(x: pa.Array, y: pa.Array) -> pa.Array:
+        a, b = (v.flatten().to_numpy().reshape(-1, dimensions) for v in (x, y))
+        return pa.array(np.einsum("ij,ij->i", a, b))
+
+    cosine_of = F.arrow_udf(cosine, "double")
+    angle = float(np.arccos(np.clip(rules.cosine, -1, 1)))
+    most_away = max(angle / 2 - SLACK, 0.0)
+    vectors_of = f"node bigint, copies bigint, lowest {id_type}, unit array<double>, home bigint, s1 bigint, s2 bigint"
+    housed = distinct.mapInArrow(homes, vectors_of).checkpoint()
+    first = F.min_by(F.struct("node", "unit", "s1", "s2"), "node").alias("first")
+    shared = housed.groupBy("home").agg(first, F.count("*").alias("n")).filter("n > 1").drop("n")
+    inside = F.col("away") <= most_away
+    placed = (
+        housed.join(shared, "home", "left")
+        .withColumn("away", F.acos(F.least(cosine_of("unit", F.coalesce("first.unit", "unit")), F.lit(1.0))))
+        .withColumn("inside", F.col("first").isNotNull() & inside)
+        .select(
+            "node", "copies", "lowest", "unit",
+            F.when(F.col("inside"), F.col("first.node")).otherwise(F.col("node")).alias("ball"),
+            F.when(F.col("inside") & (F.col("node") != F.col("first.node")), F.col("away")).otherwise(0.0).alias("away"),
+            F.when(F.col("inside"), most_away).otherwise(0.0).alias("reach"),  # no less than the ball's radius
+            *(F.when(F.col("inside"), F.col(f"first.{c}")).otherwise(F.col(c)).alias(c) for c in ("s1", "s2")),
+        )
+        .checkpoint()
+    )
+    balls = placed.groupBy("ball").agg(
+        F.sum("copies").alias("copies"),
+        F.min("lowest").alias("lowest"),
+        F.max("away").alias("radius"),
+        F.any_value(F.when(F.col("node") == F.col("ball"), F.col("unit")), True).alias("centre"),
     ).checkpoint()
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(rules.seed + 1).normal(size=(dimensions, SKETCH_BITS))
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 part = batch.slice(start, 2000)
-                units = part.column("unit").flatten().to_numpy().reshape(-1, dimensions)
-                keys = cell_keys(units, rules)
-                sketch = np.packbits(units @ planes > 0, axis=1).view(np.int64)
-                each = keys.shape[1] * keys.shape[2]
-                columns = [part.column("node").to_numpy(), sketch[:, 0], sketch[:, 1]]
+                keys = cell_keys(part.column("unit").flatten().to_numpy().reshape(-1, dimensions), rules)
                 own = np.zeros(keys.shape, bool)
                 own[:, :, 0] = True
+                columns = [np.repeat(part.column(c).to_numpy(), keys[0].size) for c in ("ball", "s1", "s2", "reach")]
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(np.repeat(c, each)) for c in columns), pa.array(keys.ravel()), pa.array(own.ravel())],
-                    ["node", "s1", "s2", "cell", "own"],
+                    [*(pa.array(c) for c in columns), pa.array(keys.ravel()), pa.array(own.ravel())],
+                    ["ball", "s1", "s2", "reach", "cell", "own"],
                 )
 
-    met = distinct.select("node", "unit").mapInArrow(cells, "node bigint, s1 bigint, s2 bigint, cell bigint, own boolean")
+    met = (
+        placed.select("ball", "s1", "s2", "reach", "unit")
+        .mapInArrow(cells, "ball bigint, s1 bigint, s2 bigint, reach double, cell bigint, own boolean")
+        .groupBy("ball", "s1", "s2", "reach", "cell")
+        .agg(F.max("own").alias("own"))
+    )
     # Signs of random projections go along with the cells; they tell nearly all chance meetings
-    # apart (six standard deviations above what the cosine bound lets expect) before vectors are fetched.
-    differ = np.arccos(np.clip(rules.cosine, -1, 1)) / np.pi
-    most = int(SKETCH_BITS * differ + 6 * np.sqrt(SKETCH_BITS * differ * (1 - differ))) + 1
+    # apart (six standard deviations above what the linking angle lets expect) before vectors are fetched.
+    differ = F.least((F.lit(angle) + F.col("x.reach") + F.col("y.reach")) / np.pi, F.lit(1.0))
+    most = SKETCH_BITS * differ + 6 * F.sqrt(SKETCH_BITS * differ * (1 - differ)) + 1
     bits = F.bit_count(F.col("x.s1").bitwiseXOR(F.col("y.s1"))) + F.bit_count(F.col("x.s2").bitwiseXOR(F.col("y.s2")))
     candidates = (
         met.filter("own").alias("x")
-        .join(met.alias("y"), (F.col("x.cell") == F.col("y.cell")) & (F.col("x.node") != F.col("y.node")))
+        .join(met.alias("y"), (F.col("x.cell") == F.col("y.cell")) & (F.col("x.ball") != F.col("y.ball")))
         .filter(bits <= most)
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        .select(F.least("x.ball", "y.ball").alias("a"), F.greatest("x.ball", "y.ball").alias("b"))
         .distinct()
     )
 
-    def cosine(x: pa.Array, y: pa.Array) -> pa.Array:
-        a, b = (v.flatten().to_numpy().reshape(-1, dimensions) for v in (x, y))
-        return pa.array(np.einsum("ij,ij->i", a, b))
+    def side(name: str) -> DataFrame:
+        return balls.select(F.col("ball").alias(name), F.col("centre").alias(f"c{name}"), F.col("radius").alias(f"r{name}"))
+
+    radii, between = F.col("ra") + F.col("rb"), F.acos(F.greatest(F.least("cosine", F.lit(1.0)), F.lit(-1.0)))
+    all_link = F.when(radii == 0, F.col("cosine") >= rules.cosine).otherwise(between + radii <= angle - SLACK)
+    some_may = (radii > 0) & (between - radii <= angle + SLACK)
+    judged = (
+        candidates.join(side("a"), "a")
+        .join(side("b"), "b")
+        .withColumn("cosine", cosine_of("ca", "cb"))
+        .select("a", "b", all_link.alias("all_link"), some_may.alias("some_may"))
+        .filter("all_link OR some_may")
+        .checkpoint()
+    )
+    whole = judged.filter("all_link").select("a", "b")
+
+    def members(name: str) -> DataFrame:
+        columns = {"ball": name, "node": f"n{name}", "unit": f"u{name}", "copies": f"copies_{name}"}
+        return placed.select(*(F.col(c).alias(to) for c, to in columns.items()))
 
-    units = distinct.select("node", "unit")
-    links = (
-        candidates.join(units.select(F.col("node").alias("a"), F.col("unit").alias("ua")), "a")
-        .join(units.select(F.col("node").alias("b"), F.col("unit").alias("ub")), "b")
-        .filter(F.arrow_udf(cosine, "double")("ua", "ub") >= rules.cosine)
-        .select("a", "b")
+    single = (
+        judged.filter("NOT all_link")
+        .join(members("a"), "a")
+        .join(members("b"), "b")
+        .filter(cosine_of("ua", "ub") >= rules.cosine)
+        .select("a", "b", "na", "nb", "copies_a", "copies_b")
         .checkpoint()
     )
-    both = links.union(links.select("b", "a"))
-    copies = distinct.select(F.col("node").alias("b"), "copies")
-    linked = both.join(copies, "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
-    roots = connected_components(links)
-    nodes = distinct.select("node", "copies", "lowest").join(linked, "node", "left").join(roots, "node", "left")
-    nodes = nodes.withColumn("root", F.coalesce("root", "node"))
-    component = nodes.groupBy("root").agg(F.min("lowest").alias("component"))
-    nodes = nodes.join(component, "root").select(
-        "node", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), "component"
+    beside = whole.union(whole.select("b", "a")).join(balls.select(F.col("ball").alias("b"), "copies"), "b")
+    beside = beside.groupBy(F.col("a").alias("ball")).agg(F.sum("copies").alias("beside"))
+    others = single.select("na", "copies_b").union(single.select("nb", "copies_a"))
+    others = others.groupBy(F.col("na").alias("node")).agg(F.sum("copies_b").alias("others"))
+    roots = connected_components(whole.union(single.select("a", "b").distinct())).withColumnRenamed("node", "ball")
+    grouped = balls.select("ball", "copies", "lowest").join(beside, "ball", "left").join(roots, "ball", "left")
+    grouped = grouped.withColumn("root", F.coalesce("root", "ball"))
+    component = grouped.groupBy("root").agg(F.min("lowest").alias("component"))
+    grouped = grouped.join(component, "root").select(
+        "ball", (F.col("copies") - 1 + F.coalesce("beside", F.lit(0))).alias("near"), "component"
     )
+    nodes = placed.select("node", "ball").join(grouped, "ball").join(others, "node", "left")
+    nodes = nodes.select("node", (F.col("near") + F.coalesce("others", F.lit(0))).alias("n_links"), "component")
     found = marked.select("id", "node").join(nodes, "node", "left")
     alone = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component"))
     return found.select("id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), alone.alias("component"))

@@ -154,6 +154,21 @@ def test_vector_links_equal_brute_force(spark):
     assert all((got[i].n_links, got[i].component) == (0, i) for i in range(900, 904))
 
 
+def test_links_of_tight_groups_are_counted_exactly(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(2, 64))
+    base[1] = base[0] + 0.58 * base[1]  # some links between the groups, not all
+    x = np.repeat(base, 150, 0) + rng.normal(size=(300, 64)) * 0.08
+    x = np.concatenate([x, x[:5], rng.normal(size=(50, 64))])
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    got = {r["id"]: r for r in embeddings.near_duplicates(rows).collect()}
+    units = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = units @ units.T >= 0.9
+    assert 0 < links[:150, 150:300].sum() < 150 * 150
+    assert [got[i].n_links for i in range(355)] == (links.sum(1) - 1).tolist()
+    assert [got[i].component for i in range(355)] == [0] * 305 + list(range(305, 355))
+
+
 def test_lattice_points_are_nearest():
     x = np.random.default_rng(7).normal(size=(200, 8)) * 2
     own = embeddings.nearest_point(x)
