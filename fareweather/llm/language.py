@@ -81,7 +81,7 @@ def learn_profiles(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     # A share of each language, by hash, that holds its chosen texts with room to spare: few rows are ranked.
     share = (1.2 * rules.texts_per_language + 300) / F.count("*")
     chosen = (
-        known.join(known.groupBy("lang").agg(share.alias("share")), "lang")
+        known.join(F.broadcast(known.groupBy("lang").agg(share.alias("share"))), "lang")  # a row per profile
         .filter(order / F.lit(2.0**64) + 0.5 <= F.col("share"))
         .withColumn("n", F.row_number().over(first))
         .filter(F.col("n") <= rules.texts_per_language)
