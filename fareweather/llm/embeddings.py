@@ -158,7 +158,8 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     vectors_of = f"node bigint, copies bigint, lowest {id_type}, unit array<double>, home bigint, s1 bigint, s2 bigint"
     housed = distinct.mapInArrow(homes, vectors_of).checkpoint()
     first = F.min_by(F.struct("node", "unit", "s1", "s2"), "node").alias("first")
-    shared = housed.groupBy("home").agg(first, F.count("*").alias("n")).filter("n > 1").drop("n")
+    # Stored, so that the join can split the rows of a crowded home over many tasks.
+    shared = housed.groupBy("home").agg(first, F.count("*").alias("n")).filter("n > 1").drop("n").checkpoint()
     inside = F.col("away") <= most_away
     placed = (
         housed.join(shared, "home", "left")
