@@ -21,7 +21,9 @@ from fareweather.streaming import (
     grown_dimension,
     read_ingested,
     read_sink_appended,
+    read_trip_weather_hours,
     run_trip_stream,
+    run_trip_weather_hours,
     run_weather_ingest,
     run_weather_sink,
 )
@@ -199,6 +201,13 @@ def stream_weather_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sink_appended(spark, f"{out}/appended")
 
 
+def stream_trip_weather_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly trip figures with the weather observed then, from trip and weather files that both arrive as streams."""
+    out = work_dir(spark, "stream-hours")
+    run_trip_weather_hours(spark, _stream_source(tables_dir, TRIPS), _stream_source(tables_dir, LANDING), out)
+    return read_trip_weather_hours(spark, out)
+
+
 def _grown_dimension(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     loaded = loaded_weather(spark, tables_dir)
     run_weather_sink(spark, _stream_source(tables_dir, LANDING), loaded, f"{out}/appended", f"{out}/checkpoint")

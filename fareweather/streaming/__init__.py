@@ -6,6 +6,7 @@ a file. Every micro-batch writes its own output folder, overwriting it on a repl
 repeated batch adds nothing.
 """
 
+from fareweather.streaming.hours import read_trip_weather_hours, run_trip_weather_hours, start_trip_hours
 from fareweather.streaming.trips import run_trip_stream, start_trip_stream
 from fareweather.streaming.weather import (
     grown_dimension,
@@ -24,10 +25,13 @@ __all__ = [
     "read_ingested",
     "read_quarantine",
     "read_sink_appended",
+    "read_trip_weather_hours",
     "run_trip_stream",
+    "run_trip_weather_hours",
     "run_weather_ingest",
     "run_weather_sink",
     "start_weather_dedup_watermarked",
+    "start_trip_hours",
     "start_trip_stream",
     "start_weather_ingest",
     "start_weather_sink",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fareweather.config import TripRules
@@ -10,6 +10,17 @@ from fareweather.operators.trips import fact_trips
 from fareweather.schemas import RAW_TRIP_SCHEMA
 
 
+def stream_fact_trips(
+    spark: SparkSession, source: str, rules: TripRules = TripRules(), max_files_per_trigger: int | None = 12
+) -> DataFrame:
+    """Fact rows of the Parquet trip files arriving under ``source``."""
+    # Files may arrive long after newer ones; none is too old to be read.
+    reader = spark.readStream.schema(RAW_TRIP_SCHEMA).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return fact_trips(reader.parquet(source), rules)
+
+
 def start_trip_stream(
     spark: SparkSession,
     source: str,
@@ -27,11 +38,7 @@ def start_trip_stream(
     files per micro-batch (a year by default). The Parquet sink commits each batch in its own log, which
     together with the checkpoint makes the output exactly-once across restarts.
     """
-    # Files may arrive long after newer ones; none is too old to be read.
-    reader = spark.readStream.schema(RAW_TRIP_SCHEMA).option("maxFileAge", "36500d")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fact = fact_trips(reader.parquet(source), rules)
+    fact = stream_fact_trips(spark, source, rules, max_files_per_trigger)
     writer = fact.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start(fact_path)

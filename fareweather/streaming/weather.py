@@ -59,11 +59,13 @@ def _landing_stream(spark: SparkSession, source: str, fmt: str, max_files_per_tr
     return reader.load(source)
 
 
-def _batch_path(root: str, batch_id: int) -> str:
+def batch_path(root: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output; a replayed batch overwrites its own."""
     return f"{root.rstrip('/')}/{BATCH_COL}={batch_id}"
 
 
-def _read(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """What all micro-batches stored under ``root``."""
     # Before the first batch has landed the table does not exist yet: it is empty.
     stored = read_if_exists(spark, root, schema=schema)
     return spark.createDataFrame([], schema) if stored is None else stored
@@ -71,7 +73,7 @@ def _read(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
 
 def _stored(spark: SparkSession, root: str, schema: StructType, batch_id: int) -> DataFrame:
     # Everything earlier batches wrote; a replayed batch ignores its own earlier output.
-    return _read(spark, root, schema).filter(F.col(BATCH_COL) != batch_id)
+    return read_batches(spark, root, schema).filter(F.col(BATCH_COL) != batch_id)
 
 
 def candidates(batch: DataFrame, rules: WeatherRules = WeatherRules()) -> tuple[DataFrame, DataFrame]:
@@ -118,9 +120,9 @@ def _ingest_parsed(
     spark: SparkSession, parsed: DataFrame, batch_id: int, target: str, quarantine: str, rules: WeatherRules
 ) -> None:
     cand, bad = _split(parsed, rules)
-    bad.write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
+    bad.write.mode("overwrite").parquet(batch_path(quarantine, batch_id))
     winners = _landed_before(cand, _stored(spark, target, INGEST_SCHEMA, batch_id))
-    winners.select(*LANDING_ORDER, *WEATHER_COLUMNS).write.mode("overwrite").parquet(_batch_path(target, batch_id))
+    winners.select(*LANDING_ORDER, *WEATHER_COLUMNS).write.mode("overwrite").parquet(batch_path(target, batch_id))
 
 
 def start_weather_ingest(
@@ -145,7 +147,7 @@ def start_weather_ingest(
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The ingested weather: one row per observation time, the first landed reading."""
-    stored = _read(spark, target, INGEST_SCHEMA).drop(BATCH_COL)
+    stored = read_batches(spark, target, INGEST_SCHEMA).drop(BATCH_COL)
     return keep_first(stored, "timestamp", list(LANDING_ORDER)).select(*WEATHER_COLUMNS)
 
 
@@ -166,7 +168,7 @@ def sink_batch(batch: DataFrame, batch_id: int, dimension: DataFrame, appended:
     cand, _ = candidates(batch, rules)
     new = cand.join(dimension.select("timestamp"), "timestamp", "left_anti")
     new = _landed_before(new, _stored(spark, appended, APPENDED_SCHEMA, batch_id))
-    new.select(weather_id().alias("id"), *LANDING_ORDER, *WEATHER_COLUMNS).write.mode("overwrite").parquet(_batch_path(appended, batch_id))
+    new.select(weather_id().alias("id"), *LANDING_ORDER, *WEATHER_COLUMNS).write.mode("overwrite").parquet(batch_path(appended, batch_id))
 
 
 def start_weather_sink(
@@ -195,12 +197,12 @@ def start_weather_sink(
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """Landed files the ingest stream set aside, with their reason."""
-    return _read(spark, quarantine, QUARANTINE_SCHEMA).drop(BATCH_COL)
+    return read_batches(spark, quarantine, QUARANTINE_SCHEMA).drop(BATCH_COL)
 
 
 def read_sink_appended(spark: SparkSession, appended: str, with_id: bool = False) -> DataFrame:
     """Rows the sink appended to the dimension."""
-    first = keep_first(_read(spark, appended, APPENDED_SCHEMA).drop(BATCH_COL), "timestamp", list(LANDING_ORDER))
+    first = keep_first(read_batches(spark, appended, APPENDED_SCHEMA).drop(BATCH_COL), "timestamp", list(LANDING_ORDER))
     return first.select("id", *WEATHER_COLUMNS) if with_id else first.select(*WEATHER_COLUMNS)
 
 

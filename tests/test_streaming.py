@@ -10,7 +10,9 @@ from fareweather.streaming import (
     read_ingested,
     read_quarantine,
     read_sink_appended,
+    read_trip_weather_hours,
     run_trip_stream,
+    run_trip_weather_hours,
     run_weather_ingest,
     run_weather_sink,
 )
@@ -105,3 +107,22 @@ def test_weather_sink_appends_only_new_times(spark, scratch):
     assert {r["timestamp"]: r["weather_condition"] for r in got}[datetime(2023, 2, 3, 18)] == "Rain"
     ids = [r["id"] for r in got]
     assert len(set(ids)) == 2 and min(ids) > 7
+
+
+def test_hours_change_when_late_trips_or_readings_arrive(spark, sf0001, scratch):
+    raw = q.raw_trips(spark, sf0001).filter("tpep_pickup_datetime >= '2023-02-03' AND tpep_pickup_datetime < '2023-02-05'").cache()
+    trips, weather, root = f"{scratch}/trips", f"{scratch}/landing", f"{scratch}/hours"
+    early, late = raw.filter("PULocationID % 2 = 0"), raw.filter("PULocationID % 2 = 1")
+    early.coalesce(1).write.mode("append").parquet(trips)
+    landing(spark, [("k1", datetime(2024, 4, 1), 1, _body(T0 + 3600, "Clear"))]).write.mode("append").parquet(weather)
+    run_trip_weather_hours(spark, trips, weather, root)
+    late.coalesce(1).write.mode("append").parquet(trips)
+    landing(spark, [("k2", datetime(2024, 3, 1), 1, _body(T0 + 3600, "Rain"))]).write.mode("append").parquet(weather)
+    run_trip_weather_hours(spark, trips, weather, root)
+    run_trip_weather_hours(spark, trips, weather, root)  # nothing new: nothing counts twice
+    fact = fact_trips(raw).selectExpr("date_trunc('HOUR', pickup_datetime) AS h", "trip_duration_minutes AS m").toPandas()
+    expected = fact.groupby("h")["m"].agg(["size", "mean"])
+    got = read_trip_weather_hours(spark, root).toPandas().set_index("hour_start").sort_index()
+    assert len(got) and list(got["trips"]) == list(expected["size"])
+    assert abs(got["avg_duration"] - expected["mean"].to_numpy()).max() < 1e-9
+    assert set(got["weather_category"].dropna()) <= {"Rainy"}
