@@ -354,27 +354,34 @@ def score(documents: DataFrame, training: Column, id_col: str = "doc_id", text_c
         all_mass = np.log10(vocabulary.total + smooth * (vocabulary.distinct + 1))
         rest_mass = np.log10(vocabulary.rest_total + smooth * (vocabulary.rest_distinct + 1))
         known_log = np.log10(np.append(vocabulary.counts, 1) + smooth)
+
+        def of_part(part: list[bytes]) -> list[pa.Array]:
+            # On its own, so that the arrays of one part are freed before the next is laid out.
+            joined, at, output, lengths, y, x, fresh, position = _lay_out(part, lookup, rules)
+            log_share, h = np.zeros(len(joined)), np.zeros((x.shape[1], rules.hidden), np.float32)
+            for start in range(0, len(x), 64):
+                w = slice(start, start + 64)
+                states, real = net.run(x[w], fresh[w], h), y[w] >= 0
+                log_share[position[w][real]] = net.log_shares(states[real], y[w][real]) / np.log(10)
+                h = states[-1]
+            del x, y, fresh, position
+            counted, ending = at >= 0, output - words  # below 0 for words with a place
+            own = np.where(counted, known_log[at], 0.0)  # other words' counts are joined later
+            log_share += np.where(ending < 0, 0.0, own - rest_mass[np.maximum(ending, 0)])
+            own -= all_mass
+            starts = np.cumsum(np.append(0, lengths[:-1]))
+            sums = [np.add.reduceat(v, starts, dtype=kind) for v, kind in ((counted, np.int64), (own, None), (log_share, None))]
+            rest = np.flatnonzero(~counted)
+            ends = np.searchsorted(rest, np.append(starts, len(joined)))
+            others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(joined[rest]))
+            return [pa.array(lengths), *(pa.array(v) for v in sums), others]
+
         for batch in batches:
             done = 0
             for part in slices(batch.column("text"), 8_000_000):
-                joined, at, output, lengths, y, x, fresh, position = _lay_out(part, lookup, rules)
-                log_share, h = np.zeros(len(joined)), np.zeros((x.shape[1], rules.hidden), np.float32)
-                for start in range(0, len(x), 64):
-                    w = slice(start, start + 64)
-                    states, real = net.run(x[w], fresh[w], h), y[w] >= 0
-                    log_share[position[w][real]] = net.log_shares(states[real], y[w][real]) / np.log(10)
-                    h = states[-1]
-                counted, ending = at >= 0, output - words  # below 0 for words with a place
-                own = np.where(counted, known_log[at], 0.0)  # other words' counts are joined later
-                model = log_share + np.where(ending < 0, 0.0, own - rest_mass[np.maximum(ending, 0)])
-                starts = np.cumsum(np.append(0, lengths[:-1]))
-                sums = [np.add.reduceat(v, starts) for v in (counted.astype(np.int64), own - all_mass, model)]
-                rest = np.flatnonzero(~counted)
-                ends = np.searchsorted(rest, np.append(starts, len(joined)))
-                others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(joined[rest]))
                 columns = [batch.column(c).slice(done, len(part)) for c in ("id", "row")]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(lengths), *(pa.array(s) for s in sums), others],
+                    [*columns, *of_part(part)],
                     ["id", "row", "n_tokens", "n_known", "unigram_score", "score", "others"],
                 )
                 done += len(part)
