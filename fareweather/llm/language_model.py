@@ -39,7 +39,7 @@ class ModelRules:
     class_words: int = 64
     known_words: int = 1 << 17  # most frequent words whose counts go to every task
     window: int = 24
-    learn_every: int = 8  # one window in so many is learned from; the state runs through all
+    learn_every: int = 1  # one window in so many is learned from; the state runs through all
     streams: int = 256
     rate: float = 0.05
     rounds: int = 1

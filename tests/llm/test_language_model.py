@@ -69,3 +69,18 @@ def test_scores_match_counts_and_beat_them_where_context_helps(spark):
         assert (rows[i]["n_tokens"], rows[i]["n_known"], rows[i]["train_tokens"]) == (len(t), sum(w in count for w in t), total)
     held_out = range(0, 200, 10)
     assert sum(rows[i]["score"] for i in held_out) > sum(rows[i]["unigram_score"] for i in held_out)
+
+
+def test_every_window_of_a_text_is_learned_from(spark):
+    rules = lm.ModelRules(hidden=4, classes=2, class_words=3, known_words=8, window=5, streams=4)
+    words = list("abcde") * 7
+
+    def weights(text):
+        documents = spark.createDataFrame([(" ".join(text),)], "text string")
+        return lm.train(documents, "text", lm.count_words(documents, "text", rules)[1], rules)["class"]
+
+    given = weights(words)
+    for window in (1, 6):
+        at = 5 * window
+        changed = words[:at] + words[at : at + 5][::-1] + words[at + 5 :]
+        assert not np.array_equal(weights(changed), given)
