@@ -100,11 +100,12 @@ def word_count(text: str | Column) -> Column:
 
 
 def pack(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-         cluster: Column | None = None, rules: PackingRules = PackingRules()) -> DataFrame:
+         cluster: Column | None = None, words: Column | None = None, rules: PackingRules = PackingRules()) -> DataFrame:
     """One row (id, piece, first_word, n_words, sequence_id, start) per piece of a document.
 
     Lengths count the text's words and one end mark, so a NULL or empty text has length 1.
-    ``cluster`` names a row's duplicate cluster; without it, equal texts form one. NULL
+    ``words`` gives the texts' word counts if they are known already; with it and ``cluster``
+    no text is needed. ``cluster`` names a row's duplicate cluster; without it, equal texts form one. NULL
     sources count as one source; a row with a NULL cluster is in none. Repeated rows are packed each. Every word of every row is
     placed exactly once. Rows are dealt to packing tasks by hash, so that a large cluster or
     source is spread evenly; the number of tasks follows the number of rows.
@@ -113,7 +114,7 @@ def pack(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     alone = F.xxhash64(F.monotonically_increasing_id())
     rows = documents.select(
         F.col(id_col).alias("id"),
-        (word_count(text_col) + 1).alias("n"),
+        ((word_count(text_col) if words is None else words) + 1).alias("n"),
         F.xxhash64(F.coalesce(F.col(source_col).cast("string"), F.lit(""))).alias("source"),
         F.when(cluster.isNotNull(), F.xxhash64(cluster)).otherwise(alone).alias("cluster"),
         F.monotonically_increasing_id().alias("row"),

@@ -60,8 +60,12 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place of every document's pieces in training sequences of 2,048 words."""
-    return packing.pack(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+    """Place of every document's pieces in training sequences of 2,048 words; near copies never share one."""
+    documents = _table(spark, tables_dir, "documents")
+    # The key carries what packing needs, so that no text has to be joined to its group.
+    key = F.struct("doc_id", "source", packing.word_count("text").alias("words")).alias("key")
+    found = simhash.near_duplicates(documents.select(key, "text"), "key").select("id.*", "root")
+    return packing.pack(found, cluster=F.col("root"), words=F.col("words")).withColumnRenamed("id", "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fareweather.llm import embeddings, language, licenses, packing, repetition, simhash, toxicity, url_filter
+from fareweather.llm import embeddings, language, licenses, packing, queries, repetition, simhash, toxicity, url_filter
 from fareweather.llm.graph import connected_components
 
 COLUMNS = "doc_id long, text string, source string, id string, row string"  # the last two clash with inner names
@@ -119,6 +119,15 @@ def test_packing_places_every_word_once_without_conflicts(spark):
     assert packing.pack(docs(spark, []), rules=rules).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    text = prose(random.Random(9), 200, [f"w{i}" for i in range(400)])
+    copies = [text, text.upper(), text.replace(" ", "  ", 3), text + "\n"]
+    docs(spark, copies).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.packed_sequences(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["n_words"]) for r in rows) == [(i, 201) for i in range(4)]
+    assert len({r["sequence_id"] for r in rows}) == 4
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(5)
     lexicon = {"aa": ["the", "of", "and", "with"], "bb": ["der", "und", "nicht", "für"]}
