@@ -79,7 +79,10 @@ def _point_keys(points: np.ndarray) -> np.ndarray:
 
 
 def cell_keys(units: np.ndarray, rules: LatticeRules) -> np.ndarray:
-    """Keys of the cells each unit vector meets: (vectors, tables, probes squared), its own cell first."""
+    """Keys of the cells each unit vector meets: (vectors, tables, probes squared), its own cell first.
+
+    Vectors of different lengths have no cells in common.
+    """
     rng, neighbours, tables = np.random.default_rng(rules.seed), _shortest(), []
     for table in range(rules.tables):
         # Random directions at right angles where the vectors have enough dimensions.
@@ -91,23 +94,43 @@ def cell_keys(units: np.ndarray, rules: LatticeRules) -> np.ndarray:
             away = 2.0 - 2.0 * (part - own) @ neighbours.T
             near = np.argsort(away, 1)[:, : rules.probes - 1]
             halves.append(_point_keys(np.concatenate([own[:, None], own[:, None] + neighbours[near]], 1)))
-        mixed = halves[0][:, :, None] * np.uint64(0xC2B2AE3D27D4EB4F) + halves[1][:, None, :] + np.uint64(table)
+        mixed = halves[0][:, :, None] * np.uint64(0xC2B2AE3D27D4EB4F) + halves[1][:, None, :] + np.uint64(table + rules.tables * units.shape[1])
         tables.append((mixed ^ (mixed >> np.uint64(29))).reshape(len(units), -1))
     return np.stack(tables, 1).view(np.int64)
 
 
-def unit_vectors(vectors: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``vectors`` that can link (their numbers), scaled to length one."""
-    rows, values = [], []
-    for i, v in enumerate(vectors.to_pylist()):
-        if v is not None and len(v) == dimensions and None not in v:
-            rows.append(i)
-            values.append(v)
-    x = np.array(values, float).reshape(-1, dimensions)
-    largest = np.abs(x).max(1, initial=0.0)
-    good = np.isfinite(x).all(1) & (largest > 0)
-    x = x[good] / largest[good, None]
-    return np.array(rows, np.int64)[good], x / np.linalg.norm(x, axis=1, keepdims=True)
+def unit_vectors(vectors: pa.Array) -> list[np.ndarray | None]:
+    """The vectors scaled to length one; None for those that cannot link."""
+    values, alike = vectors.to_pylist(), {}
+    for i, v in enumerate(values):
+        if v and None not in v:
+            alike.setdefault(len(v), []).append(i)
+    units: list[np.ndarray | None] = [None] * len(values)
+    for rows in alike.values():
+        x = np.array([values[i] for i in rows], float)
+        largest = np.abs(x).max(1)
+        good = np.isfinite(x).all(1) & (largest > 0)
+        x = x[good] / largest[good, None]
+        for i, unit in zip(np.array(rows)[good], x / np.linalg.norm(x, axis=1, keepdims=True), strict=True):
+            units[i] = unit
+    return units
+
+
+def _sizes(vectors: pa.Array) -> np.ndarray:
+    return np.diff(vectors.offsets.to_numpy())
+
+
+def _matrix(vectors: pa.Array, rows: np.ndarray) -> np.ndarray:
+    """The given rows, all of one size."""
+    return vectors.take(pa.array(rows)).flatten().to_numpy().reshape(len(rows), -1)
+
+
+def _by_size(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers and matrix of the vectors of each size."""
+    sizes = _sizes(vectors)
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        yield rows, _matrix(vectors, rows)
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -116,20 +139,15 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     ``n_links`` counts the other rows whose cosine is at least ``rules.cosine``, as far as
     they were found; ``component`` is the smallest id reachable over such links. Vectors that
-    are NULL, zero, hold a NULL or non-finite component or differ in length from the longest
-    link with nothing. Equal vectors are compared once and counted as often as they occur.
+    are NULL, empty, zero or hold a NULL or non-finite component link with nothing, and others
+    only with vectors of as many components. Equal vectors are compared once and counted as often as they occur.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    dimensions = rows.agg(F.max(F.size("vector"))).first()[0]
-    dimensions = max(dimensions or 1, 1)
 
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, units = unit_vectors(batch.column("vector"), dimensions)
-            filled = np.full(len(batch), -1)
-            filled[at] = np.arange(len(at))
-            kept = pa.array(list(units), pa.list_(pa.float64())).take(pa.array(filled, mask=filled < 0))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), kept], ["id", "unit"])
+            units = pa.array(unit_vectors(batch.column("vector")), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), units], ["id", "unit"])
 
     id_type = rows.schema["id"].dataType.simpleString()
     marked = rows.mapInArrow(scaled, f"id {id_type}, unit array<double>")
@@ -139,18 +157,22 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     )
 
     def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(rules.seed + 1).normal(size=(dimensions, SKETCH_BITS))
         for batch in batches:
-            units = batch.column("unit").flatten().to_numpy().reshape(-1, dimensions)
-            own = cell_keys(units, replace(rules, tables=HOME_TABLES, probes=1))[:, :, 0].view(np.uint64)
-            home = (own * np.arange(1, 2 * HOME_TABLES, 2, dtype=np.uint64)).sum(1, dtype=np.uint64).view(np.int64)
-            sketch = np.packbits(units @ planes > 0, axis=1).view(np.int64)
+            home, sketch = np.empty(len(batch), np.int64), np.empty((len(batch), 2), np.int64)
+            for at, units in _by_size(batch.column("unit")):
+                planes = np.random.default_rng(rules.seed + 1).normal(size=(units.shape[1], SKETCH_BITS))
+                own = cell_keys(units, replace(rules, tables=HOME_TABLES, probes=1))[:, :, 0].view(np.uint64)
+                home[at] = (own * np.arange(1, 2 * HOME_TABLES, 2, dtype=np.uint64)).sum(1, dtype=np.uint64).view(np.int64)
+                sketch[at] = np.packbits(units @ planes > 0, axis=1).view(np.int64)
             added = [pa.array(c) for c in (home, sketch[:, 0], sketch[:, 1])]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "home", "s1", "s2"])
 
     def cosine(x: pa.Array, y: pa.Array) -> pa.Array:
-        a, b = (v.flatten().to_numpy().reshape(-1, dimensions) for v in (x, y))
-        return pa.array(np.einsum("ij,ij->i", a, b))
+        found, sizes = np.full(len(x), -1.0), np.where(_sizes(x) == _sizes(y), _sizes(x), 0)
+        for size in np.unique(sizes[sizes > 0]):
+            at = np.flatnonzero(sizes == size)
+            found[at] = np.einsum("ij,ij->i", _matrix(x, at), _matrix(y, at))
+        return pa.array(found)
 
     cosine_of = F.arrow_udf(cosine, "double")
     angle = float(np.arccos(np.clip(rules.cosine, -1, 1)))
@@ -185,14 +207,15 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         for batch in batches:
             for start in range(0, len(batch), 2000):
                 part = batch.slice(start, 2000)
-                keys = cell_keys(part.column("unit").flatten().to_numpy().reshape(-1, dimensions), rules)
-                own = np.zeros(keys.shape, bool)
-                own[:, :, 0] = True
-                columns = [np.repeat(part.column(c).to_numpy(), keys[0].size) for c in ("ball", "s1", "s2", "reach")]
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c) for c in columns), pa.array(keys.ravel()), pa.array(own.ravel())],
-                    ["ball", "s1", "s2", "reach", "cell", "own"],
-                )
+                for at, units in _by_size(part.column("unit")):
+                    keys = cell_keys(units, rules)
+                    own = np.zeros(keys.shape, bool)
+                    own[:, :, 0] = True
+                    columns = [np.repeat(part.column(c).to_numpy()[at], keys[0].size) for c in ("ball", "s1", "s2", "reach")]
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array(c) for c in columns), pa.array(keys.ravel()), pa.array(own.ravel())],
+                        ["ball", "s1", "s2", "reach", "cell", "own"],
+                    )
 
     met = (
         placed.select("ball", "s1", "s2", "reach", "unit")

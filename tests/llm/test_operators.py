@@ -178,6 +178,18 @@ def test_links_of_tight_groups_are_counted_exactly(spark):
     assert [got[i].component for i in range(355)] == [0] * 305 + list(range(305, 355))
 
 
+def test_vectors_link_within_their_length_whatever_others_have(spark):
+    rng = np.random.default_rng(10)
+    rows = []
+    for size in (64, 64, 3, 65):
+        x = rng.normal(size=size)
+        rows += [x.tolist(), (x * 2 + rng.normal(size=size) * 0.01).tolist()]
+    rows.append([1.0] * 100)
+    frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = {r["id"]: (r["n_links"], r["component"]) for r in embeddings.near_duplicates(frame).collect()}
+    assert got == {**{i: (1, i - i % 2) for i in range(8)}, 8: (0, 8)}
+
+
 def test_lattice_points_are_nearest():
     x = np.random.default_rng(7).normal(size=(200, 8)) * 2
     own = embeddings.nearest_point(x)
