@@ -18,6 +18,7 @@ from . import (
     simhash,
     toxicity,
     url_filter,
+    whitening,
 )
 from .text import fold
 
@@ -147,3 +148,8 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("unigram_score").alias("base_score"),
         "score",
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, learned from all distinct ones."""
+    return whitening.whitened_vectors(_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
