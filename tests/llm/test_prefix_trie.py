@@ -50,7 +50,8 @@ def test_random_conversations_equal_a_dictionary(spark):
     ends = {(r["member"], r["id"], r["depth"]) for r in trie.ends.collect()}
     first = {}
     for name in sorted(conversations):
-        first.setdefault(tuple(conversations[name]), name)
+        for depth in range(len(conversations[name]) + 1):
+            first.setdefault(tuple(conversations[name][:depth]), name)
     assert ends == {(c, first[tuple(t)], len(t)) for c, t in conversations.items()}
 
 
