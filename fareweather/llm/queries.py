@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
@@ -13,6 +13,7 @@ from . import (
     language_model,
     licenses,
     packing,
+    personal_data,
     repetition,
     sentencepieces,
     simhash,
@@ -153,3 +154,27 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 16 whitened components of every embedding, learned from all distinct ones."""
     return whitening.whitened_vectors(_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, by patterns and by a model learned from the built-in examples."""
+    model = personal_data.train(personal_data.labelled_examples(spark))
+    found = _table(spark, tables_dir, "documents").select("doc_id", personal_data.find(model, "text").alias("found"))
+    base = F.col("found.by_pattern")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def place(span: Column) -> Column:
+        return F.struct(span.start, F.array_position(F.lit(list(personal_data.KINDS)), span.kind).alias("rank"), span.alias("span"))
+
+    both = F.array_sort(F.transform(F.concat(base, "found.by_model"), place))
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS[:4]),
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+        listed(F.transform(both, lambda x: x.span)).alias("spans"),
+    )

@@ -29,7 +29,7 @@ SOURCES = {
     "text_quality": "documents", "near_duplicate_documents": "documents", "packed_sequences": "documents",
     "toxicity_scores": "documents", "license_notices": "documents", "document_languages": "documents",
     "document_likelihoods": "documents", "encoded_documents": "documents", "near_duplicate_vectors": "embeddings",
-    "page_verdicts": "pages",
+    "page_verdicts": "pages", "personal_data_spans": "documents",
 }
 
 
