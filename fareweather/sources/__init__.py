@@ -10,6 +10,7 @@ from fareweather.sources.sinks import (
     replace_table,
     write_jdbc,
 )
+from fareweather.sources.snapshots import read_stored, replace_parts, table_version, unused_folders
 from fareweather.sources.tables import read_table, scan_warehouse_table, table_path, work_dir
 from fareweather.sources.trips import payment_lookup, read_trips, scan_trip_months
 from fareweather.sources.weather import (
@@ -30,15 +31,19 @@ __all__ = [
     "read_if_exists",
     "read_landing_files",
     "read_landing_table",
+    "read_stored",
     "read_table",
     "read_trips",
     "read_weather_docs",
+    "replace_parts",
     "replace_table",
     "scan_json_declared",
     "scan_json_inferred",
     "scan_trip_months",
     "scan_warehouse_table",
     "table_path",
+    "table_version",
+    "unused_folders",
     "work_dir",
     "write_jdbc",
 ]

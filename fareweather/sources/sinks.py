@@ -7,12 +7,14 @@ are raised.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
+
+from fareweather.sources.snapshots import NewFolder, read_stored, table_version
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +49,19 @@ def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
 def append_table(
     df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None
 ) -> bool:
-    """Append rows to the table at ``path``; returns False if there were none."""
+    """Append rows to the table at ``path``; returns False if there were none.
+
+    A table with versions gets a new one that holds the old rows and the new ones.
+    """
     df, rows = _counted(df)
-    _write(df, path, "append", fmt, partition_by)
+    before = table_version(df.sparkSession, path)
+    if before is None:
+        _write(df, path, "append", fmt, partition_by)
+    else:
+        with NewFolder(df.sparkSession, path) as new:
+            _write(df, new.path, "errorifexists", fmt, partition_by)
+            if rows.get["rows"]:
+                new.publish(keep=before.parts)
     if not rows.get["rows"]:
         log.warning("no rows to append to %s", path)
         return False
@@ -61,37 +73,25 @@ def replace_table(
 ) -> bool:
     """Replace the table at ``path`` in full; a rerun leaves the same table.
 
-    The new rows are written to a folder beside the table, which takes the table's place
-    only after the whole write has succeeded. So a failed run leaves the old table as it is,
-    and ``df`` may read the table that it replaces. The old table is kept beside the new one
-    as ``<path>.replaced-<id>``, for its owner to delete. With no rows the table stays.
+    The new rows become the table's latest version in one step after the whole write has
+    succeeded (see ``snapshots``), so readers always find a whole table, a failed run leaves
+    the old one, and ``df`` may read the table that it replaces. Read it with ``read_stored``.
+    With no rows the table stays, unless ``skip_empty`` is off.
     """
-    spark, run = df.sparkSession, uuid.uuid4().hex
-    new, old = f"{path.rstrip('/')}.new-{run}", f"{path.rstrip('/')}.replaced-{run}"
     df, rows = _counted(df)
-    to_path = spark._jvm.org.apache.hadoop.fs.Path
-    files = to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-    try:
-        _write(df, new, "errorifexists", fmt, partition_by)
+    with NewFolder(df.sparkSession, path) as new:
+        _write(df, new.path, "errorifexists", fmt, partition_by)
         if skip_empty and not rows.get["rows"]:
             log.warning("no rows to load into %s; table left unchanged", path)
             return False
-        if files.exists(to_path(path)) and not files.rename(to_path(path), to_path(old)):
-            raise OSError(f"cannot move the old table at {path}")
-        if not files.rename(to_path(new), to_path(path)):
-            files.rename(to_path(old), to_path(path))
-            raise OSError(f"cannot move the new table to {path}")
-    finally:
-        files.delete(to_path(new), True)  # this run's own folder; gone already after success
-    spark.catalog.refreshByPath(path)
+        new.publish()
     return True
 
 
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame | None:
     """The table at ``path``, or None if there is nothing yet. Any other problem is raised."""
-    reader = spark.read.format(fmt)
     try:
-        return (reader.schema(schema) if schema is not None else reader).load(path)
+        return read_stored(spark, path, fmt, schema)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -115,15 +115,24 @@ def write_jdbc(
     """Append to, or replace (truncate and reload, keeping the definition), a JDBC table."""
     if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")
-    if df.isEmpty():
-        log.warning("no rows for %s; table left unchanged", table)
-        return False
+    # Kept for both the test and the write, so that the rows are computed once.
+    df = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        if df.isEmpty():
+            log.warning("no rows for %s; table left unchanged", table)
+            return False
+        _write_rows(df, url, table, mode, properties)
+    finally:
+        df.unpersist()
+    return True
+
+
+def _write_rows(df: DataFrame, url: str, table: str, mode: str, properties: dict[str, str] | None) -> None:
     props = dict(properties or {})
     writer = df.write
     if mode == "replace":
         writer = writer.option("truncate", "true")
     writer.jdbc(url, table, mode="overwrite" if mode == "replace" else "append", properties=props)
-    return True
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
@@ -135,4 +144,4 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 def materialize_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Rebuild a table in full from a query and return a reader over the stored rows."""
     replace_table(df, path, fmt, skip_empty=False)
-    return df.sparkSession.read.format(fmt).load(path)
+    return read_stored(df.sparkSession, path, fmt)

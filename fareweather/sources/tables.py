@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fareweather.sources.snapshots import read_stored
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
@@ -20,9 +22,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructTy
 
 
 def scan_warehouse_table(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
-    """Read a published table by catalog name, or by its Parquet location when given."""
+    """Read a published table by catalog name, or by its location when given."""
     if location is not None:
-        return spark.read.parquet(location)
+        return read_stored(spark, location)
     return spark.table(name)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fareweather.operators.weather import weather_from_shapes
 from fareweather.plans import jobs
 from fareweather.schemas import WEATHER_DOC_OBJECT_SCHEMA, WEATHER_DOC_SCHEMA
-from fareweather.sources import scan_json_declared
+from fareweather.sources import read_stored, scan_json_declared
 from fareweather.streaming.weather import start_weather_dedup_watermarked
 from tests.builders import landing
 
@@ -71,7 +71,7 @@ def test_keyed_fact_load_gives_unique_repeatable_ids(spark, sf0001, scratch):
     out1, out2 = f"{scratch}/f1", f"{scratch}/f2"
     assert jobs.load_fact_taxi_trips(spark, src, out1, with_key=True)
     assert jobs.load_fact_taxi_trips(spark, src, out2, with_key=True)
-    a, b = spark.read.parquet(out1), spark.read.parquet(out2)
+    a, b = read_stored(spark, out1), read_stored(spark, out2)
     assert a.columns[0] == "id"
     assert a.select("id").distinct().count() == a.count()
     assert a.exceptAll(b).count() == 0

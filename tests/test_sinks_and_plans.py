@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from fareweather.plans import jobs
 from fareweather.plans import queries as q
-from fareweather.sources import append_table, materialize_view, replace_table
+from fareweather.sources import append_table, materialize_view, read_stored, replace_table
 from tests.builders import trips
 
 
@@ -18,10 +18,10 @@ def test_replace_twice_equals_once_and_empty_input_keeps_table(spark, scratch):
     path = f"{scratch}/t"
     assert replace_table(df, path)
     assert replace_table(df, path)
-    assert spark.read.parquet(path).count() == 2
+    assert read_stored(spark, path).count() == 2
     assert not replace_table(df.filter(F.lit(False)), path)
-    assert spark.read.parquet(path).count() == 2
-    assert append_table(df, path) and spark.read.parquet(path).count() == 4
+    assert read_stored(spark, path).count() == 2
+    assert append_table(df, path) and read_stored(spark, path).count() == 4
     assert not append_table(df.limit(0), path)
 
 
@@ -30,7 +30,7 @@ def test_fact_load_job_is_idempotent(spark, sf0001, scratch):
     src = f"{sf0001}/yellow_trips.parquet"
     assert jobs.load_fact_taxi_trips(spark, src, out, partition_by_month=True)
     assert jobs.load_fact_taxi_trips(spark, src, out, partition_by_month=True)
-    stored = spark.read.parquet(out)
+    stored = read_stored(spark, out)
     assert stored.count() == q.fact_taxi_trips(spark, sf0001).count()
     assert stored.schema["trip_duration_minutes"].metadata.get("comment")
 
@@ -110,10 +110,10 @@ def test_refresh_builds_marts_from_stored_tables(spark, sf0001, scratch):
         spark, f"{sf0001}/yellow_trips.parquet", f"{sf0001}/weather_docs.parquet", f"{scratch}/wh"
     )
     assert set(built) == {"trip_enriched", "trip_summary_per_hour", "high_value_customers"}
-    stored = spark.read.parquet(f"{scratch}/wh/fact_taxi_trips")
+    stored = read_stored(spark, f"{scratch}/wh/fact_taxi_trips")
     assert stored.count() == q.fact_taxi_trips(spark, sf0001).count()
     # Marts read only the months the sample window covers.
-    plan = _plan(spark.read.parquet(f"{scratch}/wh/fact_taxi_trips").filter(F.col("pickup_month") <= 202204))
+    plan = _plan(read_stored(spark, f"{scratch}/wh/fact_taxi_trips").filter(F.col("pickup_month") <= 202204))
     assert "PartitionFilters" in plan
     assert built["trip_enriched"].count() > 0
 
@@ -137,7 +137,7 @@ def test_fact_load_can_sample_raw_records(spark, sf001, scratch):
     src = f"{sf001}/yellow_trips.parquet"
     assert jobs.load_fact_taxi_trips(spark, src, f"{scratch}/a", sample_fraction=0.1)
     assert jobs.load_fact_taxi_trips(spark, src, f"{scratch}/b", sample_fraction=0.1)
-    a, b = spark.read.parquet(f"{scratch}/a"), spark.read.parquet(f"{scratch}/b")
+    a, b = read_stored(spark, f"{scratch}/a"), read_stored(spark, f"{scratch}/b")
     full = q.fact_taxi_trips(spark, sf001).count()
     assert 0.07 * full < a.count() < 0.13 * full
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

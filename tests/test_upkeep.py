@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareweather.operators.analyses import top_pickup_zones
 from fareweather.operators.weather import normalise_inferred, parse_landing, weather_versions
 from fareweather.plans import queries as q
-from fareweather.sources import append_new_keys, read_trips, replace_table
+from fareweather.sources import append_new_keys, read_stored, read_trips, replace_table
 from fareweather.streaming import grown_dimension, read_ingested, read_sink_appended, run_trip_stream, run_weather_ingest, run_weather_sink
 from tests.builders import landing
 
@@ -69,9 +69,9 @@ def test_failed_replacement_leaves_the_old_table(spark, scratch):
     fails = spark.range(1000).select(F.when(F.col("id") == 900, F.raise_error(F.lit("broken")).cast("long")).otherwise(F.col("id")).alias("id"))
     with pytest.raises(Exception, match="broken"):
         replace_table(fails, path)
-    assert spark.read.parquet(path).count() == 100
-    assert replace_table(spark.read.parquet(path).limit(7), path)  # a table may be replaced from itself
-    assert spark.read.parquet(path).count() == 7
+    assert read_stored(spark, path).count() == 100
+    assert replace_table(read_stored(spark, path).limit(7), path)  # a table may be replaced from itself
+    assert read_stored(spark, path).count() == 7
 
 
 def test_appending_to_a_table_without_the_key_is_an_error(spark, scratch):
