@@ -227,10 +227,11 @@ def parse_landing(landing: DataFrame, rules: WeatherRules = WeatherRules()) -> D
     metric name). The observation point also keeps later filters from being pushed
     beneath the parse, so each body is parsed exactly once.
     """
-    # The parser ignores whatever follows the first value. Inside an object of its own, with a
-    # field after it, a body with trailing text breaks that object or hides the field.
+    # The parser ignores whatever follows the first value. Inside an object of its own, with one
+    # field after it, a body with trailing text breaks that object, hides the field or adds others.
     wrapped = F.try_parse_json(F.concat(F.lit('{"body":'), F.col("body"), F.lit(f',"{END_OF_BODY}":1}}')))
-    whole = F.try_variant_get("_w", f"$.{END_OF_BODY}", "int") == 1
+    fields = F.size(F.try_variant_get("_w", "$", "map<string,variant>"))
+    whole = (F.try_variant_get("_w", f"$.{END_OF_BODY}", "int") == 1) & (fields == 2)
     parsed = landing.withColumn("_w", wrapped)
     parsed = parsed.withColumn("_v", F.when(whole, F.try_variant_get("_w", "$.body", "variant"))).drop("_w")
     is_object = _v().isNotNull() & F.regexp_like(F.col("body"), F.lit(r"^\s*\{"))

@@ -21,6 +21,7 @@ from fareweather.streaming import (
     grown_dimension,
     read_ingested,
     read_sink_appended,
+    read_streamed_trips,
     read_trip_weather_hours,
     run_trip_stream,
     run_trip_weather_hours,
@@ -182,7 +183,7 @@ def stream_trip_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip files as a stream into the fact table; returns the stored fact rows."""
     out = work_dir(spark, "stream-trips")
     run_trip_stream(spark, _stream_source(tables_dir, TRIPS), f"{out}/fact", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/fact")
+    return read_streamed_trips(spark, f"{out}/fact")
 
 
 def stream_weather_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +211,8 @@ def stream_trip_weather_hours(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _grown_dimension(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     loaded = loaded_weather(spark, tables_dir)
-    run_weather_sink(spark, _stream_source(tables_dir, LANDING), loaded, f"{out}/appended", f"{out}/checkpoint")
+    source = _stream_source(tables_dir, LANDING)
+    run_weather_sink(spark, source, loaded, f"{out}/appended", f"{out}/checkpoint", quarantine=f"{out}/quarantine")
     return grown_dimension(spark, loaded, f"{out}/appended")
 
 

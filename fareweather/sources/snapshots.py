@@ -13,12 +13,15 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSIONS = "_versions"
 
+# Data folders are named like partitions, so that several of them can be read as one table.
+FOLDER, PART = "stored_in", "stored_part"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -76,7 +79,7 @@ class NewFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.table = spark, path.rstrip("/")
-        self.name = f"data-{uuid.uuid4().hex}"
+        self.name = f"{FOLDER}={uuid.uuid4().hex}"
         self.path, self.published = f"{self.table}/{self.name}", False
 
     def __enter__(self) -> NewFolder:
@@ -88,13 +91,18 @@ class NewFolder:
             files.delete(to_path(self.path), True)
 
     def publish(self, parts: dict[str, str] | None = None, keep: dict[str, str] | None = None) -> Version:
-        """Make the folder (or the named subfolders of it in ``parts``) the table, beside the parts to ``keep``."""
-        own = {self.name: self.name} if parts is None else {k: f"{self.name}/{v}" for k, v in parts.items()}
+        """Make the folder the table, beside the parts to ``keep``; ``parts`` may name it or subfolders of it."""
+        own = {self.name: self.name} if parts is None else {k: f"{self.name}/{v}".rstrip("/") for k, v in parts.items()}
         version = _publish(self.spark, self.table, {**(keep or {}), **own})
         self.published = True
         return version
 
 
+def load_parts(reader: DataFrameReader, path: str, parts: dict[str, str]) -> DataFrame:
+    """The rows of some parts of the table at ``path``, without the columns that only name folders."""
+    return reader.option("basePath", path).load([f"{path}/{folder}" for folder in parts.values()]).drop(FOLDER, PART)
+
+
 def read_stored(
     spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None, version: int | None = None
 ) -> DataFrame:
@@ -107,7 +115,7 @@ def read_stored(
         reader = reader.schema(schema)
     if found is None:
         return reader.load(path)
-    return reader.load([f"{path}/{folder}" for folder in found.parts.values()])
+    return load_parts(reader, path, found.parts)
 
 
 def replace_parts(df: DataFrame, path: str, part_col: str, names: DataFrame, fmt: str = "parquet") -> Version:
@@ -122,13 +130,13 @@ def replace_parts(df: DataFrame, path: str, part_col: str, names: DataFrame, fmt
     before = table_version(spark, path)
     keep = {k: v for k, v in (before.parts if before else {}).items() if k not in replaced}
     with NewFolder(spark, path) as new:
-        df.withColumn("part", key).write.partitionBy("part").format(fmt).save(new.path)
+        df.withColumn(PART, key).write.partitionBy(PART).format(fmt).save(new.path)
         files, to_path = _files(spark, new.path)
         found = [s.getPath().getName() for s in files.listStatus(to_path(new.path)) if s.isDirectory()]
-        parts = {name.partition("=")[2]: name for name in found if name.startswith("part=")}
+        parts = {name.partition("=")[2]: name for name in found if name.startswith(f"{PART}=")}
         if not parts and not keep:  # an empty table still has columns
-            df.limit(0).write.format(fmt).save(f"{new.path}/empty")
-            parts = {"": "empty"}
+            df.limit(0).write.format(fmt).save(f"{new.path}/{PART}=none")
+            parts = {"": f"{PART}=none"}
         return new.publish(parts, keep)
 
 
@@ -142,7 +150,7 @@ def unused_folders(spark: SparkSession, path: str, keep_versions: int = 1) -> li
     out = []
     for name in folders:
         below = [f"{name}/{s.getPath().getName()}" for s in files.listStatus(to_path(f"{path}/{name}")) if s.isDirectory()]
-        parts = [b for b in below if b.startswith(f"{name}/part=")] or [name]
-        if name.startswith("data-"):
+        parts = [b for b in below if b.startswith(f"{name}/{PART}=")] or [name]
+        if name.startswith(f"{FOLDER}="):
             out += [f"{path}/{p}" for p in parts if p not in used and name not in used]
     return out

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fareweather.schemas import RAW_TRIP_SCHEMA
 
@@ -36,20 +40,47 @@ def _as_declared(df: DataFrame, extra: list[str]) -> DataFrame:
     return df.select(*cols, *extra)
 
 
+def _stored_schema(spark: SparkSession, paths: list[str]) -> StructType | None:
+    """The columns of all files at ``paths``, or None if some column has several types."""
+    try:
+        return spark.read.option("mergeSchema", True).parquet(*paths).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "[CANNOT_MERGE_SCHEMAS]" not in str(error):
+            raise
+        return None
+
+
+def files_by_schema(spark: SparkSession, paths: list[str], at_once: int = 32) -> list[tuple[StructType, list[str]]]:
+    """Trip files grouped by the types they store; each group can be read in one scan.
+
+    Mostly all files agree, which one job over their footers tells. If not, the footers are
+    read file by file, ``at_once`` of them at a time.
+    """
+    schema = _stored_schema(spark, paths)
+    if schema is not None:
+        return [(schema, paths)]
+    files = spark.read.schema(RAW_TRIP_SCHEMA).parquet(*paths).inputFiles()
+    with ThreadPoolExecutor(at_once) as pool:
+        schemas = list(pool.map(lambda file: spark.read.parquet(file).schema, files))
+    groups: dict[frozenset, list[int]] = {}
+    for i, found in enumerate(schemas):
+        groups.setdefault(frozenset((f.name, f.dataType.json()) for f in found.fields), []).append(i)
+    return [(schemas[of[0]], [files[i] for i in of]) for of in groups.values()]
+
+
 def read_trips(
     spark: SparkSession, paths: str | Iterable[str], file_name_as_source: bool = False, row_key: bool = False
 ) -> DataFrame:
     """Read trip files, each with the types it stores, into the one declared raw schema.
 
-    ``source_file`` comes from the data; with ``file_name_as_source`` it is filled from
-    the name of the file each row was read from (for files that do not carry it). With
-    ``row_key`` a ``source_row_id`` of file path and row position is added: unique and
-    the same on every run over the same files.
+    Files that store the same types are read in one scan. ``source_file`` comes from the data;
+    with ``file_name_as_source`` it is filled from the name of the file each row was read from
+    (for files that do not carry it). With ``row_key`` a ``source_row_id`` of file path and row
+    position is added: unique and the same on every run over the same files.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
     frames = []
-    for path in paths:
-        df = spark.read.parquet(path)
+    for schema, files in files_by_schema(spark, [paths] if isinstance(paths, str) else list(paths)):
+        df = spark.read.schema(schema).parquet(*files)
         if row_key:
             df = df.withColumn(
                 "source_row_id",

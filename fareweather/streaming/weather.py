@@ -4,10 +4,12 @@
 first landed reading wins however late a repeat arrives, bad files go to a quarantine
 side table, and no reading is dropped for lateness. No watermark is used, because
 history is back-filled long after it happened; instead each micro-batch is compared
-with what earlier batches stored (a keyed anti-join), so the stream keeps no state.
+with what earlier batches stored for the same days, so the stream keeps no state. Stored
+readings are laid out by observation day and merged from time to time.
 
 ``start_weather_sink`` merges the readings into an existing weather dimension, appending
-only observation times it does not hold yet, each with a new unique id.
+only observation times it does not hold yet, each with a new unique id. Bad files go to a
+quarantine side table here, too.
 
 ``start_weather_dedup_watermarked`` is the opt-in alternative for live feeds, which keeps
 de-duplication state within a watermark and drops readings older than it.
@@ -15,6 +17,8 @@ de-duplication state within a watermark and drops readings older than it.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,9 +36,7 @@ from fareweather.operators.weather import (
     weather_id,
 )
 from fareweather.schemas import DIM_WEATHER_SCHEMA, LANDING_SCHEMA, WEATHER_COLUMNS
-from fareweather.sources import read_if_exists
-
-BATCH_COL = "batch_id"
+from fareweather.streaming.batches import COMPACT_AT, compact_batches, read_batches, store_batch
 
 # Landed weather files are small; a backlog is taken in batches of at most this many.
 DEFAULT_FILES_PER_TRIGGER = 10_000
@@ -43,12 +45,9 @@ _ORDER_FIELDS = [f for f in LANDING_SCHEMA.fields if f.name in LANDING_ORDER]
 INGEST_SCHEMA = StructType(
     sorted(_ORDER_FIELDS, key=lambda f: LANDING_ORDER.index(f.name))
     + DIM_WEATHER_SCHEMA.fields
-    + [StructField(BATCH_COL, LongType(), True)]
 )
 APPENDED_SCHEMA = StructType([StructField("id", LongType(), True)] + INGEST_SCHEMA.fields)
-QUARANTINE_SCHEMA = StructType(
-    LANDING_SCHEMA.fields + [StructField("reason", StringType(), True), StructField(BATCH_COL, LongType(), True)]
-)
+QUARANTINE_SCHEMA = StructType(LANDING_SCHEMA.fields + [StructField("reason", StringType(), True)])
 
 
 def _landing_stream(spark: SparkSession, source: str, fmt: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -59,28 +58,6 @@ def _landing_stream(spark: SparkSession, source: str, fmt: str, max_files_per_tr
     return reader.load(source)
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    """Folder of one micro-batch's output; a replayed batch overwrites its own."""
-    return f"{root.rstrip('/')}/{BATCH_COL}={batch_id}"
-
-
-def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """What all micro-batches stored under ``root``."""
-    # Before the first batch has landed the table does not exist yet: it is empty.
-    stored = read_if_exists(spark, root, schema=schema)
-    return spark.createDataFrame([], schema) if stored is None else stored
-
-
-def _stored(spark: SparkSession, root: str, schema: StructType, batch_id: int) -> DataFrame:
-    # Everything earlier batches wrote; a replayed batch ignores its own earlier output.
-    return read_batches(spark, root, schema).filter(F.col(BATCH_COL) != batch_id)
-
-
-def candidates(batch: DataFrame, rules: WeatherRules = WeatherRules()) -> tuple[DataFrame, DataFrame]:
-    """Parse one batch: (one candidate row per timestamp with its order keys, quarantined rows)."""
-    return _split(parse_landing(batch, rules), rules)
-
-
 def _split(parsed: DataFrame, rules: WeatherRules) -> tuple[DataFrame, DataFrame]:
     bad = parsed.filter(~F.col("_loadable")).select("object_key", "landed_at", "run_id", "body", "reason")
     good = parsed.filter(F.col("_loadable")).select(*LANDING_ORDER, "timestamp", *FLAT_FIELDS)
@@ -94,8 +71,6 @@ def _order_key(prefix: str = "") -> F.Column:
 
 def _landed_before(cand: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidates whose observation time is not stored yet, or only by a reading that landed later."""
-    # Only the times this batch carries are looked up, so a batch costs its own size
-    # plus one scan of the stored keys, not an aggregate over the whole history.
     held = (
         stored.join(cand.select("timestamp"), "timestamp", "left_semi")
         .groupBy("timestamp")
@@ -104,27 +79,56 @@ def _landed_before(cand: DataFrame, stored: DataFrame) -> DataFrame:
     return cand.join(held, "timestamp", "left").filter(F.col("_held").isNull() | (_order_key() < F.col("_held")))
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, target: str, quarantine: str, rules: WeatherRules) -> None:
-    """Store the batch's readings that beat what earlier batches stored for their time."""
-    spark = batch.sparkSession
+def _first_landed(rows: DataFrame) -> DataFrame:
+    """One stored row per observation time, columns as before."""
+    return keep_first(rows, "timestamp", list(LANDING_ORDER)).select(*rows.columns)
+
+
+def _days(rows: DataFrame) -> list[date]:
+    # At most one per reading of the batch, which the files per trigger bound.
+    return [r[0] for r in rows.select(F.col("timestamp").cast("date")).distinct().collect()]
+
+
+def _store_readings(
+    parsed: DataFrame, batch_id: int, target: str, schema: StructType, quarantine: str, dimension: DataFrame | None,
+    rules: WeatherRules, compact_at: int,
+) -> None:
+    """Store the batch's bad files, and its readings that come before those stored for their time.
+
+    Times that ``dimension`` holds are left out. Of both, only the batch's own days are read.
+    """
+    spark = parsed.sparkSession
+    new, bad = _split(parsed, rules)
+    store_batch(bad, quarantine, batch_id)
+    compact_batches(spark, target, schema, _first_landed, batch_id, "timestamp", compact_at)
+    compact_batches(spark, quarantine, QUARANTINE_SCHEMA, lambda rows: rows, batch_id, None, compact_at)
+    days = _days(new)
+    if dimension is not None and days:
+        span = F.col("timestamp").between(F.lit(min(days)).cast("timestamp_ntz"), F.lit(max(days) + timedelta(1)).cast("timestamp_ntz"))
+        new = new.join(dimension.filter(span).select("timestamp"), "timestamp", "left_anti")
+    new = _landed_before(new, read_batches(spark, target, schema, days, without=batch_id))
+    new = new.withColumn("id", weather_id())
+    store_batch(new.select(*schema.fieldNames()), target, batch_id, "timestamp")
+
+
+def take_batch(
+    batch: DataFrame, batch_id: int, target: str, quarantine: str, dimension: DataFrame | None = None,
+    rules: WeatherRules = WeatherRules(), compact_at: int = COMPACT_AT,
+) -> None:
+    """Take in one micro-batch of landed files; a repeated batch changes nothing.
+
+    With ``dimension`` its observation times count as stored, and new readings get an id.
+    """
+    schema = INGEST_SCHEMA if dimension is None else APPENDED_SCHEMA
     # Two outputs read the batch: parse it once and keep it for both (a micro-batch is
     # bounded by the files-per-trigger cap).
     parsed = parse_landing(batch, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _ingest_parsed(spark, parsed, batch_id, target, quarantine, rules)
+        _store_readings(parsed, batch_id, target, schema, quarantine, dimension, rules, compact_at)
     finally:
         parsed.unpersist()
 
 
-def _ingest_parsed(
-    spark: SparkSession, parsed: DataFrame, batch_id: int, target: str, quarantine: str, rules: WeatherRules
-) -> None:
-    cand, bad = _split(parsed, rules)
-    bad.write.mode("overwrite").parquet(batch_path(quarantine, batch_id))
-    winners = _landed_before(cand, _stored(spark, target, INGEST_SCHEMA, batch_id))
-    winners.select(*LANDING_ORDER, *WEATHER_COLUMNS).write.mode("overwrite").parquet(batch_path(target, batch_id))
-
-
 def start_weather_ingest(
     spark: SparkSession,
     source: str,
@@ -135,11 +139,12 @@ def start_weather_ingest(
     source_format: str = "parquet",
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
+    compact_at: int = COMPACT_AT,
 ) -> StreamingQuery:
     """Start ingesting landed weather files (rows of object_key, landed_at, run_id, body)."""
     stream = _landing_stream(spark, source, source_format, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: ingest_batch(df, bid, target, quarantine, rules)
+        lambda df, bid: take_batch(df, bid, target, quarantine, None, rules, compact_at)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -147,8 +152,7 @@ def start_weather_ingest(
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     """The ingested weather: one row per observation time, the first landed reading."""
-    stored = read_batches(spark, target, INGEST_SCHEMA).drop(BATCH_COL)
-    return keep_first(stored, "timestamp", list(LANDING_ORDER)).select(*WEATHER_COLUMNS)
+    return _first_landed(read_batches(spark, target, INGEST_SCHEMA)).select(*WEATHER_COLUMNS)
 
 
 def run_weather_ingest(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str, **kwargs) -> None:
@@ -159,18 +163,6 @@ def run_weather_ingest(spark: SparkSession, source: str, target: str, quarantine
         raise q.exception()
 
 
-def sink_batch(batch: DataFrame, batch_id: int, dimension: DataFrame, appended: str, rules: WeatherRules) -> None:
-    """Append the batch's readings for observation times the dimension does not hold.
-
-    Of several readings of a time the first landed one counts, whichever batches brought them.
-    """
-    spark = batch.sparkSession
-    cand, _ = candidates(batch, rules)
-    new = cand.join(dimension.select("timestamp"), "timestamp", "left_anti")
-    new = _landed_before(new, _stored(spark, appended, APPENDED_SCHEMA, batch_id))
-    new.select(weather_id().alias("id"), *LANDING_ORDER, *WEATHER_COLUMNS).write.mode("overwrite").parquet(batch_path(appended, batch_id))
-
-
 def start_weather_sink(
     spark: SparkSession,
     source: str,
@@ -181,28 +173,32 @@ def start_weather_sink(
     source_format: str = "parquet",
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
+    quarantine: str | None = None,
+    compact_at: int = COMPACT_AT,
 ) -> StreamingQuery:
     """Start merging landed weather into ``dimension``; new rows go to ``appended``.
 
-    ``dimension`` (id plus the nine weather columns) is read, never modified. Rows are
-    taken in landing order, so the first landed reading of a time is the one appended.
+    ``dimension`` (id plus the nine weather columns) is read, never modified. Of several
+    readings of a time the first landed one counts, whichever batches brought them. Files
+    that cannot be loaded go to ``quarantine``, by default ``<appended>-quarantine``.
     """
+    bad = quarantine or f"{appended.rstrip('/')}-quarantine"
     stream = _landing_stream(spark, source, source_format, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: sink_batch(df, bid, dimension, appended, rules)
+        lambda df, bid: take_batch(df, bid, appended, bad, dimension, rules, compact_at)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """Landed files the ingest stream set aside, with their reason."""
-    return read_batches(spark, quarantine, QUARANTINE_SCHEMA).drop(BATCH_COL)
+    """Landed files that a stream set aside, with their reason."""
+    return read_batches(spark, quarantine, QUARANTINE_SCHEMA)
 
 
 def read_sink_appended(spark: SparkSession, appended: str, with_id: bool = False) -> DataFrame:
     """Rows the sink appended to the dimension."""
-    first = keep_first(read_batches(spark, appended, APPENDED_SCHEMA).drop(BATCH_COL), "timestamp", list(LANDING_ORDER))
+    first = _first_landed(read_batches(spark, appended, APPENDED_SCHEMA))
     return first.select("id", *WEATHER_COLUMNS) if with_id else first.select(*WEATHER_COLUMNS)
 
 

@@ -41,15 +41,15 @@ def test_a_run_that_dies_midway_leaves_the_table(spark, scratch):
     path = f"{scratch}/t"
     replace_table(spark.range(3), path)
     # Rows written by a run that ended before it published them, and a half-written version file.
-    spark.range(100).write.parquet(f"{path}/data-dead")
+    spark.range(100).write.parquet(f"{path}/stored_in=dead")
     with open(f"{path}/_versions/.half", "w") as half:
-        half.write('{"data-de')
+        half.write('{"stored_in=de')
     assert _ids(read_stored(spark, path)) == [0, 1, 2]
     with pytest.raises(RuntimeError), NewFolder(spark, path) as new:
         spark.range(9).write.parquet(new.path)
         raise RuntimeError
     assert _ids(read_stored(spark, path)) == [0, 1, 2] and not os.path.exists(new.path)
-    assert [os.path.basename(p) for p in unused_folders(spark, path)] == ["data-dead"]
+    assert [os.path.basename(p) for p in unused_folders(spark, path)] == ["stored_in=dead"]
 
 
 def test_parts_are_replaced_together_and_alone(spark, scratch):

@@ -10,6 +10,7 @@ from fareweather.streaming import (
     read_ingested,
     read_quarantine,
     read_sink_appended,
+    read_streamed_trips,
     read_trip_weather_hours,
     run_trip_stream,
     run_trip_weather_hours,
@@ -45,7 +46,7 @@ def test_trip_stream_equals_batch_load_across_restarts(spark, sf0001, scratch):
     run_trip_stream(spark, src, out, ck)
     run_trip_stream(spark, src, out, ck)
     expected = fact_trips(raw)
-    assert _rows(spark.read.parquet(out)) == _rows(expected)
+    assert _rows(read_streamed_trips(spark, out)) == _rows(expected)
 
 
 def test_weather_ingest_keeps_first_landed_across_runs(spark, scratch):

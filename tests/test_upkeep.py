@@ -11,7 +11,7 @@ from fareweather.operators.analyses import top_pickup_zones
 from fareweather.operators.weather import normalise_inferred, parse_landing, weather_versions
 from fareweather.plans import queries as q
 from fareweather.sources import append_new_keys, read_stored, read_trips, replace_table
-from fareweather.streaming import grown_dimension, read_ingested, read_sink_appended, run_trip_stream, run_weather_ingest, run_weather_sink
+from fareweather.streaming import grown_dimension, read_ingested, read_sink_appended, read_streamed_trips, run_trip_stream, run_weather_ingest, run_weather_sink
 from tests.builders import landing
 
 T0 = 1675443600  # 2023-02-03 17:00:00 UTC
@@ -33,10 +33,10 @@ def test_streams_read_files_dated_long_before_those_already_read(spark, sf0001,
     trips = q.raw_trips(spark, sf0001).limit(100)
     _land(trips, f"{scratch}/trips")
     run_trip_stream(spark, f"{scratch}/trips", f"{scratch}/fact", f"{scratch}/ck1")
-    first = spark.read.parquet(f"{scratch}/fact").count()
+    first = read_streamed_trips(spark, f"{scratch}/fact").count()
     _land(trips, f"{scratch}/trips", days_back=30)
     run_trip_stream(spark, f"{scratch}/trips", f"{scratch}/fact", f"{scratch}/ck1")
-    assert spark.read.parquet(f"{scratch}/fact").count() == 2 * first > 0
+    assert read_streamed_trips(spark, f"{scratch}/fact").count() == 2 * first > 0
 
     src, dim = f"{scratch}/landing", q.loaded_weather(spark, sf0001).limit(0)
     for days, dt in ((0, T0), (30, T0 + 3600)):
@@ -81,7 +81,7 @@ def test_appending_to_a_table_without_the_key_is_an_error(spark, scratch):
     assert spark.read.parquet(f"{scratch}/t").count() == 3
 
 
-@pytest.mark.parametrize("body", [_body(T0) + _body(T0), _body(T0) + " oops", _body(T0)[:-1], _body(9 * 10**18), "[1]", "", "{}"])
+@pytest.mark.parametrize("body", [_body(T0) + ',"x":2', _body(T0) + ",1]", _body(T0) + "," + _body(T0), _body(T0) + "}", _body(T0) + _body(T0), _body(T0) + " oops", _body(T0)[:-1], _body(9 * 10**18), "[1]", "", "{}"])
 def test_bodies_that_are_not_one_object_with_a_time_are_set_aside(spark, body):
     got = parse_landing(landing(spark, [("k", datetime(2024, 4, 1), 1, body)])).first()
     assert not got["_loadable"] and got["reason"]
