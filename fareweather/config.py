@@ -24,7 +24,8 @@ class SampleRules:
     Trips with pickup in ``[window_start, window_end)`` are split into (hour, weekday)
     strata; each stratum is cut into ``tiles`` tiles in pickup order and the first ``keep``
     tiles are kept. ``bin_seconds`` is the width of the pickup-time histogram used to find
-    each stratum's cut without sorting whole strata.
+    each stratum's cut without sorting whole strata. ``refined`` finds the cut step by step
+    instead, for inputs where a single minute may hold millions of trips; it gives the same rows.
     """
 
     window_start: str | None = "2022-01-01 00:00:00"
@@ -33,6 +34,7 @@ class SampleRules:
     keep: int = 3
     bin_seconds: int = 60
     enabled: bool = True
+    refined: bool = False
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareweather.config import CustomerRules, SampleRules
 from fareweather.functions import customer_category, round_money, stable
-from fareweather.operators.sampling import earliest_per_stratum, pickup_date_window, window_bin_bound
+from fareweather.operators.sampling import earliest_per_stratum, earliest_per_stratum_refined, pickup_date_window, window_bin_bound
 from fareweather.schemas import ENRICHED_COLUMNS
 
 UNKNOWN_CATEGORY = "Unknown"
@@ -55,6 +55,8 @@ def sample_trips(fact: DataFrame, rules: SampleRules = SampleRules()) -> DataFra
     windowed = pickup_date_window(fact, rules.window_start, rules.window_end)
     if not rules.enabled:
         return windowed
+    if rules.refined:
+        return earliest_per_stratum_refined(windowed, tiles=rules.tiles, keep=rules.keep)
     return earliest_per_stratum(
         windowed,
         tiles=rules.tiles,

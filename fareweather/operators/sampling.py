@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -137,3 +138,75 @@ def window_bin_bound(start: str | None, end: str | None, bin_seconds: int) -> in
     # A bin that straddles an hour boundary can fall in two strata.
     return 2 * (int(span.total_seconds() // bin_seconds) + 2)
 
+
+
+# A group of at most this many rows may be ranked in one task.
+RANKED_AT_ONCE = 100_000
+
+
+def _splits(column: str, df: DataFrame) -> Column:
+    """Values that part the rows of a group: about a hundred quantiles, or both ends of a text column."""
+    if df.schema[column].dataType.typeName() == "string":
+        return F.array(F.min(column), F.max(column))
+    return F.percentile_approx(column, [i / 100 for i in range(1, 100)], 1000)
+
+
+def _bucket(value: Column, splits: Column) -> Column:
+    """Order-preserving bucket of ``value``: at one of the ``splits`` or between them; NULL comes first.
+
+    Each split has a bucket for itself, so a value held by very many rows ends up alone.
+    """
+    below = F.size(F.filter(splits, lambda s: s < value))
+    return F.when(value.isNull(), -1).otherwise(2 * below + F.array_contains(splits, value).cast("int"))
+
+
+def earliest_per_stratum_refined(
+    trips: DataFrame,
+    tiles: int = 1000,
+    keep: int = 3,
+    strata: Sequence[str] = STRATA,
+    order: Sequence[str] = SAMPLE_ORDER,
+    at_once: int = RANKED_AT_ONCE,
+) -> DataFrame:
+    """The rows of ``earliest_per_stratum``, however many trips share a minute.
+
+    Each stratum's cut is narrowed down step by step. Quantiles of a sort column split the rows
+    that are still undecided into buckets; those before the cut's bucket are kept, those behind
+    it dropped. Rows that tie go on to the next column. Once no stratum has more than
+    ``at_once`` undecided rows, these are ranked. Rows equal in all sort columns are alike, so
+    their copies are counted out instead.
+
+    The steps run when this is called. They store only undecided rows and one row per stratum
+    and bucket in the checkpoint folder.
+    """
+    names = [f"_stratum{i}" for i in range(len(strata))]
+    # NULL strata are strata like any other.
+    same = {n: F.coalesce(F.concat(F.lit("="), F.col(k).cast("string")), F.lit("")) for n, k in zip(names, strata, strict=True)}
+    rest, columns, kept = trips.withColumns(same), list(order), []
+    left = stratum_quota(F.count(F.lit(1)), tiles, keep)
+    while columns:
+        column = columns[0]
+        found = rest.groupBy(*names).agg(left.alias("_left"), _splits(column, trips).alias("_splits")).checkpoint()
+        placed = rest.drop("_left").join(F.broadcast(found), names)
+        placed = placed.withColumn("_at", _bucket(F.col(column), F.col("_splits")))
+        counts = placed.groupBy(*names, "_at", "_left").agg(F.count(F.lit(1)).alias("_n"), F.count_distinct(column).alias("_values"))
+        before = F.sum("_n").over(Window.partitionBy(*names).orderBy("_at")) - F.col("_n")
+        cut = counts.withColumn("_before", before).filter("_before < _left")
+        cut = cut.withColumn("_whole", F.col("_before") + F.col("_n") <= F.col("_left")).drop("_left").checkpoint()
+        reached = placed.join(F.broadcast(cut), [*names, "_at"])
+        kept.append(reached.filter("_whole").select(*trips.columns))
+        largest, values = cut.filter("NOT _whole").agg(F.max("_n"), F.max("_values")).first()
+        if largest is None:
+            return reduce(DataFrame.unionAll, kept)
+        rest = reached.filter("NOT _whole").withColumn("_left", F.col("_left") - F.col("_before"))
+        rest = rest.select(*trips.columns, *names, "_left").checkpoint()
+        if largest <= at_once:
+            ranked = Window.partitionBy(*names).orderBy(*[F.col(c).asc_nulls_first() for c in columns])
+            last = rest.withColumn("_rank", F.row_number().over(ranked)).filter("_rank <= _left")
+            return reduce(DataFrame.unionAll, [*kept, last.select(*trips.columns)])
+        left = F.max("_left")
+        if values <= 1:  # the undecided rows of every stratum tie
+            columns = columns[1:]
+    alike = rest.groupBy(*names).agg(F.max("_left").alias("_left"), *[F.first(c).alias(c) for c in trips.columns])
+    copies = alike.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_left"))).select(*trips.columns)
+    return reduce(DataFrame.unionAll, [*kept, copies])

@@ -7,8 +7,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fareweather.operators.sampling import SAMPLE_ORDER, bernoulli_sample, earliest_per_stratum
+from fareweather.operators.sampling import SAMPLE_ORDER, bernoulli_sample, earliest_per_stratum, earliest_per_stratum_refined
+from fareweather.operators.trips import fact_trips
 from fareweather.schemas import FACT_SCHEMA
+from fareweather.sources import read_trips
 from tests.builders import trips
 
 
@@ -125,3 +127,19 @@ def test_bernoulli_sample_decides_rows_with_moved_nulls_separately(spark):
     # decided together, none would.
     singles = sum(1 for v in by_fare.values() if v == 1)
     assert 60 < singles < 340
+
+
+def test_refined_cut_equals_ntile_when_one_minute_holds_everything(spark):
+    df = _fact_rows(spark, [700, 7, 1, 90]).withColumn("pickup_day_of_week", F.when(F.col("pickup_day_of_week") < 4, F.col("pickup_day_of_week")))
+    busy = df.withColumn("pickup_datetime", F.lit(datetime(2022, 1, 3, 8)))  # all in one minute, with many ties
+    for rows in (df, busy):
+        for tiles, keep, at_once in [(10, 3, 1), (1000, 3, 5), (2, 1, 20), (4, 4, 1), (7, 0, 1)]:
+            got = earliest_per_stratum_refined(rows, tiles=tiles, keep=keep, at_once=at_once)
+            assert _multiset(got) == _multiset(_ntile_direct(rows, tiles, keep)), (tiles, keep, at_once)
+    assert earliest_per_stratum_refined(df.limit(0)).count() == 0
+
+
+def test_refined_cut_on_stored_trips(spark, sf0001):
+    fact = fact_trips(read_trips(spark, f"{sf0001}/yellow_trips.parquet")).checkpoint()
+    got = earliest_per_stratum_refined(fact, tiles=50, keep=7, at_once=2)
+    assert _multiset(got) == _multiset(_ntile_direct(fact, 50, 7))
