@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareweather.config import FULL_DATA_CUSTOMER_RULES, CustomerRules, SampleRules, TripRules, WeatherRules
-from fareweather.operators import analyses, forecast, marts, quality, sampling, weather
+from fareweather.operators import analyses, checks, forecast, marts, quality, sampling, uncertainty, weather, weather_effects
 from fareweather.operators.trips import fact_trips
 from fareweather.plans import jobs
 from fareweather.schemas import LOADED_WEATHER_SCHEMA
@@ -22,7 +22,9 @@ from fareweather.streaming import (
     read_ingested,
     read_sink_appended,
     read_streamed_trips,
+    read_trip_cube,
     read_trip_weather_hours,
+    run_trip_cube,
     run_trip_stream,
     run_trip_weather_hours,
     run_weather_ingest,
@@ -406,3 +408,49 @@ def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly trips per pickup zone in the last quarter of 2023, forecast from the months before."""
     return forecast.zone_demand_forecast(fact(spark, tables_dir), dim(spark, tables_dir))
+
+
+def trip_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip figures for every combination of month, weekday, hour, distance and weather, with all subtotals."""
+    out = work_dir(spark, "cube")
+    seen = materialize_table(dim(spark, tables_dir), f"{out}/weather")
+    run_trip_cube(spark, _stream_source(tables_dir, TRIPS), seen, f"{out}/cube", f"{out}/checkpoint")
+    return read_trip_cube(spark, f"{out}/cube")
+
+
+def warehouse_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data tests on the fact table, the loaded dimension, the enriched table and both marts.
+
+    The tests run at once and log a warning for each that fails.
+    """
+    all_trips, loaded = fact(spark, tables_dir), loaded_weather(spark, tables_dir)
+    built = jobs.build_warehouse(windowed_fact(spark, tables_dir), loaded, work_dir(spark, "checks"))
+    return checks.warn_on_failures(checks.warehouse_checks({"fact_taxi_trips": all_trips, "dim_weather": loaded, **built}))
+
+
+def weather_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every gap in the hourly weather of 2022-2023, with the trips it leaves without weather."""
+    return weather_effects.weather_outages(weather_docs(spark, tables_dir), fact(spark, tables_dir))
+
+
+def trip_weather_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid trip with the latest weather reading known at its pickup."""
+    return weather_effects.trip_weather_latest(fact(spark, tables_dir), dim(spark, tables_dir))
+
+
+def weather_effect_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand and duration per weather category against clear weather at equal weekday and hour."""
+    return weather_effects.weather_effect_adjusted(fact(spark, tables_dir), dim(spark, tables_dir))
+
+
+def duration_quantiles_by_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile duration for every span of months of 2022-2023."""
+    first, last = "2022-01-01", "2023-12-01"
+    stored = f"{work_dir(spark, 'sketches')}/durations"
+    sketches = materialize_table(uncertainty.monthly_duration_sketches(fact(spark, tables_dir), first, last), stored)
+    return uncertainty.duration_quantiles_by_span(sketches, first, last)
+
+
+def tip_difference_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean tip percentage per distance bucket and its lead over short trips, with 95 percent intervals."""
+    return uncertainty.tip_difference_intervals(fact(spark, tables_dir))

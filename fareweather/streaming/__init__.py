@@ -6,6 +6,7 @@ a file. Every micro-batch is a part of the stored table and replaces itself on a
 a repeated batch adds nothing.
 """
 
+from fareweather.streaming.cube import read_trip_cube, run_trip_cube, start_trip_cube
 from fareweather.streaming.hours import read_trip_weather_hours, run_trip_weather_hours, start_trip_hours
 from fareweather.streaming.trips import read_streamed_trips, run_trip_stream, start_trip_stream
 from fareweather.streaming.weather import (
@@ -26,12 +27,15 @@ __all__ = [
     "read_quarantine",
     "read_sink_appended",
     "read_streamed_trips",
+    "read_trip_cube",
     "read_trip_weather_hours",
+    "run_trip_cube",
     "run_trip_stream",
     "run_trip_weather_hours",
     "run_weather_ingest",
     "run_weather_sink",
     "start_weather_dedup_watermarked",
+    "start_trip_cube",
     "start_trip_hours",
     "start_trip_stream",
     "start_weather_ingest",

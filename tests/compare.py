@@ -29,7 +29,7 @@ def _norm(x):
     if isinstance(x, (int, float, decimal.Decimal, np.integer, np.floating)):
         f = float(x)
         return None if math.isnan(f) else f
-    if isinstance(x, (pd.Timestamp, dt.datetime)):
+    if isinstance(x, (pd.Timestamp, dt.date)):
         return pd.Timestamp(x).isoformat()
     return x
 
