@@ -113,13 +113,13 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each page's address is allowed, by rule or by the words in it.
+    """Whether each page's address is allowed, by rule or by words that go along with the rules' verdicts.
 
-    Words are learned from the pages' own text, tags removed.
+    Words are counted in the pages' own text, tags removed.
     """
     pages = _table(spark, tables_dir, "pages")
     texts = pages.select(F.regexp_replace("html", "<[^>]*>", " ").alias("text"))
-    judged = url_filter.judge(pages, URL_RULES, url_filter.learn_words(texts, "text"))
+    judged = url_filter.judge(pages, URL_RULES, url_filter.count_words(texts, "text"))
     return judged.withColumnRenamed("id", "page_id")
 
 

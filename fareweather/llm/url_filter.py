@@ -2,31 +2,25 @@
 
 Host names often run words together. A unigram Viterbi search splits them into the most
 likely words, and multinomial naive Bayes scores these together with the words of the path.
-Its examples come from the addresses themselves: a host that holds a word of an unwanted
-trade is an example to block, any other one to allow; so further words that go along with
-those trades gain weight, and a single suspicious word can be outweighed. Both classes count as
-equally likely beforehand.
+It learns from the addresses that a rule decides, so that the rules' verdicts carry over to
+addresses alike. Words are counted over whole texts, and every counted word can be part of a
+name: the pieces of all distinct names are looked up in the counts by a join.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Words that mark hosts of unwanted trades.
-UNWANTED = (
-    "casino", "poker", "bet", "bets", "betting", "jackpot", "pills", "pharmacy", "viagra", "porn", "xxx", "sex",
-    "escort", "spam", "ads", "adserver", "warez", "torrent", "payday",
-)
+# A label of a host name has at most 63 characters; a longer run of letters is read in sections of that size.
+LABEL = r"\p{L}{1,63}"
 
 
 @dataclass(frozen=True)
@@ -44,13 +38,18 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlRules:
-    """Size of the word list, longest word in it, buckets of the naive Bayes counts, smoothing."""
+    """Buckets of the naive Bayes counts, and what is added to each count."""
 
-    vocabulary: int = 50_000
-    longest: int = 20
     buckets: int = 1 << 16
-    smoothing: float = 0.01
-    unwanted: tuple[str, ...] = field(default=UNWANTED)
+    smoothing: float = 0.5
+
+
+@dataclass(frozen=True)
+class WordOdds:
+    """Log odds of ``block`` against ``allow``: of any address beforehand, and of each bucket of words."""
+
+    prior: float
+    weights: np.ndarray
 
 
 def host_of(url: str | Column) -> Column:
@@ -78,31 +77,20 @@ def rule_for(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.array_max(F.array(none, *fits))
 
 
-def learn_words(texts: DataFrame, text_col: str, rules: UrlRules = UrlRules()) -> dict[str, float]:
-    """Log probability of the most frequent words of a-z in ``texts``, counted over all of them."""
-    words = F.explode(F.split(F.lower(F.coalesce(F.col(text_col).cast("string"), F.lit(""))), "[^a-z]+"))
-    counted = (
-        texts.select(words.alias("word"))
-        .filter(F.length("word").between(1, rules.longest))
-        .groupBy("word")
-        .agg(F.count("*").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(rules.vocabulary)
-        .checkpoint()  # so that the driver gets the final list, not one from every partition
-        .toPandas()
-    )
-    total = max(float(counted["n"].sum()), 1.0)
-    return {w: math.log(n / total) for w, n in zip(counted["word"], counted["n"], strict=True)}
+def count_words(texts: DataFrame, text_col: str) -> DataFrame:
+    """One row (word, n) per distinct word, a run of letters in lower case, of all ``texts``."""
+    words = F.explode(F.split(F.lower(F.coalesce(F.col(text_col).cast("string"), F.lit(""))), r"\P{L}+"))
+    return texts.select(words.alias("word")).filter("word <> ''").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
 
+def split_name(name: str, words: dict[str, float], unknown: float) -> list[str]:
+    """The most likely words whose concatenation is ``name``.
 
-def split_name(name: str, words: dict[str, float], longest: int = 20) -> list[str]:
-    """The most likely words whose concatenation is ``name``; unknown words cost more the longer they are."""
-    unknown = min(words.values(), default=0.0)
+    ``words`` holds log probabilities. Any other piece costs ``unknown`` and 2.5 more for each letter.
+    """
     best, back = [0.0], [0]
     for end in range(1, len(name) + 1):
-        score, start = max(
-            (best[s] + words.get(name[s:end], unknown - 2.5 * (end - s)), s) for s in range(max(0, end - longest), end)
-        )
+        score, start = max((best[s] + words.get(name[s:end], unknown - 2.5 * (end - s)), s) for s in range(end))
         best.append(score)
         back.append(start)
     out, end = [], len(name)
@@ -112,56 +100,107 @@ def split_name(name: str, words: dict[str, float], longest: int = 20) -> list[st
     return out[::-1]
 
 
-def _buckets(host: str, path: str, words: dict[str, float], rules: UrlRules, seen: dict) -> tuple[list[int], bool]:
-    """Buckets of an address's words, and whether its host has an unwanted one."""
-    if host not in seen:
-        if len(seen) > 50_000:
-            seen.clear()
-        names = [w for part in re.findall("[a-z]+", host) for w in split_name(part, words, rules.longest)]
-        seen[host] = [xxh64_intdigest(f"h:{w}") % rules.buckets for w in names], not set(rules.unwanted).isdisjoint(names)
-    of_host, unwanted = seen[host]
-    parts = re.findall(r"[^\W\d_]+", path.lower())
-    return of_host + [xxh64_intdigest(f"p:{w}") % rules.buckets for w in parts], unwanted
+def split_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """One row (name, words) per row of ``names``, whose names are distinct and have 1 to 63 letters.
 
+    A name meets each of its pieces once, so even a piece that occurs in every name is a small
+    share of the rows to join.
+    """
+    word_counts = word_counts.checkpoint()
+    total = word_counts.agg(F.sum("n")).first()[0] or 1
+
+    def pieces(name: Column) -> Column:
+        size = F.length(name)
+        return F.flatten(
+            F.transform(
+                F.sequence(F.lit(1), size),
+                lambda start: F.transform(F.sequence(F.lit(1), size - start + 1), lambda n: F.substring(name, start, n)),
+            )
+        )
 
-def judge(pages: DataFrame, rules: list[Rule], words: dict[str, float], id_col: str = "page_id", url_col: str = "url",
-          settings: UrlRules = UrlRules()) -> DataFrame:
-    """One row (id, host, path, rule, verdict, block_score) per page.
+    found = (
+        names.select("name", F.explode(F.array_distinct(pieces(F.col("name")))).alias("word"))
+        .join(word_counts, "word")
+        .groupBy("name")
+        .agg(F.collect_list(F.struct("word", "n")).alias("known"))
+    )
 
-    The longest fitting rule decides; without one the verdict is ``block`` if the words make
-    that likelier than ``allow``. NULL addresses and those without ``://`` have an empty host
-    and path and are judged like any other. Repeated rows stay repeated.
-    """
-    known = {**words, **{w: max(words.get(w, -99.0), -12.0) for w in settings.unwanted}}
-    parsed = pages.select(F.col(id_col).alias("id"), host_of(url_col).alias("host"), path_of(url_col).alias("path"))
+    def split(names: pa.Array, known: pa.Array) -> pa.Array:
+        pairs = zip(names.to_pylist(), known.to_pylist(), strict=True)
+        return pa.array(
+            [split_name(n, {w["word"]: math.log(w["n"] / total) for w in k or ()}, -math.log(total)) for n, k in pairs],
+            pa.list_(pa.string()),
+        )
+
+    return names.join(found, "name", "left").select("name", F.arrow_udf(split, "array<string>")("name", "known").alias("words"))
 
-    def examples(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        seen: dict = {}
-        found = [_buckets(h, p, known, settings, seen) for h, p in zip(hosts.to_pylist(), paths.to_pylist(), strict=True)]
-        kind = pa.struct([("buckets", pa.list_(pa.int32())), ("unwanted", pa.bool_())])
-        return pa.array([{"buckets": b, "unwanted": u} for b, u in found], kind)
 
-    split = F.arrow_udf(examples, "struct<buckets:array<int>,unwanted:boolean>")("host", "path")
-    by_class = (
-        parsed.select(split.alias("s"))
-        .select("s.unwanted", F.explode("s.buckets").alias("bucket"))
+def words_of_hosts(hosts: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """One row (host, host_words) per distinct host with a letter; the words are in no order."""
+    names = F.explode(F.regexp_extract_all(F.lower("host"), F.lit(LABEL), F.lit(0))).alias("name")
+    named = hosts.select("host").distinct().select("host", names)
+    words = split_names(named.select("name").distinct(), word_counts)
+    return named.join(words, "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("host_words"))
+
+
+def with_buckets(addresses: DataFrame, host_words: DataFrame, settings: UrlRules = UrlRules()) -> DataFrame:
+    """``addresses`` (host, path and more) with the buckets of their words; a word in a host is not the same as in a path."""
+
+    def hashed(words: Column, place: str) -> Column:
+        return F.transform(words, lambda w: F.pmod(F.xxhash64(F.lit(place), w), F.lit(settings.buckets)).cast("int"))
+
+    of_host = F.coalesce("host_words", F.array().cast("array<string>"))
+    of_path = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}+"), F.lit(0))
+    buckets = F.concat(hashed(of_host, "host"), hashed(of_path, "path")).alias("buckets")
+    return addresses.join(host_words, "host", "left").select(*addresses.columns, buckets)
+
+
+def learn(examples: DataFrame, settings: UrlRules = UrlRules()) -> WordOdds:
+    """Word odds from examples (buckets, blocked); without any, nothing speaks for or against an address."""
+    counted = (  # a row for each bucket at most, and one, with NULL, that counts the addresses
+        examples.select("blocked", F.explode(F.concat(F.array(F.lit(None).cast("int")), "buckets")).alias("bucket"))
         .groupBy("bucket")
-        .agg(F.count_if("unwanted").alias("block"), F.count_if(~F.col("unwanted")).alias("allow"))
+        .agg(F.count_if("blocked").alias("block"), F.count_if(~F.col("blocked")).alias("allow"))
         .toPandas()
     )
-    counts = np.zeros((2, settings.buckets))
-    counts[:, by_class["bucket"]] = by_class[["block", "allow"]].to_numpy().T
-    share = (counts + settings.smoothing) / (counts.sum(1, keepdims=True) + settings.smoothing * settings.buckets)
-    weight = np.log(share[0] / share[1])
-
-    def block_score(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        seen: dict = {}
-        pairs = zip(hosts.to_pylist(), paths.to_pylist(), strict=True)
-        odds = [weight[_buckets(h, p, known, settings, seen)[0]].sum() for h, p in pairs]
-        return pa.array(1 / (1 + np.exp(-np.clip(np.array(odds, float), -30, 30))))
-
-    scored = parsed.withColumn("block_score", F.arrow_udf(block_score, "double")("host", "path"))
-    scored = scored.withColumn("fits", rule_for(F.col("host"), F.col("path"), rules))
+    addresses, words = counted[counted["bucket"].isna()], counted[counted["bucket"].notna()]
+    weights = np.zeros(settings.buckets)
+    if addresses.empty:
+        return WordOdds(0.0, weights)
+    counts = words[["block", "allow"]].to_numpy(float) + settings.smoothing
+    log_share = np.log(counts / counts.sum(0))
+    weights[words["bucket"].to_numpy(int)] = log_share[:, 0] - log_share[:, 1]
+    blocked, allowed = addresses[["block", "allow"]].to_numpy(float)[0] + settings.smoothing
+    return WordOdds(math.log(blocked / allowed), weights)
+
+
+def block_score(odds: WordOdds, buckets: str | Column) -> Column:
+    """Probability, from 0 to 1, that an address with these words is one to block."""
+
+    def score(buckets: pa.Array) -> pa.Array:
+        sizes = np.asarray(buckets.value_lengths())
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        total = odds.prior + np.bincount(rows, odds.weights[np.asarray(buckets.flatten())], len(sizes))
+        return pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+
+    return F.arrow_udf(score, "double")(buckets)
+
+
+def judge(pages: DataFrame, rules: list[Rule], word_counts: DataFrame, id_col: str = "page_id", url_col: str = "url",
+          settings: UrlRules = UrlRules()) -> DataFrame:
+    """One row (id, host, path, rule, verdict, block_score) per page.
+
+    The longest fitting rule decides; without one the verdict is ``block`` if the words make
+    that likelier than ``allow``, as learned from the pages that a rule decides. NULL addresses
+    and those without ``://`` have an empty host and path and are judged like any other, very
+    long ones whole. Repeated rows stay repeated, an empty table gives an empty result, and
+    further columns are ignored. ``word_counts`` are those of ``count_words``.
+    """
+    parsed = pages.select(F.col(id_col).alias("id"), host_of(url_col).alias("host"), path_of(url_col).alias("path"))
+    parsed = parsed.withColumn("fits", rule_for(F.col("host"), F.col("path"), rules))
+    read = with_buckets(parsed, words_of_hosts(parsed, word_counts).checkpoint(), settings)
+    odds = learn(read.filter("fits IS NOT NULL").select("buckets", (F.col("fits.verdict") == "block").alias("blocked")), settings)
+    scored = read.withColumn("block_score", block_score(odds, "buckets"))
     guess = F.when(F.col("block_score") > 0.5, "block").otherwise("allow")
     return scored.select(
         "id", "host", "path", F.col("fits.rule").alias("rule"), F.coalesce("fits.verdict", guess).alias("verdict"), "block_score"

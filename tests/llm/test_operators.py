@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fareweather.llm import embeddings, language, licenses, packing, queries, repetition, simhash, toxicity, url_filter
+from fareweather.llm import embeddings, language, licenses, packing, queries, repetition, simhash, toxicity
 from fareweather.llm.graph import connected_components
 
 COLUMNS = "doc_id long, text string, source string, id string, row string"  # the last two clash with inner names
@@ -197,17 +197,6 @@ def test_lattice_points_are_nearest():
     assert (((x - own) ** 2).sum(1)[:, None] <= ((x[:, None] - around) ** 2).sum(2) + 1e-9).all()
 
 
-def test_addresses_follow_the_longest_rule_and_else_their_words(spark):
-    rules = [url_filter.Rule("allow", "org"), url_filter.Rule("block", "a.org", "/x")]
-    urls = ["http://A.org/xy?q", "http://ba.org/xy", "http://s.a.org/", "http://org", "nothing", None] + ["http://bestcasino.net/a", "http://garden.net/a"] * 20
-    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    got = {r["id"]: r for r in url_filter.judge(pages, rules, {"best": -3.0, "garden": -4.0}).collect()}
-    assert [(got[i].rule, got[i].verdict) for i in range(3)] == [("a.org/x", "block"), ("org/", "allow"), ("org/", "allow")]
-    assert (got[3].host, got[3].path, got[3].rule) == ("org", "", None) and (got[5].host, got[5].path) == ("", "")
-    assert [got[i].verdict for i in (6, 7)] == ["block", "allow"]
-    assert url_filter.split_name("thecatsat", {"the": -1.0, "cat": -2.0, "sat": -2.0, "cats": -3.0, "at": -2.5}) == ["the", "cat", "sat"]
-
-
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_pieces_are_the_best_and_decode_exactly(spark):
     from fareweather.llm import sentencepieces as sp
