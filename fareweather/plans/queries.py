@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareweather.config import FULL_DATA_CUSTOMER_RULES, CustomerRules, SampleRules, TripRules, WeatherRules
-from fareweather.operators import analyses, checks, forecast, marts, quality, sampling, uncertainty, weather, weather_effects
+from fareweather.operators import analyses, checks, durations, forecast, marts, quality, sampling, uncertainty, weather, weather_effects
 from fareweather.operators.trips import fact_trips
 from fareweather.plans import jobs
 from fareweather.schemas import LOADED_WEATHER_SCHEMA
@@ -410,6 +410,23 @@ def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.zone_demand_forecast(fact(spark, tables_dir), dim(spark, tables_dir))
 
 
+def trip_duration_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duration of each trip of the last quarter of 2023 as estimated at its pickup, learned from the months before.
+
+    What was learned is stored first and then read back, as a later run would do.
+    """
+
+    def trips(start: str, end: str) -> DataFrame:
+        raw = sampling.pickup_date_window(raw_trips(spark, tables_dir), start, end, column="tpep_pickup_datetime")
+        return fact_trips(raw, TripRules())
+
+    out = work_dir(spark, "durations")
+    seen = materialize_table(dim(spark, tables_dir), f"{out}/weather")
+    learned = durations.learn_durations(trips("2022-01-01 00:00:00", "2023-10-01 00:00:00"), seen)
+    factors = materialize_table(learned, f"{out}/factors")
+    return durations.estimate_durations(trips("2023-10-01 00:00:00", "2024-01-01 00:00:00"), seen, factors)
+
+
 def trip_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip figures for every combination of month, weekday, hour, distance and weather, with all subtotals."""
     out = work_dir(spark, "cube")
