@@ -125,7 +125,8 @@ def measure(texts: list[bytes], rules: RepetitionRules) -> np.ndarray:
         ends.append(len(found) + 1)
     # A word of one text never equals that of another, and each text ends with a mark of its own.
     joined = np.concatenate([np.append(w + i * (len(numbers) + 1), (i + 1) * (len(numbers) + 1) - 1) for i, w in enumerate(words)])
-    repeats = longest_repeats(joined)
+    shortest = max(1, min(rules.window, rules.min_repeat))
+    repeats = longest_repeats(joined, 1 << (shortest.bit_length() - 1))
     starts = np.cumsum([0, *ends[:-1]])
     out[:, 4] = np.add.reduceat(_covered(repeats >= rules.window, rules.window), starts)
     out[:, 5] = np.add.reduceat(_covered(repeats >= rules.min_repeat, rules.min_repeat), starts)

@@ -51,10 +51,10 @@ class Pieces:
 
 
 class Encoder:
-    """Finds the pieces of words; remembers those of up to ``room`` words."""
+    """Finds the pieces of words; remembers them until they take about ``room`` bytes."""
 
-    def __init__(self, pieces: Pieces, room: int = 500_000):
-        self.pieces, self.room = pieces, room
+    def __init__(self, pieces: Pieces, room: int = 150_000_000):
+        self.pieces, self.room, self.held = pieces, room, 0
         self.known: dict[str, tuple[int, ...]] = {}
         self.unknown = min(pieces.scores) - UNKNOWN_COST
         self.trie: dict = {}
@@ -96,13 +96,15 @@ class Encoder:
                     ids.extend(byte_ids[b] for b in reversed(word[start:end].encode("utf-8", "replace")))
                 end = start
             self.known[word] = tuple(reversed(ids))
+            self.held += 250 + 4 * len(word) + 8 * len(ids)  # objects, characters, references to ids
             before = word
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Ids of each text; None stays None and the empty text has no ids."""
         split = [MARKED_WORD.findall(" " + t) if t else [] for t in texts]
-        if len(self.known) > self.room:
+        if self.held > self.room:
             self.known.clear()
+            self.held = 0
         self.learn(set(chain.from_iterable(split)) - self.known.keys())
         get = self.known.__getitem__
         return [

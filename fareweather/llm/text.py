@@ -28,15 +28,17 @@ def plain_words(text: bytes) -> list[bytes]:
 
 
 class WordHashes(dict):
-    """XXH64 of each word, remembered for up to ``room`` words."""
+    """XXH64 of each word, remembered until the words take about ``room`` bytes."""
 
-    def __init__(self, room: int = 400_000):
+    def __init__(self, room: int = 80_000_000):
         super().__init__()
-        self.room = room
+        self.room, self.held = room, 0
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.room:
+        if self.held >= self.room:
             self.clear()
+            self.held = 0
+        self.held += len(word) + 200  # with the objects around the word and its hash
         value = self[word] = xxh64_intdigest(word)
         return value
 

@@ -104,9 +104,9 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [
-            (r["label"], np.append(np.asarray(r["features"], np.int64), rules.buckets))
+            (label, np.append(found.values.to_numpy(), np.int32(rules.buckets)))
             for b in batches
-            for r in b.to_pylist()
+            for label, found in zip(b.column("label").to_pylist(), b.column("features"), strict=True)
         ]
         model, rng = Ftrl(rules), np.random.default_rng(1)
         for _ in range(rules.epochs):
