@@ -1,13 +1,15 @@
 """Data-quality reports: stage counts, validation reasons, repeats, coverage and audits.
 
-Each report is one or two aggregates over its input; nothing is collected to the driver
-except the single summary row that ``warn_on_missing_hours`` logs.
+Each report is one or two aggregates over its input; no rows are collected to the
+driver except the summary row that ``warn_on_missing_hours`` logs and the row counts per hash
+by which ``count_copies`` deals out its work.
 """
 
 from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,24 +52,40 @@ def invalid_trip_reasons(raw: DataFrame, rules: TripRules = TripRules()) -> Data
     return agg.withColumn("share", share(F.col("trips"), total)).orderBy("reason")
 
 
+def count_copies(rows: DataFrame, task_rows: int = 250_000, crowded: int = 1_000_000) -> DataFrame:
+    """Each different row once (NULLs equal), with the number of its ``_copies``.
+
+    Rows are dealt out by a hash of their values and compared there, so that a task holds about
+    ``task_rows`` of them, however much it reads. A first pass counts the rows per hash: where
+    copies of one row would put over ``crowded`` more rows than usual into a task, the rows are
+    counted where they are read instead, and only their counts are moved.
+    """
+    buckets = 1 << 16
+    rows = rows.select("*", F.pmod(F.xxhash64(*rows.columns), F.lit(buckets)).cast("int").alias("_bucket"))
+    sizes = {r["_bucket"]: r["count"] for r in rows.groupBy("_bucket").count().collect()}
+    total = sum(sizes.values())
+    full = [b for b, n in sizes.items() if n > 2 * total / buckets + crowded]
+    is_full = F.col("_bucket").isin(full)
+    dealt = rows.filter(~is_full).repartition(total // task_rows + 1, "_bucket")
+    parts = [dealt, rows.filter(is_full)] if full else [dealt]
+    counts = [part.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")) for part in parts]
+    return reduce(DataFrame.unionAll, counts).drop("_bucket")
+
+
 def duplicate_trip_rows(raw: DataFrame, exact: bool = True) -> DataFrame:
     """Exactly repeated raw records per source file (all columns equal, NULLs equal).
 
-    Copies are first collapsed by a map-side partial count, so a record repeated
-    millions of times costs one row per task before the shuffle. With ``exact=False``
-    records are grouped by a 128-bit fingerprint (two independent 64-bit hashes of all
-    columns) instead of all their values, which shrinks the shuffle for wide records;
-    two different records of one file then merge only on a fingerprint collision, with
-    probability about n^2 / 2^129 for n records.
+    With ``exact=False`` records are compared by a 128-bit fingerprint (two independent
+    64-bit hashes of all columns) instead of all their values, which shrinks the shuffle for
+    wide records; two different records of one file then merge only on a fingerprint
+    collision, with probability about n^2 / 2^129 for n records.
     """
-    if exact:
-        keys = [F.col(c) for c in raw.columns]
-    else:
+    if not exact:
         # Hashes skip NULL values, so each column's NULL flag is hashed too: otherwise
         # (NULL, x) and (x, NULL) in two columns of one type would fingerprint alike.
         cols = [F.col(c) for c in raw.columns] + [F.col(c).isNull() for c in raw.columns]
-        keys = [F.col("source_file"), F.xxhash64(F.lit(1), *cols).alias("_h1"), F.xxhash64(F.lit(2), *cols).alias("_h2")]
-    copies = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+        raw = raw.select("source_file", F.xxhash64(F.lit(1), *cols).alias("_h1"), F.xxhash64(F.lit(2), *cols).alias("_h2"))
+    copies = count_copies(raw)
     return (
         copies.groupBy("source_file")
         .agg(

@@ -67,3 +67,20 @@ def test_fingerprint_tells_apart_nulls_in_different_columns(spark):
     raw = trips(spark, [{"congestion_surcharge": 2.5, "airport_fee": None}, {"congestion_surcharge": None, "airport_fee": 2.5}])
     row = duplicate_trip_rows(raw, exact=False).first()
     assert (row["rows"], row["distinct_rows"], row["repeat_groups"]) == (2, 2, 0)
+
+
+def test_copies_are_counted_where_equal_rows_meet(spark):
+    from fareweather.operators.quality import count_copies, duplicate_trip_rows
+    from tests.builders import trips
+
+    raw = trips(spark, [{"fare_amount": float(i % 40)} for i in range(100)])
+    plan = duplicate_trip_rows(raw)._jdf.queryExecution().executedPlan().toString()
+    as_read = plan[plan.rindex("Exchange") :]
+    assert "HashAggregate" not in as_read  # else a task holds every different row that it reads
+
+    values = [(None, 1.0), (1.0, None), (0.0, 2.0), (-0.0, 2.0), (float("nan"), 3.0), (float("nan"), 3.0)] + [(7.0, 7.0)] * 500
+    rows = spark.createDataFrame(values, "a double, b double").repartition(5)
+    expected = sorted(map(str, rows.groupBy("a", "b").count().collect()))
+    for crowded in (100, 1_000_000):
+        found = count_copies(rows, task_rows=50, crowded=crowded)
+        assert sorted(map(str, found.withColumnRenamed("_copies", "count").collect())) == expected
