@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.storagelevel import StorageLevel
 
-from fareweather.sources.snapshots import NewFolder, read_stored, table_version
+from fareweather.sources.snapshots import NewFolder, read_stored, table_version, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -35,10 +35,10 @@ def conform(
 
 
 def _write(df: DataFrame, path: str, mode: str, fmt: str, partition_by: list[str] | None) -> None:
-    writer = df.write.mode(mode).format(fmt)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+        write_partitioned(df, path, partition_by, fmt, mode)
+    else:
+        df.write.mode(mode).format(fmt).save(path)
 
 
 def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:

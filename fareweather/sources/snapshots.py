@@ -118,6 +118,24 @@ def read_stored(
     return load_parts(reader, path, found.parts)
 
 
+def write_partitioned(
+    df: DataFrame, path: str, columns: list[str], fmt: str = "parquet", mode: str = "errorifexists", open_files: int = 64
+) -> None:
+    """Write ``df`` with a folder for each value of ``columns``.
+
+    By default a Spark task first sorts all its rows by folder, so that it needs one open file at
+    a time. Here it keeps up to ``open_files`` open and writes rows as they come, which takes far
+    less memory; only the rows of further folders are sorted.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, open_files)
+    try:
+        df.write.mode(mode).partitionBy(*columns).format(fmt).save(path)
+    finally:
+        conf.set(setting, before)
+
+
 def replace_parts(df: DataFrame, path: str, part_col: str, names: DataFrame, fmt: str = "parquet") -> Version:
     """Replace the parts of a table that ``names`` lists by those of ``df``, all at once; other parts stay.
 
@@ -130,7 +148,7 @@ def replace_parts(df: DataFrame, path: str, part_col: str, names: DataFrame, fmt
     before = table_version(spark, path)
     keep = {k: v for k, v in (before.parts if before else {}).items() if k not in replaced}
     with NewFolder(spark, path) as new:
-        df.withColumn(PART, key).write.partitionBy(PART).format(fmt).save(new.path)
+        write_partitioned(df.withColumn(PART, key), new.path, [PART], fmt)
         files, to_path = _files(spark, new.path)
         found = [s.getPath().getName() for s in files.listStatus(to_path(new.path)) if s.isDirectory()]
         parts = {name.partition("=")[2]: name for name in found if name.startswith(f"{PART}=")}

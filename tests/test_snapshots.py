@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fareweather.sources import (
@@ -15,7 +16,7 @@ from fareweather.sources import (
     table_version,
     unused_folders,
 )
-from fareweather.sources.snapshots import NewFolder
+from fareweather.sources.snapshots import NewFolder, write_partitioned
 
 
 def _ids(df):
@@ -75,3 +76,23 @@ def test_a_table_may_lose_all_its_rows(spark, scratch):
     assert read_stored(spark, f"{scratch}/t").columns == ["id", "file"] and read_stored(spark, f"{scratch}/t").count() == 0
     replace_parts(rows, f"{scratch}/t", "file", rows)
     assert read_stored(spark, f"{scratch}/t").count() == 3
+
+
+def test_partitioned_writes_need_no_sort_of_all_rows(spark, scratch, monkeypatch):
+    setting, during, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+
+    def noted(writer, *args, **kwargs):
+        during.append(int(spark.conf.get(setting)))
+        return save(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    before = spark.conf.get(setting)
+    df = spark.range(0, 1000, 1, 3).selectExpr("id", "id % 7 AS part")
+    replace_parts(df, f"{scratch}/parts", "part", df.select("part"))
+    replace_table(df, f"{scratch}/table", partition_by=["part"])
+    assert len(during) == 2 and min(during) >= 7
+    write_partitioned(df, f"{scratch}/few", ["part"], open_files=2)  # more folders than open files
+    assert spark.conf.get(setting) == before
+    stored = [read_stored(spark, f"{scratch}/{name}") for name in ("parts", "table", "few")]
+    for rows in stored:
+        assert sorted(map(tuple, rows.select("id", "part").collect())) == [(i, i % 7) for i in range(1000)]
