@@ -14,12 +14,12 @@ weighted by the words they learned from. All documents are scored from start to
 from __future__ import annotations
 
 import heapq
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -46,9 +46,30 @@ class ModelRules:
     smoothing: float = 0.1
 
 
-def word_hash(word: bytes) -> int:
-    """63-bit hash of a word; its lowest bits depend on the last two bytes only."""
-    return (xxh64_intdigest(word) >> 1 & ~(ENDINGS - 1)) | xxh64_intdigest(word[-2:]) % ENDINGS
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """63-bit hashes of words, whose lowest bits depend on the last two bytes only; ``END`` for the empty word."""
+    last = [w[-2:] for w in words]
+    endings = {e: xxh64_intdigest(e) % ENDINGS for e in set(last)}
+    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words)) >> np.uint64(1)
+    hashes -= hashes % np.uint64(ENDINGS)
+    hashes += np.fromiter(map(endings.__getitem__, last), np.uint64, len(words))
+    return np.where(np.fromiter(map(len, words), np.int64, len(words)) == 0, END, hashes)
+
+
+def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many tokens each text has, the numbers of all tokens in order, and the hash of each number.
+
+    Tokens are the words, with A-Z lower-cased, and one end.
+    """
+    lower = pc.ascii_lower(pa.array(texts, pa.binary()).view(pa.string()))
+    # The space put after each text leaves an empty word behind it, which is its end.
+    spaced = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(lower, "", " "))
+    words = pc.ascii_split_whitespace(spaced)
+    coded = words.flatten().dictionary_encode()
+    # No word holds a line break; one joined text becomes Python words faster than an array does.
+    distinct = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary.view(pa.binary()))
+    hashes = word_hashes(pc.binary_join(distinct, b"\n")[0].as_py().split(b"\n"))
+    return np.diff(words.offsets.to_numpy()).astype(np.int64), coded.indices.to_numpy(), hashes
 
 
 @dataclass(frozen=True)
@@ -64,67 +85,15 @@ class Vocabulary:
     rest_distinct: np.ndarray
 
 
-class Lookup(dict):
-    """Numbers words as they come and looks each new one up in the vocabulary once."""
-
-    def __init__(self, vocabulary: Vocabulary, rules: ModelRules, room: int = 400_000):
-        super().__init__()
-        self.vocabulary, self.rules, self.room = vocabulary, rules, room
-        self.new: list[bytes] = []
-        self._empty()
-
-    def _empty(self) -> None:
-        self.clear()
-        self.hashes, self.at, self.output = np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
-
-    def __missing__(self, word: bytes) -> int:
-        self.new.append(word)
-        value = self[word] = len(self)
-        return value
-
-    def of(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Length of each text, and for all their words and ends the hash, place among the known words and output."""
-        if len(self) > self.room:
-            self._empty()
-        numbers = []
-        for text in texts:
-            words = text.lower().split()
-            words.append(b"")
-            numbers.append(np.fromiter(map(self.__getitem__, words), np.int32, len(words)))
-        if self.new:
-            v, total = self.vocabulary, self.rules.classes * self.rules.class_words
-            hashes = np.fromiter((word_hash(w) if w else END for w in self.new), np.uint64, len(self.new))
-            at = np.minimum(np.searchsorted(v.words, hashes), len(v.words) - 1)
-            at = np.where(v.words[at] == hashes, at, -1) if len(v.words) else np.full(len(hashes), -1)
-            place = np.where(at >= 0, np.append(v.places, -1)[at], -1)
-            output = np.where(place >= 0, place, total + (hashes % np.uint64(ENDINGS)).astype(np.int64))
-            self.hashes = np.append(self.hashes, hashes.view(np.int64))
-            self.at = np.append(self.at, at.astype(np.int32))
-            self.output = np.append(self.output, output.astype(np.int32))
-            self.new = []
-        joined = np.concatenate(numbers)
-        return np.array([len(n) for n in numbers]), self.hashes[joined], self.at[joined], self.output[joined]
-
-
 def count_words(documents: DataFrame, text_col: str, rules: ModelRules) -> tuple[DataFrame, Vocabulary]:
     """Counts (word, n) of all words and ends in ``documents``, and their summary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
-
-        def flush() -> pa.RecordBatch:
-            words = np.fromiter((word_hash(w) if w else END for w in found), np.uint64, len(found))
-            n = np.fromiter(found.values(), np.int64, len(found))
-            found.clear()
-            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
         for batch in batches:
-            for text in batch.column("text"):
-                found.update(text.as_py().lower().split())
-                found[b""] += 1
-                if len(found) > 400_000:
-                    yield flush()
-        yield flush()
+            for part in slices(batch.column("text"), 8_000_000):
+                _, numbers, words = tokens(part)
+                n = np.bincount(numbers, minlength=len(words))
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
     partial = documents.select(utf8(text_col).alias("text")).mapInArrow(count, "word bigint, n bigint")
     counts = partial.groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
@@ -170,95 +139,118 @@ class Network:
         self.p = {k: v.astype(np.float32) for k, v in self.p.items()}
         self.squares = {k: np.full_like(v, 1e-3) for k, v in self.p.items()}
 
-    def run(self, x: np.ndarray, fresh: np.ndarray, h: np.ndarray, trace: list | None = None) -> np.ndarray:
+    def run(self, x: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> np.ndarray:
         """States after each step of (steps, streams) inputs; ``fresh`` marks starts of documents."""
+        return self._run(x, fresh, h)[0]
+
+    def _run(self, x: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """States as ``run`` gives them, and each step's weight of the old state next to its new one."""
         size, u = self.rules.hidden, self.p["state"]
-        gates, out = self.p["inputs"][x], np.empty((*x.shape, self.rules.hidden), np.float32)
-        any_fresh = fresh.any(1)
-        for t in range(len(x)):
+        gates, out = self.p["inputs"].take(x, 0), np.empty((*x.shape, self.rules.hidden), np.float32)
+        any_fresh = fresh.any(1).tolist()
+        for t, (a, after) in enumerate(zip(gates, out, strict=True)):
             if any_fresh[t]:
                 h = np.where(fresh[t][:, None], np.float32(0), h)
-            a = h @ u
-            a += gates[t]
+            a += h @ u
             np.tanh(a, out=a)
             z, n = a[:, :size], a[:, size:]
             z *= 0.5
             z += 0.5
-            if trace is not None:
-                trace.append((h, z, n))
-            h = h - n
-            h *= z
-            h += n
-            out[t] = h
-        return out
+            np.subtract(h, n, out=after)
+            after *= z
+            after += n
+            h = after
+        return out, gates
 
     def log_shares(self, h: np.ndarray, y: np.ndarray, grad: dict | None = None) -> np.ndarray:
         """Log probability of outputs ``y`` after states ``h`` (for words without a place: of their class).
 
         With ``grad`` also adds the gradients of the loss to it, those of ``h`` under "h".
         """
-        words = self.rules.classes * self.rules.class_words
-        group = np.where(y < words, y // self.rules.class_words, self.rules.classes + y - words)
-        rows = np.arange(len(y))
+        classes, size = self.rules.classes, self.rules.class_words
+        group = np.where(y < classes * size, y // size, y - classes * (size - 1))
 
-        def softmax(logits: np.ndarray, target: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            if logits.max() > 60 or logits.min() < -60:  # else float32 holds the exponentials as they are
+        def softmax(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
+            """Log shares of the targets; with ``grad`` the logits become the gradients of the loss."""
+            if logits.max(initial=0) > 60 or logits.min(initial=0) < -60:  # else float32 holds the exponentials as they are
                 logits -= logits.max(1, keepdims=True)
-            own = logits[at, target]
+            rows = np.arange(len(target))
+            own = logits[rows, target]
             np.exp(logits, out=logits)
             total = logits @ np.ones(logits.shape[1], np.float32)
-            return own - np.log(total), total
-
-        logits = h @ self.p["class"] + self.p["class_bias"]
-        out, total = softmax(logits, group, rows)
+            if grad is not None:
+                logits /= total[:, None]
+                logits[rows, target] -= 1
+            return own - np.log(total)
+
+        logits = h @ self.p["class"]
+        logits += self.p["class_bias"]
+        out = softmax(logits, group)
         if grad is not None:
-            logits /= total[:, None]
-            logits[rows, group] -= 1
             grad["class"], grad["class_bias"] = h.T @ logits, logits.sum(0)
             grad["h"] = logits @ self.p["class"].T
-            grad["word"], grad["word_bias"] = np.zeros_like(self.p["word"]), np.zeros_like(self.p["word_bias"])
-        group = group.astype(np.int16)
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(self.rules.classes + 1))
-        for k in range(self.rules.classes):
-            at = order[edges[k] : edges[k + 1]]
-            if len(at):
-                inside, weights = h[at], self.p["word"][k]
-                logits, target = inside @ weights + self.p["word_bias"][k], y[at] % self.rules.class_words
-                own, total = softmax(logits, target, rows[: len(at)])
-                out[at] += own
-                if grad is not None:
-                    logits /= total[:, None]
-                    logits[rows[: len(at)], target] -= 1
-                    grad["word"][k], grad["word_bias"][k] = inside.T @ logits, logits.sum(0)
-                    grad["h"][at] += logits @ weights.T
+        # Words with a place, sorted by class: only the products with a class's weights are taken class by class.
+        order = np.argsort(group.astype(np.int16), kind="stable")
+        edges = np.searchsorted(group[order], np.arange(classes + 1)).tolist()
+        order = order[: edges[-1]]
+        inside, weights = h.take(order, 0), self.p["word"]
+        parts = [(k, slice(*edges[k : k + 2])) for k in range(classes) if edges[k] < edges[k + 1]]
+        logits = self.p["word_bias"].take(group[order], 0)
+        for k, at in parts:
+            logits[at] += inside[at] @ weights[k]
+        out[order] += softmax(logits, y[order] % size)
+        if grad is not None:
+            grad["word"], grad["word_bias"] = np.zeros_like(weights), np.zeros_like(self.p["word_bias"])
+            back = np.empty_like(inside)
+            for k, at in parts:
+                grad["word"][k], grad["word_bias"][k] = inside[at].T @ logits[at], logits[at].sum(0)
+                back[at] = logits[at] @ weights[k].T
+            grad["h"][order] += back
         return out
 
     def learn(self, x: np.ndarray, y: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> np.ndarray:
         """One step of training on a window; returns the last state. Outputs below 0 are ignored."""
-        size, trace = self.rules.hidden, []
-        states = self.run(x, fresh, h, trace)
+        size, u = self.rules.hidden, self.p["state"]
+        states, gates = self._run(x, fresh, h)
         real, grad = y >= 0, {}
         self.log_shares(states[real], y[real], grad)
         back = np.zeros_like(states)
         back[real] = grad.pop("h")
-        gates, ahead = np.empty((*x.shape, 2 * size), np.float32), np.zeros_like(h)
-        grad["state"] = np.zeros_like(self.p["state"])
+        before = np.concatenate([h[None], states[:-1]], dtype=np.float32)
+        before[fresh] = 0
+        z, n = gates[..., :size].copy(), gates[..., size:]
+        rest = 1 - z
+        # The gates are replaced by their slopes, which the loop turns into gradients.
+        gates[..., :size] *= rest
+        gates[..., :size] *= 2 * (before - n)
+        n *= n
+        np.subtract(1, n, out=n)
+        n *= rest
+        any_fresh, ahead = fresh.any(1).tolist(), np.float32(0)
         for t in range(len(x) - 1, -1, -1):
-            before, z, n = trace[t]
-            d, g = back[t] + ahead, gates[t]
-            g[:, :size] = 2 * d * (before - n) * z * (1 - z)
-            g[:, size:] = d * (1 - z) * (1 - n * n)
-            grad["state"] += before.T @ g
-            ahead = (d * z + g @ self.p["state"].T) * ~fresh[t][:, None]
-        grad["inputs"] = np.zeros_like(self.p["inputs"])
-        order = np.argsort(x.ravel())
-        used, first = np.unique(x.ravel()[order], return_index=True)
-        grad["inputs"][used] = np.add.reduceat(gates.reshape(-1, 2 * size)[order], first)
+            d, g = back[t], gates[t]
+            d += ahead
+            g.reshape(-1, 2, size)[:] *= d[:, None]
+            ahead = g @ u.T
+            d *= z[t]
+            ahead += d
+            if any_fresh[t]:
+                ahead[fresh[t]] = 0
+        gates = gates.reshape(-1, 2 * size)
+        grad["state"] = before.reshape(-1, size).T @ gates
+        order = np.argsort(x, axis=None)
+        shown = x.ravel()[order]
+        first = np.flatnonzero(np.append(True, shown[1:] != shown[:-1]))
+        pairs = gates.astype(np.float32, copy=False).take(order, 0).view(np.complex64)  # two columns summed at a time
+        grad["inputs"] = np.add.reduceat(pairs, first).view(np.float32)
         for k, g in grad.items():
+            at = shown[first] if k == "inputs" else ...  # inputs that do not occur keep their weights
             g /= np.float32(max(real.sum(), 1) ** 0.5)
-            self.squares[k] += g * g
-            self.p[k] -= np.float32(self.rules.rate) * g / np.sqrt(self.squares[k])
+            squares = self.squares[k][at] + g * g
+            self.squares[k][at] = squares
+            g *= np.float32(self.rules.rate)
+            g /= np.sqrt(squares)
+            self.p[k][at] -= g
         return states[-1]
 
 
@@ -273,10 +265,15 @@ def streams(lengths: np.ndarray, most: int) -> list[list[int]]:
     return out
 
 
-def _lay_out(texts: list[bytes], lookup: Lookup, rules: ModelRules):
+def _lay_out(texts: list[bytes], v: Vocabulary, rules: ModelRules):
     """(hashes, known places, outputs, lengths, outputs by step and stream, inputs, starts, word positions)."""
-    lengths, hashes, at, y = lookup.of(texts)
+    lengths, numbers, words = tokens(texts)
     total = rules.classes * rules.class_words
+    known = np.minimum(np.searchsorted(v.words, words), len(v.words) - 1)
+    known = np.where(v.words[known] == words, known, -1) if len(v.words) else np.full(len(words), -1)
+    place = np.where(known >= 0, np.append(v.places, -1)[known], -1)
+    output = np.where(place >= 0, place, total + (words % np.uint64(ENDINGS)).astype(np.int64))
+    hashes, at, y = words.view(np.int64)[numbers], known.astype(np.int32)[numbers], output.astype(np.int32)[numbers]
     starts = np.cumsum(np.append(0, lengths[:-1]))
     dealt = streams(lengths, rules.streams)
     steps = max(int(lengths[s].sum()) for s in dealt)
@@ -302,11 +299,11 @@ def train(documents: DataFrame, text_col: str, vocabulary: Vocabulary, rules: Mo
     for turn in range(rules.rounds):
 
         def learn(batches: Iterator[pa.RecordBatch], turn: int = turn, given: dict = weights) -> Iterator[pa.RecordBatch]:
-            net, lookup, seen = Network(rules, vocabulary), Lookup(vocabulary, rules), 0
+            net, seen = Network(rules, vocabulary), 0
             net.p = {k: v.copy() for k, v in given.items()}
             for batch in batches:
                 for part in slices(batch.column("text"), 8_000_000):
-                    *_, y, x, fresh, _ = _lay_out(part, lookup, rules)
+                    *_, y, x, fresh, _ = _lay_out(part, vocabulary, rules)
                     h = np.zeros((x.shape[1], rules.hidden), np.float32)
                     for i, start in enumerate(range(0, len(x), rules.window)):
                         w = slice(start, start + rules.window)
@@ -348,7 +345,7 @@ def score(documents: DataFrame, training: Column, id_col: str = "doc_id", text_c
     id_type, smooth = documents.schema[id_col].dataType.simpleString(), rules.smoothing
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, lookup = Network(rules, vocabulary), Lookup(vocabulary, rules)
+        net = Network(rules, vocabulary)
         net.p = weights
         words = rules.classes * rules.class_words
         all_mass = np.log10(vocabulary.total + smooth * (vocabulary.distinct + 1))
@@ -357,7 +354,7 @@ def score(documents: DataFrame, training: Column, id_col: str = "doc_id", text_c
 
         def of_part(part: list[bytes]) -> list[pa.Array]:
             # On its own, so that the arrays of one part are freed before the next is laid out.
-            joined, at, output, lengths, y, x, fresh, position = _lay_out(part, lookup, rules)
+            joined, at, output, lengths, y, x, fresh, position = _lay_out(part, vocabulary, rules)
             log_share, h = np.zeros(len(joined)), np.zeros((x.shape[1], rules.hidden), np.float32)
             for start in range(0, len(x), 64):
                 w = slice(start, start + 64)

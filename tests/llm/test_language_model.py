@@ -53,6 +53,24 @@ def test_shares_of_all_outputs_sum_to_one():
     assert np.exp(net.log_shares(state, np.arange(outputs))).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_one_softmax_serves_the_words_of_all_classes(monkeypatch):
+    net, calls, exp = _network(), [], np.exp
+    monkeypatch.setattr(np, "exp", lambda *args, **kwargs: calls.append(1) or exp(*args, **kwargs))
+    net.log_shares(np.zeros((6, 4)), np.arange(6))
+    assert len(calls) == 2  # over the classes, and over the words in them
+
+
+def test_tokens_are_lower_cased_words_and_an_end():
+    rng = random.Random(5)
+    signs = b" \t\n\x0b\x0c\r\x00\x1c\x1f\x85\xa0ABzZ\xc3\x84."  # made-up bytes, not all of them valid text
+    texts = [b"", b" ", b" A b ", *(bytes(rng.choices(signs, k=rng.randrange(12))) for _ in range(500))]
+    expected = [[*text.lower().split(), b""] for text in texts]
+    lengths, numbers, hashes = lm.tokens(texts)
+    assert lengths.tolist() == [len(words) for words in expected]
+    words = [word for words in expected for word in words]
+    assert len(set(words)) == len(hashes) == len(set(zip(words, hashes[numbers].tolist(), strict=True)))
+
+
 def test_scores_match_counts_and_beat_them_where_context_helps(spark):
     rng = random.Random(3)
     lexicons = [[f"{c}{i}" for i in range(30)] for c in "ab"]
